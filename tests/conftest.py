@@ -80,6 +80,8 @@ def duckdb_rows(folder: str, sql: str):
 
 
 def _norm(v, digits: int):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
