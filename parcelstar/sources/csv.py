@@ -41,8 +41,20 @@ MISSING_TOKENS: tuple[str, ...] = (
 )
 
 
+def _without_record_cr(text: DataFrame) -> DataFrame:
+    """Drop the CR that a CR LF record ending leaves on an unquoted last field.
+
+    Records are split on LF only, so line breaks inside quoted values stay
+    byte for byte in files of either line-ending style.
+    """
+    last = text.columns[-1]
+    value = F.regexp_replace(F.col(f"`{last}`"), "\r$", "")
+    return text.withColumn(last.rstrip("\r"), value) if last.endswith("\r") else text.withColumn(last, value)
+
+
 def _bind(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Null the missing tokens and cast each declared column by its header name."""
+    text = _without_record_cr(text)
     missing = [name for name in types if name not in text.columns]
     if missing:
         raise ValueError(f"CSV header lacks declared columns {missing}; header is {text.columns}")
@@ -67,6 +79,7 @@ def csv_text_reader(spark: SparkSession, multi_line: bool):
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multi_line)
+        .option("lineSep", "\n")
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -30,6 +30,13 @@ FACT_COLUMNS = (
 )
 
 
+FACT_SCHEMA = (
+    "order_id string, customer_id string, product_id string, date_id date, total_price double, "
+    "total_freight double, actual_delivery_days bigint, is_late_delivery boolean, order_status string, "
+    f"{MONTH} string"
+)
+
+
 def _month(date_col: str) -> F.Column:
     return F.date_format(F.col(date_col), "yyyy-MM")
 
@@ -42,7 +49,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored fact table without its partition column."""
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return _stored(spark, path).select(*FACT_COLUMNS)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    # The declared schema also reads a table whose merges have stored no row yet.
+    return spark.read.schema(FACT_SCHEMA).parquet(path)
 
 
 def merge_facts(spark: SparkSession, path: str, touched: DataFrame, facts: DataFrame) -> None:
@@ -57,7 +69,7 @@ def merge_facts(spark: SparkSession, path: str, touched: DataFrame, facts: DataF
         incoming.write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return
     checkpoint_dir(spark)
-    stored = spark.read.parquet(path)
+    stored = _stored(spark, path)
     ids = touched.select("order_id").distinct()
     # Months are calendar months of purchase: bounded by the time span, not by the data.
     held = stored.select("order_id", MONTH).join(ids, "order_id", "left_semi").select(MONTH)
