@@ -66,7 +66,7 @@ def merge_facts(spark: SparkSession, path: str, touched: DataFrame, facts: DataF
     """
     incoming = facts.select(*FACT_COLUMNS).withColumn(MONTH, _month("date_id"))
     if not _exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+        incoming.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return
     checkpoint_dir(spark)
     stored = _stored(spark, path)
@@ -86,6 +86,10 @@ def merge_facts(spark: SparkSession, path: str, touched: DataFrame, facts: DataF
         # so the table is rewritten whole from materialised data.
         others = stored.where(~F.col(MONTH).isin(sorted(months)))
         whole = others.select(*FACT_COLUMNS, MONTH).unionByName(content).checkpoint(eager=True)
-        whole.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+        whole.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return
-    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+    # Rebalancing by month lets adaptive execution size each month's files
+    # (splitting a large month, merging small ones) instead of one per task.
+    content.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        MONTH
+    ).parquet(path)
