@@ -54,6 +54,22 @@ def percent_one_decimal(part: str | Column, whole: str | Column) -> Column:
     return (_idiv(p * 2000 + w, w * 2) / F.lit(10.0)).cast("double")
 
 
+def fixed_point_sum(c: str | Column, decimals: int = 12) -> Column:
+    """Exact sum of ``c`` in integer units of ``10**-decimals`` (for values with at most that many decimals)."""
+    return F.sum(F.round(_col(c) * F.lit(10.0**decimals)).cast("decimal(38,0)"))
+
+
+def fixed_point_mean(units_sum: str, count: str, decimals: int = 12) -> Column:
+    """Mean from a ``fixed_point_sum`` and a count, rounded half away from zero to ``decimals``.
+
+    The quotient is formed in exact integer arithmetic and converted to double
+    once, so it does not depend on the order rows were added in.
+    """
+    u, n = f"`{units_sum}`", f"`{count}`"
+    units = F.expr(f"sign({u}) * ((abs({u}) * 2 + {n}) div ({n} * 2))")
+    return F.when(F.col(count) > 0, units.cast("double") / F.lit(10.0**decimals))
+
+
 def late_rate_aggregates(is_late: str | Column) -> list[Column]:
     """``total_orders``, ``late_orders`` (NULL when none is late) for a ``groupBy().agg``."""
     return [

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions import local_time
+from parcelstar.functions.columns import fixed_point_mean, fixed_point_sum
 
 ORDER_TIMES = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
 
@@ -89,24 +90,28 @@ def stg_categorical(translation: DataFrame) -> DataFrame:
     )
 
 
-def _exact_mean(c: str):
-    """Mean of a coordinate summed in fixed point, so it does not depend on row order."""
-    return F.avg(F.col(c).cast("decimal(28,12)")).cast("double")
-
-
 def stg_geolocation(geolocations: DataFrame) -> DataFrame:
     """One row per zip prefix: mean coordinates over all its points, smallest city and state.
 
-    Means count repeated points each time and keep outliers.  City and state are
-    the smallest values by code point, each chosen independently.  The
-    aggregation combines partially before the shuffle, so a zip with a huge
-    number of points costs one partial row per input task.
+    Means count repeated points each time and keep outliers; coordinates
+    (given to at most 12 decimals) are summed exactly in units of 1e-12 degree
+    and the mean is rounded to 12 decimals, so it does not depend on row order.
+    City and state are the smallest values by code point, each chosen
+    independently.  The aggregation combines partially before the shuffle, so a
+    zip with a huge number of points costs one partial row per input task.
     """
-    return geolocations.groupBy(
-        F.col("geolocation_zip_code_prefix").cast("bigint").alias("zip_code")
-    ).agg(
-        _exact_mean("geolocation_lat").alias("lat"),
-        _exact_mean("geolocation_lng").alias("lng"),
+    sums = geolocations.groupBy(F.col("geolocation_zip_code_prefix").cast("bigint").alias("zip_code")).agg(
+        fixed_point_sum("geolocation_lat").alias("__lat"),
+        F.count("geolocation_lat").alias("__n_lat"),
+        fixed_point_sum("geolocation_lng").alias("__lng"),
+        F.count("geolocation_lng").alias("__n_lng"),
         F.min("geolocation_city").alias("city"),
         F.min("geolocation_state").alias("state"),
     )
+    return sums.select(
+        "zip_code",
+        fixed_point_mean("__lat", "__n_lat").alias("lat"),
+        fixed_point_mean("__lng", "__n_lng").alias("lng"),
+        "city",
+        "state",
+    )

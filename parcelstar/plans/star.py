@@ -132,11 +132,18 @@ STAR_SQL: dict[str, str] = {
         SELECT product_category_name AS category_protuguese, product_category_name_english AS category_english
         FROM product_category_name_translation""",
     "stg_geolocation": """
-        SELECT CAST(geolocation_zip_code_prefix AS BIGINT) AS zip_code,
-               avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng,
-               min(geolocation_city) AS city, min(geolocation_state) AS state
-        FROM geolocations
-        GROUP BY 1""",
+        SELECT zip_code,
+               CASE WHEN n_lat > 0 THEN CAST(sign(u_lat) * ((abs(u_lat) * 2 + n_lat) // (n_lat * 2)) AS DOUBLE)
+                    / 1e12 END AS lat,
+               CASE WHEN n_lng > 0 THEN CAST(sign(u_lng) * ((abs(u_lng) * 2 + n_lng) // (n_lng * 2)) AS DOUBLE)
+                    / 1e12 END AS lng,
+               city, state
+        FROM (SELECT CAST(geolocation_zip_code_prefix AS BIGINT) AS zip_code,
+                     sum(CAST(round(geolocation_lat * 1e12) AS HUGEINT)) AS u_lat, count(geolocation_lat) AS n_lat,
+                     sum(CAST(round(geolocation_lng * 1e12) AS HUGEINT)) AS u_lng, count(geolocation_lng) AS n_lng,
+                     min(geolocation_city) AS city, min(geolocation_state) AS state
+              FROM geolocations
+              GROUP BY 1) AS g""",
     "dim_customers": """
         SELECT c.customer_id, c.customer_unique_id, c.city AS customer_city, c.state AS customer_state,
                c.zip_code, g.lat, g.lng

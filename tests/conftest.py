@@ -85,7 +85,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return v + 0.0 if digits is None else round(v, digits) + 0.0
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat()
     return v
