@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.functions import cents_sum, late_rate_aggregates
+from parcelstar.functions import cents_sum, is_strictly_after, late_rate_aggregates
 from parcelstar.functions.columns import with_late_pct
+from parcelstar.operators import marts
 from parcelstar.operators.ranking import global_tile
 
 SEGMENTS = ("Champions", "Loyal", "New Customers", "At Risk", "Lost")
@@ -214,3 +215,39 @@ def approx_distinct_buyers_by_state(fact: DataFrame, customers: DataFrame, rsd:
             F.least(F.col("__buyers"), F.col("orders")).cast("bigint").alias("buyers"),
         )
     )
+
+
+def late_delivery_by_purchase_month(fact: DataFrame) -> DataFrame:
+    """Per purchase month (``yyyy-MM``): the late-delivery rate, in month order."""
+    months = fact.select(F.date_format("date_id", "yyyy-MM").alias("purchase_month"), "is_late_delivery")
+    return _late_rate(months, ["purchase_month"]).orderBy("purchase_month")
+
+
+def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: how far deliveries land from their estimate, in days.
+
+    ``orders`` is ``stg_orders``; the rows are the fact table's orders (exactly
+    ``'delivered'``, with a delivery time) that have an estimate, taken straight
+    from the orders so no join back to the fact table is needed.  Columns:
+    ``orders``, ``mean_delay_days`` (delivery date minus estimate date, negative
+    when early, an exact mean of whole days), ``max_delay_days`` and
+    ``late_orders`` (delivered strictly after the estimate; 0 when none).
+    """
+    delivered = F.col("order_delivered_customer_date")
+    estimate = F.col("order_estimated_delivery_date")
+    rows = (
+        marts.delivered_orders(orders)
+        .where(estimate.isNotNull())
+        .select(
+            "customer_id",
+            F.datediff(delivered.cast("date"), estimate.cast("date")).cast("bigint").alias("__delay"),
+            is_strictly_after(delivered, estimate).alias("__late"),
+        )
+        .join(customers.select("customer_id", "customer_state"), "customer_id", "inner")
+    )
+    return rows.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        (F.sum("__delay") / F.count("__delay")).cast("double").alias("mean_delay_days"),
+        F.max("__delay").alias("max_delay_days"),
+        F.count(F.when(F.col("__late"), F.lit(1))).alias("late_orders"),
+    )

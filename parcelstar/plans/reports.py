@@ -98,6 +98,17 @@ def approx_distinct_buyers_by_state(spark: SparkSession, root: str) -> DataFrame
     return ops.approx_distinct_buyers_by_state(s.fact_orders, s.dim_customers)
 
 
+def late_delivery_by_purchase_month(spark: SparkSession, root: str) -> DataFrame:
+    """Late-delivery rate per purchase month, in month order."""
+    return ops.late_delivery_by_purchase_month(Star(spark, root).fact_orders)
+
+
+def delivery_delay_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Days between delivery and estimate per customer state."""
+    s = Star(spark, root)
+    return ops.delivery_delay_by_state(s.stg_orders, s.dim_customers)
+
+
 def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per order, payments against price plus freight."""
     s = Star(spark, root)
@@ -152,6 +163,28 @@ LATE_DELIVERY_BY_CATEGORY_SQL = star_sql(
     )
 )
 
+LATE_DELIVERY_BY_PURCHASE_MONTH_SQL = star_sql(
+    _late_rate_sql(
+        "(SELECT strftime(date_id, '%Y-%m') AS purchase_month, is_late_delivery FROM fact_orders) AS j",
+        "purchase_month",
+    )
+    + "\nORDER BY purchase_month"
+)
+
+DELIVERY_DELAY_BY_STATE_SQL = star_sql(
+    """
+    SELECT c.customer_state, count(*) AS orders,
+           CAST(sum(d.delay) AS DOUBLE) / count(d.delay) AS mean_delay_days,
+           max(d.delay) AS max_delay_days,
+           count(CASE WHEN f.is_late_delivery THEN 1 END) AS late_orders
+    FROM fact_orders f
+    JOIN (SELECT order_id, date_diff('day', CAST(order_estimated_delivery_date AS DATE),
+                                     CAST(order_delivered_customer_date AS DATE)) AS delay
+          FROM stg_orders WHERE order_estimated_delivery_date IS NOT NULL) AS d ON f.order_id = d.order_id
+    JOIN dim_customers c ON f.customer_id = c.customer_id
+    GROUP BY c.customer_state"""
+)
+
 LATE_DELIVERY_BY_SELLER_SQL = star_sql(
     f"""
     SELECT r.seller_id, s.state AS seller_state, r.total_orders, r.late_orders, r.late_pct

@@ -30,6 +30,12 @@ CASES = {
     ),
     "late_delivery_by_seller": (reports.late_delivery_by_seller, reports.LATE_DELIVERY_BY_SELLER_SQL, False),
     "late_delivery_by_category": (reports.late_delivery_by_category, reports.LATE_DELIVERY_BY_CATEGORY_SQL, False),
+    "late_delivery_by_purchase_month": (
+        reports.late_delivery_by_purchase_month,
+        reports.LATE_DELIVERY_BY_PURCHASE_MONTH_SQL,
+        True,
+    ),
+    "delivery_delay_by_state": (reports.delivery_delay_by_state, reports.DELIVERY_DELAY_BY_STATE_SQL, False),
     "rfm_metrics": (reports.rfm_metrics, reports.RFM_METRICS_SQL, False),
     "rfm_scores": (reports.rfm_scores, reports.RFM_SCORES_SQL, False),
     "rfm_segments": (reports.rfm_segments, reports.RFM_SEGMENTS_SQL, False),
