@@ -48,7 +48,7 @@ def mart_integrity_report(
 ) -> DataFrame:
     """One row per check, ``check_name, violations``; every check is always present.
 
-    Duplicate checks count rows minus distinct keys.  Reference checks use
+    Duplicate checks count rows minus distinct keys.  Referential checks use
     anti-joins, which Spark runs as broadcast or shuffle joins by size.
     """
     checks = [

@@ -122,7 +122,7 @@ def untranslated_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    """Key, reference and completeness checks on the marts."""
+    """Key, referential and completeness checks on the marts."""
     s = Star(spark, root)
     return quality.mart_integrity_report(s.dim_customers, s.dim_products, s.dim_time, s.fact_orders)
 

@@ -1,4 +1,4 @@
-"""Each job equals its DuckDB reference SQL over the same raw tables."""
+"""Each job equals its DuckDB SQL statement over the same raw tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from conftest import assert_same_rows, data_dir
 
 from parcelstar.plans import modeling, reports, tables, warehouse
 
-# (job, reference SQL, whether row order is part of the result)
+# (job, SQL statement of its result, whether row order is part of the result)
 CASES = {
     "stg_orders": (tables.stg_orders, tables.STG_ORDERS_SQL, False),
     "stg_customers": (tables.stg_customers, tables.STG_CUSTOMERS_SQL, False),
