@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.schemas import RAW_TABLES
@@ -19,9 +20,10 @@ def table_path(root: str, table: str) -> str:
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Scan one Parquet table under ``root``, trying ``<table>.parquet`` first."""
     base = table_path(root, table)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(base + ".parquet")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return spark.read.parquet(base + ".parquet" if fs.exists(jvm_path) else base)
+    try:
+        return spark.read.parquet(base + ".parquet")
+    except AnalysisException:
+        return spark.read.parquet(base)
 
 
 class RawTables:

@@ -11,6 +11,7 @@ batch again yields the same table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,11 @@ def _month(date_col: str) -> F.Column:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+    try:
+        _stored(spark, path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
