@@ -10,16 +10,17 @@ and loading the pipeline therefore keeps the codes with the model.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping, MutableMapping, Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelstar.modeling.features import CATEGORICAL_FEATURES, LABEL
+from parcelstar.modeling.features import CATEGORICAL_FEATURES, LABEL, labels_of
 
 FEATURES = "features"
 PREDICTION = "prediction"
@@ -47,8 +48,12 @@ def feature_stages(labels: Mapping[str, Sequence[str]]) -> list:
     return [*indexers, plain, assembler]
 
 
-def encode_features(prepared: DataFrame, labels: Mapping[str, Sequence[str]]) -> DataFrame:
-    """``order_id, actual_delivery_days, features``: the encoded feature row as an array of four doubles."""
+def encode_features(prepared: DataFrame, encoding: DataFrame | Mapping[str, Sequence[str]]) -> DataFrame:
+    """``order_id, actual_delivery_days, features``: the encoded feature row as an array of four doubles.
+
+    ``encoding`` is a ``fit_label_encoding`` table or its vocabulary per column.
+    """
+    labels = labels_of(encoding) if isinstance(encoding, DataFrame) else encoding
     encoded = PipelineModel(stages=feature_stages(labels)).transform(prepared)
     return encoded.select("order_id", LABEL, vector_to_array(FEATURES).alias("features"))
 
@@ -161,6 +166,36 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
     )
 
 
+def select_best_model(
+    train: DataFrame,
+    test: DataFrame,
+    labels: Mapping[str, Sequence[str]],
+    candidates: Sequence[tuple[str, Callable[[], object]]] = CANDIDATES,
+    fitted: MutableMapping[str, PipelineModel] | None = None,
+) -> tuple[DataFrame, str, PipelineModel]:
+    """Fit each candidate on ``train``, score ``test``, and pick the lowest holdout RMSE.
+
+    Returns the leaderboard (``model, position, rmse, mae, is_best``), the
+    winner's name and its fitted pipeline; the earlier candidate wins a tie and
+    the winner is not refitted.  ``fitted`` caches pipelines by name across
+    calls.  Only the three-row leaderboard is collected.
+    """
+    models = fitted if fitted is not None else {}
+    parts = []
+    for position, (name, make) in enumerate(candidates, start=1):
+        if name not in models:
+            models[name] = fit_model(train, labels, make())
+        metrics = regression_metrics(score_holdout(models[name], test))
+        parts.append(
+            metrics.select(F.lit(name).alias("model"), F.lit(position).cast("bigint").alias("position"), "rmse", "mae")
+        )
+    # One row per candidate.
+    best = F.row_number().over(Window.orderBy(F.col("rmse").asc_nulls_last(), "position")) == 1
+    board = reduce(DataFrame.unionByName, parts).withColumn("is_best", best)
+    winner = board.where("is_best").select("model").first()["model"]
+    return board, winner, models[winner]
+
+
 def model_labels(model: PipelineModel) -> dict[str, list[str]]:
     """The category codes stored inside a fitted pipeline, per feature column."""
     out = {}

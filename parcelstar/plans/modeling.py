@@ -9,11 +9,11 @@ vocabulary and the three-row leaderboard ever reach the driver.
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar.modeling import features as feat
@@ -76,24 +76,16 @@ class ModelRun:
 
     def leaderboard(self) -> DataFrame:
         """``model, position, rmse, mae, is_best`` over the shared holdout."""
-        parts = []
-        for position, (name, _) in enumerate(mdl.CANDIDATES, start=1):
-            metrics = mdl.regression_metrics(mdl.score_holdout(self.model(name), self.test))
-            parts.append(
-                metrics.select(
-                    F.lit(name).alias("model"), F.lit(position).cast("bigint").alias("position"), "rmse", "mae"
-                )
-            )
-        board = reduce(DataFrame.unionByName, parts)
-        # Three rows, one per candidate.
-        best = F.row_number().over(Window.orderBy(F.col("rmse").asc_nulls_last(), "position")) == 1
-        return board.withColumn("is_best", best)
+        return self.selection[0]
 
     @cached_property
+    def selection(self) -> tuple[DataFrame, str, PipelineModel]:
+        return mdl.select_best_model(self.train, self.test, self.labels, fitted=self._models)
+
+    @property
     def winner(self) -> tuple[str, PipelineModel]:
-        rows = self.leaderboard().where("is_best").select("model").collect()
-        name = rows[0]["model"]
-        return name, self.model(name)
+        _, name, model = self.selection
+        return name, model
 
     def requests(self) -> DataFrame:
         s = self.star
