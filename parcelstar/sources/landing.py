@@ -46,6 +46,9 @@ def ingest_tables(
     if isinstance(sources, str):
         names = manifest or DEFAULT_MANIFEST
         sources = {t: f"{sources.rstrip('/')}/{f}" for t, f in names.items()}
-    for table, path in sources.items():
-        write_table(read_raw_csv(spark, path, table), root, table)
+    # Every source is opened (and its header checked) before anything is
+    # written, so a missing or malformed export fails the run up front.
+    frames = {table: read_raw_csv(spark, path, table) for table, path in sources.items()}
+    for table, df in frames.items():
+        write_table(df, root, table)
     return table_counts(spark, root, list(sources))

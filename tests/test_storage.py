@@ -112,3 +112,15 @@ def test_staging_views_are_queryable(spark):
     counts = {r["view_name"]: r["row_count"] for r in warehouse.register_staging_views(spark, folder).collect()}
     assert len(counts) == 8
     assert spark.sql("SELECT count(*) FROM stg_orders").first()[0] == counts["stg_orders"]
+
+
+def test_failed_landing_leaves_marts_untouched(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    files = {t: _render(read_table(spark, folder, t), str(tmp_path / "csv" / t)) for t in RAW_TABLES}
+    raw, wh = str(tmp_path / "raw"), str(tmp_path / "wh")
+    warehouse.refresh_warehouse(spark, files, raw, wh).collect()
+    before = _bag(read_table(spark, wh, "fact_orders"))
+    broken = dict(files, order_items=str(tmp_path / "csv" / "missing"))
+    with pytest.raises(Exception):
+        warehouse.refresh_warehouse(spark, broken, raw, wh).collect()
+    assert _bag(read_table(spark, wh, "fact_orders")) == before
