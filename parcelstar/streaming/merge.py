@@ -69,30 +69,47 @@ def merge_facts(spark: SparkSession, path: str, touched: DataFrame, facts: DataF
     """
     incoming = facts.select(*FACT_COLUMNS).withColumn(MONTH, _month("date_id"))
     if not _exists(spark, path):
-        incoming.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+        _write(incoming, path, dynamic=False)
         return
     checkpoint_dir(spark)
     stored = _stored(spark, path)
     ids = touched.select("order_id").distinct()
-    # Months are calendar months of purchase: bounded by the time span, not by the data.
+    # Months of the incoming orders, months holding their ids, months stored at
+    # all: one row per calendar month of purchase, bounded by the time span.
     held = stored.select("order_id", MONTH).join(ids, "order_id", "left_semi").select(MONTH)
-    months = {
-        r[0]
-        for r in touched.select(_month("date_id").alias(MONTH)).unionByName(held).distinct().collect()
-        if r[0] is not None
-    }
-    kept = stored.where(F.col(MONTH).isin(sorted(months))).join(ids, "order_id", "left_anti")
+    tagged = (
+        touched.select(_month("date_id").alias(MONTH), F.lit("touched").alias("kind"))
+        .unionByName(held.select(MONTH, F.lit("held").alias("kind")))
+        .unionByName(stored.select(MONTH, F.lit("stored").alias("kind")))
+        .distinct()
+        .collect()
+    )
+    kinds: dict[str, set[str]] = {"touched": set(), "held": set(), "stored": set()}
+    for r in tagged:
+        if r[MONTH] is not None:
+            kinds[r["kind"]].add(r[MONTH])
+    rewritten = sorted((kinds["touched"] | kinds["held"]) & kinds["stored"])
+    if not rewritten:
+        # Only months with nothing stored yet: no stored file is read, so the
+        # new rows are written directly.
+        _write(incoming, path, dynamic=True)
+        return
+    kept = stored.where(F.col(MONTH).isin(rewritten)).join(ids, "order_id", "left_anti")
     content = kept.select(*FACT_COLUMNS, MONTH).unionByName(incoming).checkpoint(eager=True)
     present = {r[0] for r in content.select(MONTH).distinct().collect()}
-    if months - present:
+    if set(rewritten) - present:
         # A month lost all its rows; dynamic overwrite cannot empty a partition,
         # so the table is rewritten whole from materialised data.
-        others = stored.where(~F.col(MONTH).isin(sorted(months)))
-        whole = others.select(*FACT_COLUMNS, MONTH).unionByName(content).checkpoint(eager=True)
-        whole.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+        others = stored.where(~F.col(MONTH).isin(rewritten)).select(*FACT_COLUMNS, MONTH)
+        _write(others.unionByName(content).checkpoint(eager=True), path, dynamic=False)
         return
+    _write(content, path, dynamic=True)
+
+
+def _write(df: DataFrame, path: str, dynamic: bool) -> None:
     # Rebalancing by month lets adaptive execution size each month's files
     # (splitting a large month, merging small ones) instead of one per task.
-    content.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        MONTH
-    ).parquet(path)
+    writer = df.hint("rebalance", MONTH).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(MONTH).parquet(path)
