@@ -2,11 +2,12 @@
 
 The fact table is stored as Parquet partitioned by purchase month.  A merge
 rewrites only the months it touches: the months of the incoming orders and the
-months that currently hold any of their ids.  The new content of those months
-is materialised with a reliable checkpoint before Spark's dynamic partition
-overwrite replaces them, so the files being replaced are never read while
-they are rewritten, and every other month is left as it is.  Merging the same
-batch again yields the same table.
+months that currently hold any of their ids.  When such a month is already
+stored, its new content is materialised with a reliable checkpoint before
+Spark's dynamic partition overwrite replaces it, so the files being replaced
+are never read while they are rewritten; months not stored yet are simply
+written.  Every other month is left as it is.  Merging the same batch again
+yields the same table.
 """
 
 from __future__ import annotations
