@@ -36,6 +36,12 @@ class ModelRun:
         self.root = root
         self.star = Star(spark, root)
         self._models: dict[str, PipelineModel] = {}
+        self.model_saved = False
+
+    @cached_property
+    def model_path(self) -> str:
+        """Where this run stores its chosen model, under the session's checkpoint folder."""
+        return scratch_root(self.spark, "delivery-model")
 
     @cached_property
     def training(self) -> DataFrame:
@@ -185,17 +191,23 @@ def _stored_holdout_predictions(run: ModelRun, path: str) -> DataFrame:
 
 
 def save_model(spark: SparkSession, root: str) -> DataFrame:
-    """Store the winner with its codes, then score the holdout with the model read back."""
+    """Store the winner with its codes (replacing the run's earlier copy), then score the holdout with it read back."""
     run = model_run(spark, root)
-    path = mdl.save_model(run.winner[1], scratch_root(spark, "delivery-model"))
-    return _stored_holdout_predictions(run, path)
+    mdl.save_model(run.winner[1], run.model_path)
+    run.model_saved = True
+    return _stored_holdout_predictions(run, run.model_path)
 
 
 def load_model(spark: SparkSession, root: str) -> DataFrame:
-    """Restore the stored winner and score the holdout from raw freight, weight, state and category."""
+    """Restore the run's stored winner and score the holdout from raw freight, weight, state and category.
+
+    The model is stored first only when nothing has been stored in this run yet.
+    """
     run = model_run(spark, root)
-    path = mdl.save_model(run.winner[1], scratch_root(spark, "delivery-model"))
-    return _stored_holdout_predictions(run, path)
+    if not run.model_saved:
+        mdl.save_model(run.winner[1], run.model_path)
+        run.model_saved = True
+    return _stored_holdout_predictions(run, run.model_path)
 
 
 def train_and_store(spark: SparkSession, root: str, model_path: str) -> DataFrame:
