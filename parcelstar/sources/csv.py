@@ -90,21 +90,25 @@ def csv_text_reader(spark: SparkSession, multi_line: bool):
 def read_raw_csv(
     spark: SparkSession,
     path: str | Sequence[str],
-    types: Mapping[str, str] | str,
+    types: Mapping[str, str] | str | None = None,
     multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV file(s) with a header into a table of declared types.
 
-    ``types`` is either a raw table name or a mapping of column name to Spark
-    SQL type.  Output columns follow the declared order whatever the order in
-    the file; undeclared columns are dropped.  ``multi_line`` allows quoted line
-    breaks (it makes each file a single task); by default it is on only for the
-    free-text tables.
+    ``types`` is a raw table name or a mapping of column name to Spark SQL
+    type; output columns then follow the declared order whatever the order in
+    the file, and undeclared columns are dropped.  Without ``types`` every
+    header column is kept as text.  ``multi_line`` allows quoted line breaks
+    (it makes each file a single task); by default it is on only for the
+    free-text tables and for files of undeclared tables.
     """
     table = types if isinstance(types, str) else None
-    declared = RAW_TYPES[types] if isinstance(types, str) else dict(types)
     if multi_line is None:
         multi_line = table in MULTILINE_TABLES if table else True
     paths = [path] if isinstance(path, str) else list(path)
     text = csv_text_reader(spark, multi_line).csv(paths)
+    if types is None:
+        declared = {name.rstrip("\r"): "string" for name in text.columns}
+    else:
+        declared = RAW_TYPES[types] if isinstance(types, str) else dict(types)
     return _bind(text, declared)

@@ -124,3 +124,11 @@ def test_failed_landing_leaves_marts_untouched(spark, tmp_path):
     with pytest.raises(Exception):
         warehouse.refresh_warehouse(spark, broken, raw, wh).collect()
     assert _bag(read_table(spark, wh, "fact_orders")) == before
+
+
+def test_csv_without_declared_types_keeps_text(spark, tmp_path):
+    # A made-up two-column export.
+    path = _write_text(tmp_path / "t.csv", '"b","a"\n"01","NA"\n"x y",""\n')
+    df = read_raw_csv(spark, path)
+    assert df.columns == ["b", "a"] and df.dtypes == [("b", "string"), ("a", "string")]
+    assert sorted(tuple(r) for r in df.collect()) == [("01", None), ("x y", None)]
