@@ -66,9 +66,20 @@ def merge_facts(spark: SparkSession, path: str, touched: DataFrame, facts: DataF
 
     ``touched`` holds ``order_id`` and ``date_id`` (purchase date) of every
     incoming order, qualifying or not; ``facts`` holds the fact rows of those
-    that qualify.  Orders that no longer qualify are therefore removed.
+    that qualify.  Orders that no longer qualify are therefore removed.  The
+    batch is persisted while it is merged, so it is computed once although
+    the merge reads it twice.
     """
-    incoming = facts.select(*FACT_COLUMNS).withColumn(MONTH, _month("date_id"))
+    touched = touched.select("order_id", "date_id").persist()
+    incoming = facts.select(*FACT_COLUMNS).withColumn(MONTH, _month("date_id")).persist()
+    try:
+        _merge(spark, path, touched, incoming)
+    finally:
+        touched.unpersist()
+        incoming.unpersist()
+
+
+def _merge(spark: SparkSession, path: str, touched: DataFrame, incoming: DataFrame) -> None:
     if not _exists(spark, path):
         _write(incoming, path, dynamic=False)
         return
