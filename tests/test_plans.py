@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
+from parcelstar.operators import reports as ops
 from parcelstar.plans import modeling, reports, tables
+from parcelstar.plans.star import Star
 
 JOBS = [
     tables.fact_orders,
@@ -81,14 +85,13 @@ def test_marts_have_unique_keys_and_segments_cover_every_customer(spark):
 
 def test_approximate_reports_stay_within_their_error(spark):
     folder = data_dir("sf0.01")
-    from parcelstar.plans.star import Star
-
     s = Star(spark, folder)
     joined = s.fact_orders.join(s.dim_customers, "customer_id")
     exact = {}
     for r in joined.select("customer_state", "actual_delivery_days", "customer_unique_id").collect():
         exact.setdefault(r[0], []).append((r[1], r[2]))
-    quantiles = {r["customer_state"]: r for r in reports.approx_delivery_days_quantiles_by_state(spark, folder).collect()}
+    quantile_rows = reports.approx_delivery_days_quantiles_by_state(spark, folder).collect()
+    quantiles = {r["customer_state"]: r for r in quantile_rows}
     for state, rows in exact.items():
         days = sorted(d for d, _ in rows if d is not None)
         q = quantiles[state]
@@ -103,3 +106,23 @@ def test_approximate_reports_stay_within_their_error(spark):
         b = buyers[state]
         assert b["orders"] == len(rows) and b["buyers"] <= len(rows)
         assert abs(b["buyers"] - distinct) <= max(0.05 * distinct, 2)
+
+
+def test_as_of_shifts_recency_and_keeps_scores(spark):
+    fact = Star(spark, data_dir("sf0.01")).fact_orders
+    a = {r["customer_id"]: r for r in ops.rfm_scores(ops.rfm_metrics(fact, "2018-10-01")).collect()}
+    b = {r["customer_id"]: r for r in ops.rfm_scores(ops.rfm_metrics(fact, "2019-01-01")).collect()}
+    assert a.keys() == b.keys()
+    assert {b[k]["recency"] - a[k]["recency"] for k in a} == {92}
+    scores = ("r_score", "f_score", "m_score")
+    assert all([a[k][c] for c in scores] == [b[k][c] for c in scores] for k in a)
+
+
+def test_seasons_add_up_to_states_inside_the_calendar(spark):
+    s = Star(spark, data_dir("sf0.01"))
+    seasonal = ops.late_delivery_by_state_and_season(s.fact_orders, s.dim_customers, s.dim_time)
+    summed = {r[0]: r[1] for r in seasonal.groupBy("customer_state").agg(F.sum("total_orders")).collect()}
+    inside = s.fact_orders.where(F.col("date_id").between(dt.date(2016, 1, 1), dt.date(2019, 12, 31)))
+    by_state = ops.late_delivery_by_state(inside, s.dim_customers).collect()
+    per_state = {r["customer_state"]: r["total_orders"] for r in by_state}
+    assert summed == per_state
