@@ -187,8 +187,12 @@ def constant_prediction_metrics(rows: DataFrame, value: float, label: str = LABE
         F.coalesce(F.sum(F.when(~below, y)), F.lit(0)).alias("s_hi"),
     )
     n = F.col("n").cast("double")
-    squared = F.col("n").cast("double") * v * v - F.lit(2.0) * v * F.col("sy").cast("double") + F.col("syy").cast("double")
-    absolute = v * (F.col("n_lo") - F.col("n_hi")).cast("double") - F.col("s_lo").cast("double") + F.col("s_hi").cast("double")
+
+    def d(c: str):
+        return F.col(c).cast("double")
+
+    squared = n * v * v - F.lit(2.0) * v * d("sy") + d("syy")
+    absolute = v * (F.col("n_lo") - F.col("n_hi")).cast("double") - d("s_lo") + d("s_hi")
     return sums.select(
         F.sqrt(F.greatest(squared, F.lit(0.0)) / n).alias("rmse"),
         (absolute / n).alias("mae"),

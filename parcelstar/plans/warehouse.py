@@ -142,7 +142,8 @@ def refresh_dashboard_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _counts_sql(label: str, names_and_sql: list[tuple[str, str]]) -> str:
-    return "\nUNION ALL ".join(f"SELECT '{n}' AS {label}, count(*) AS row_count FROM ({q}) AS t" for n, q in names_and_sql)
+    parts = [f"SELECT '{n}' AS {label}, count(*) AS row_count FROM ({q}) AS t" for n, q in names_and_sql]
+    return "\nUNION ALL ".join(parts)
 
 
 READ_RAW_PARQUET_SQL = "SELECT * FROM geolocations"

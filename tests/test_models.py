@@ -48,7 +48,8 @@ def test_linear_regression_is_least_squares(run):
     design = np.column_stack([np.ones(len(x_train)), x_train])
     beta, *_ = np.linalg.lstsq(design, y_train, rcond=None)
     expected = dict(zip(ids, np.column_stack([np.ones(len(x_test)), x_test]) @ beta))
-    got = {r["order_id"]: r["prediction"] for r in mdl.score_holdout(run.model("linear_regression"), run.test).collect()}
+    scored = mdl.score_holdout(run.model("linear_regression"), run.test).collect()
+    got = {r["order_id"]: r["prediction"] for r in scored}
     assert set(got) == set(expected)
     assert max(abs(got[k] - expected[k]) for k in got) < 1e-6
 
