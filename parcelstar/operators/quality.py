@@ -22,25 +22,27 @@ INTEGRITY_CHECKS = (
 )
 
 
-def _check(name: str, violations: DataFrame) -> DataFrame:
-    return violations.select(F.lit(name).alias("check_name"), F.col("violations").cast("bigint"))
+def _stacked(row: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Turn a one-row DataFrame of check columns into ``(check_name, violations)`` rows."""
+    pairs = ", ".join(f"'{n}', CAST(`{n}` AS BIGINT)" for n in names)
+    return row.select(F.expr(f"stack({len(names)}, {pairs}) AS (check_name, violations)"))
 
 
-def _duplicates(df: DataFrame, key: str) -> DataFrame:
-    """Rows minus distinct non-NULL keys.
-
-    Counted from one row per key (a combining aggregation), so no key's rows are
-    ever gathered in one place.
-    """
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return per_key.agg(
-        (F.coalesce(F.sum("__n"), F.lit(0)) - F.count(F.col(key))).alias("violations")
+def _key_checks(df: DataFrame, key: str, prefix: str, flags: dict[str, F.Column] | None = None) -> DataFrame:
+    """Duplicate-key count (rows minus distinct non-NULL keys) and flag counts, from one row per key."""
+    flags = flags or {}
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("__n"), *[F.count(F.when(c, F.lit(1))).alias(n) for n, c in flags.items()]
     )
+    totals = per_key.agg(
+        (F.coalesce(F.sum("__n"), F.lit(0)) - F.count(F.col(key))).alias(f"{prefix}_duplicate_key"),
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in flags],
+    )
+    return _stacked(totals, (f"{prefix}_duplicate_key", *flags))
 
 
-def _unmatched(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
-    missing = df.select(key).join(other.select(F.col(other_key).alias(key)).distinct(), key, "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("violations"))
+def _present(keys: DataFrame, key: str, flag: str) -> DataFrame:
+    return keys.select(key).distinct().withColumn(flag, F.lit(True))
 
 
 def mart_integrity_report(
@@ -48,30 +50,40 @@ def mart_integrity_report(
 ) -> DataFrame:
     """One row per check, ``check_name, violations``; every check is always present.
 
-    Duplicate checks count rows minus distinct keys.  Referential checks use
-    anti-joins, which Spark runs as broadcast or shuffle joins by size.
+    Duplicate checks count rows minus distinct keys.  Each mart is read once:
+    fact rows get presence flags from the dimensions' distinct keys by left
+    joins, and all fact checks come from one aggregation per order and one
+    global aggregation (both combining before they shuffle).
     """
-    checks = [
-        _check("dim_customers_duplicate_key", _duplicates(dim_customers, "customer_id")),
-        _check("dim_products_duplicate_key", _duplicates(dim_products, "product_id")),
-        _check("dim_time_duplicate_key", _duplicates(dim_time, "date_id")),
-        _check("fact_orders_duplicate_key", _duplicates(fact, "order_id")),
-        _check("fact_orders_unknown_customer", _unmatched(fact, "customer_id", dim_customers, "customer_id")),
-        _check(
-            "fact_orders_unknown_product",
-            _unmatched(fact.where(F.col("product_id").isNotNull()), "product_id", dim_products, "product_id"),
-        ),
-        _check(
-            "fact_orders_without_items",
-            fact.where(F.col("product_id").isNull()).agg(F.count(F.lit(1)).alias("violations")),
-        ),
-        _check("fact_orders_outside_calendar", _unmatched(fact, "date_id", dim_time, "date_id")),
-        _check(
-            "dim_customers_without_coordinates",
-            dim_customers.where(F.col("lat").isNull()).agg(F.count(F.lit(1)).alias("violations")),
-        ),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    flagged = (
+        fact.select("order_id", "customer_id", "product_id", "date_id")
+        .join(_present(dim_customers, "customer_id", "__customer"), "customer_id", "left")
+        .join(_present(dim_products, "product_id", "__product"), "product_id", "left")
+        .join(_present(dim_time, "date_id", "__date"), "date_id", "left")
+    )
+    fact_checks = _key_checks(
+        flagged,
+        "order_id",
+        "fact_orders",
+        {
+            "fact_orders_unknown_customer": F.col("__customer").isNull(),
+            "fact_orders_unknown_product": F.col("product_id").isNotNull() & F.col("__product").isNull(),
+            "fact_orders_without_items": F.col("product_id").isNull(),
+            "fact_orders_outside_calendar": F.col("__date").isNull(),
+        },
+    )
+    customer_checks = _key_checks(
+        dim_customers, "customer_id", "dim_customers", {"dim_customers_without_coordinates": F.col("lat").isNull()}
+    )
+    return reduce(
+        DataFrame.unionByName,
+        [
+            customer_checks,
+            _key_checks(dim_products, "product_id", "dim_products"),
+            _key_checks(dim_time, "date_id", "dim_time"),
+            fact_checks,
+        ],
+    )
 
 
 def order_payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
