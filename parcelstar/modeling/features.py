@@ -8,8 +8,6 @@ numbers, not one-hot vectors.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,17 +63,17 @@ def serving_categories(fact: DataFrame, customers: DataFrame, products: DataFram
 def fit_label_encoding(df: DataFrame, cols: tuple[str, ...] = CATEGORICAL_FEATURES) -> DataFrame:
     """``(column_name, value, code)``: each column's distinct non-NULL values numbered 0..k-1 in code-point order.
 
-    Values are first reduced to one row per distinct value by a combining
-    aggregation; only the vocabulary (bounded by the number of distinct values,
-    not rows) is then numbered per column.
+    One pass over ``df`` yields (column, value) pairs, reduced to one row per
+    distinct pair by a combining aggregation; only the vocabulary (bounded by
+    the number of distinct values, not rows) is then numbered per column.
     """
-    parts = [
-        df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+    vocab = (
+        df.select(F.explode(pairs).alias("__pair"))
+        .select("__pair.column_name", "__pair.value")
         .where(F.col("value").isNotNull())
         .distinct()
-        for c in cols
-    ]
-    vocab = reduce(DataFrame.unionByName, parts)
+    )
     w = Window.partitionBy("column_name").orderBy("value")
     return vocab.select("column_name", "value", (F.row_number().over(w) - 1).cast("bigint").alias("code"))
 

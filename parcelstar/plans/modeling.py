@@ -54,7 +54,9 @@ class ModelRun:
 
     @cached_property
     def encoding(self) -> DataFrame:
-        return feat.fit_label_encoding(self.prepared)
+        # Fitted on every prepared row (the persisted split holds all of them),
+        # before and independently of the holdout flag.
+        return feat.fit_label_encoding(self.split.drop("is_test"))
 
     @cached_property
     def labels(self) -> dict[str, list[str]]:
