@@ -20,7 +20,7 @@ def write_table(df: DataFrame, root: str, table: str) -> str:
     rerun after a failed write simply replaces the partial output.
     """
     path = table_path(root, table)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return path
 
 

@@ -121,7 +121,8 @@ def _merge(spark: SparkSession, path: str, touched: DataFrame, incoming: DataFra
 def _write(df: DataFrame, path: str, dynamic: bool) -> None:
     # Rebalancing by month lets adaptive execution size each month's files
     # (splitting a large month, merging small ones) instead of one per task.
-    writer = df.hint("rebalance", MONTH).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(MONTH).parquet(path)
+    # The mode is set either way, so a session default cannot change what is replaced.
+    mode = "dynamic" if dynamic else "static"
+    df.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(
+        MONTH
+    ).parquet(path)
