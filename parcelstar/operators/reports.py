@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions import cents_sum, is_strictly_after, late_rate_aggregates
-from parcelstar.functions.columns import with_late_pct
+from parcelstar.functions.columns import percent_one_decimal, with_late_pct
 from parcelstar.operators import marts
 from parcelstar.operators.ranking import global_tile
 
@@ -251,3 +251,39 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
         F.max("__delay").alias("max_delay_days"),
         F.count(F.when(F.col("__late"), F.lit(1))).alias("late_orders"),
     )
+
+
+def review_score_by_lateness(fact: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per late flag: reviewed orders, reviews, mean review score and the share of 1-2 star reviews.
+
+    ``reviews`` is the raw reviews table; rows equal in ``(order_id, review_id)``
+    are copies of one review and count once.  An order may have several
+    reviews.  Reviews are first reduced per order (a combining aggregation),
+    then per flag.  ``low_score_pct`` is rounded half away from zero to one
+    decimal.
+    """
+    distinct_reviews = reviews.select("order_id", "review_id", "review_score").dropDuplicates(
+        ["order_id", "review_id"]
+    )
+    per_order = (
+        distinct_reviews.join(fact.select("order_id", "is_late_delivery"), "order_id", "inner")
+        .groupBy("order_id", "is_late_delivery")
+        .agg(
+            F.count(F.lit(1)).alias("__n"),
+            F.sum("review_score").alias("__score"),
+            F.count(F.when(F.col("review_score") <= 2, F.lit(1))).alias("__low"),
+        )
+    )
+    totals = per_order.groupBy("is_late_delivery").agg(
+        F.count(F.lit(1)).alias("reviewed_orders"),
+        F.sum("__n").alias("reviews"),
+        F.sum("__score").alias("__score"),
+        F.sum("__low").alias("__low"),
+    )
+    return totals.select(
+        "is_late_delivery",
+        "reviewed_orders",
+        "reviews",
+        (F.col("__score") / F.col("reviews")).cast("double").alias("mean_review_score"),
+        percent_one_decimal("__low", "reviews").alias("low_score_pct"),
+    )

@@ -109,6 +109,12 @@ def delivery_delay_by_state(spark: SparkSession, root: str) -> DataFrame:
     return ops.delivery_delay_by_state(s.stg_orders, s.dim_customers)
 
 
+def review_score_by_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Review scores of delivered orders, split by whether they arrived late."""
+    s = Star(spark, root)
+    return ops.review_score_by_lateness(s.fact_orders, s.raw.order_reviews)
+
+
 def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per order, payments against price plus freight."""
     s = Star(spark, root)
@@ -185,6 +191,19 @@ DELIVERY_DELAY_BY_STATE_SQL = star_sql(
     GROUP BY c.customer_state"""
 )
 
+REVIEW_SCORE_BY_LATENESS_SQL = star_sql(
+    """
+    SELECT is_late_delivery, count(*) AS reviewed_orders, sum(n) AS reviews,
+           CAST(sum(score) AS DOUBLE) / sum(n) AS mean_review_score,
+           CAST((2000 * sum(low) + sum(n)) // (2 * sum(n)) AS DOUBLE) / 10 AS low_score_pct
+    FROM (SELECT r.order_id, f.is_late_delivery, count(*) AS n, sum(r.review_score) AS score,
+                 count(CASE WHEN r.review_score <= 2 THEN 1 END) AS low
+          FROM (SELECT DISTINCT ON (order_id, review_id) order_id, review_id, review_score FROM order_reviews) AS r
+          JOIN fact_orders f ON r.order_id = f.order_id
+          GROUP BY r.order_id, f.is_late_delivery) AS per_order
+    GROUP BY is_late_delivery"""
+)
+
 LATE_DELIVERY_BY_SELLER_SQL = star_sql(
     f"""
     SELECT r.seller_id, s.state AS seller_state, r.total_orders, r.late_orders, r.late_pct

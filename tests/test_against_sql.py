@@ -36,6 +36,7 @@ CASES = {
         True,
     ),
     "delivery_delay_by_state": (reports.delivery_delay_by_state, reports.DELIVERY_DELAY_BY_STATE_SQL, False),
+    "review_score_by_lateness": (reports.review_score_by_lateness, reports.REVIEW_SCORE_BY_LATENESS_SQL, False),
     "rfm_metrics": (reports.rfm_metrics, reports.RFM_METRICS_SQL, False),
     "rfm_scores": (reports.rfm_scores, reports.RFM_SCORES_SQL, False),
     "rfm_segments": (reports.rfm_segments, reports.RFM_SEGMENTS_SQL, False),
