@@ -258,15 +258,15 @@ def review_score_by_lateness(fact: DataFrame, reviews: DataFrame) -> DataFrame:
 
     ``reviews`` is the raw reviews table; rows equal in ``(order_id, review_id)``
     are copies of one review and count once.  An order may have several
-    reviews.  Reviews are first reduced per order (a combining aggregation),
-    then per flag.  ``low_score_pct`` is rounded half away from zero to one
+    reviews.  Reviews are reduced per order, then per flag.  ``low_score_pct`` is rounded half away from zero to one
     decimal.
     """
-    distinct_reviews = reviews.select("order_id", "review_id", "review_score").dropDuplicates(
-        ["order_id", "review_id"]
-    )
+    # Joined on order_id first: the copy removal and the per-order reduction
+    # then group by supersets of the join key and need no shuffle of their own.
     per_order = (
-        distinct_reviews.join(fact.select("order_id", "is_late_delivery"), "order_id", "inner")
+        reviews.select("order_id", "review_id", "review_score")
+        .join(fact.select("order_id", "is_late_delivery"), "order_id", "inner")
+        .dropDuplicates(["order_id", "review_id"])
         .groupBy("order_id", "is_late_delivery")
         .agg(
             F.count(F.lit(1)).alias("__n"),
