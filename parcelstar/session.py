@@ -1,27 +1,37 @@
 """Session helpers: where jobs keep checkpoints and intermediate tables.
 
 On a cluster the shared folder is named by the session's checkpoint
-directory (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
-Only when nothing is configured -- a local session, as in tests -- is a fresh
-local folder created and set.
+directory (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``);
+without one, a session that is not local raises an error, because a folder on
+one machine is invisible to the others.  Only a local session, as in tests,
+gets a fresh local folder.
+
+Intermediate tables live in folders made by ``scratch_root``.  ``release``
+removes one as soon as it is no longer needed; those that back a returned,
+lazily read DataFrame are removed when the Python process ends.
 """
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_scratch: dict[str, SparkSession] = {}
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, setting a fresh local one only when none is configured."""
+    """The session's shared checkpoint folder; only a local session gets a fresh one when none is configured."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="parcelstar-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -29,5 +39,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_root(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's tables."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _scratch[folder] = spark
+    return folder
+
+
+def stored(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once to a new scratch folder; returns it read back, cut from its lineage, and the folder."""
+    folder = scratch_root(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), folder
+
+
+def release(folder: str) -> None:
+    """Remove a folder that ``scratch_root`` made in this process; anything else is left alone."""
+    spark = _scratch.pop(folder, None)
+    if spark is None:
+        return
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@atexit.register
+def _release_all() -> None:
+    for folder in list(_scratch):
+        try:
+            release(folder)
+        except Exception:  # the session may already be stopped
+            return
