@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.llm.files import map_file, write_file
-from parcelstar.llm.texts import keyed_texts, slices, words
+from parcelstar.llm.texts import hash_runs, keyed_texts, slices, words
 from parcelstar.session import release, scratch_root, stored
 
 BEGIN, END = np.uint64(1), np.uint64(2)
-STEP = np.uint64(0x9E3779B97F4A7C15)
 GRAMS_AT_ONCE = 2_000_000
 SHARD_BYTES = 32_000_000
 PACKED = "kind string, shard int, grams binary, counts binary"
@@ -45,18 +44,6 @@ def word_hashes(text: str) -> np.ndarray:
     return hashes
 
 
-def gram_hashes(columns: np.ndarray) -> np.ndarray:
-    """One hash for each n-gram; ``columns`` has a row of word hashes for each place in the n-gram."""
-    out = columns[0].copy()
-    for column in columns[1:]:
-        out ^= out >> np.uint64(31)
-        out *= STEP
-        out += column
-    out ^= out >> np.uint64(29)
-    out *= STEP
-    return out ^ (out >> np.uint64(32))
-
-
 def text_grams(hashes: list[np.ndarray], order: int) -> np.ndarray:
     """The n-grams of texts, one for each word, with begin marks before each text's first word."""
     lengths = np.array([len(h) for h in hashes])
@@ -170,12 +157,12 @@ class LanguageModel:
                 hashes = [word_hashes(t) for t in batch.column("text").to_pylist()]
                 starts = np.cumsum([0, *map(len, hashes[:-1])])
                 columns = text_grams(hashes, self.order)
-                word = vocabulary.find(gram_hashes(columns[-1:]))
+                word = vocabulary.find(hash_runs(columns[-1:]))
                 total, rest = self.unigrams
                 p = self._kept(1, word["count"]) / total + rest / (self.vocabulary + 1)
                 for n in range(2, self.order + 1):
-                    context = contexts[n].find(gram_hashes(columns[-n:-1]))
-                    seen = self._kept(n, grams[n].find(gram_hashes(columns[-n:]))["count"])
+                    context = contexts[n].find(hash_runs(columns[-n:-1]))
+                    seen = self._kept(n, grams[n].find(hash_runs(columns[-n:]))["count"])
                     known = context["total"] > 0
                     p[known] = (seen / np.maximum(context["total"], 1) + context["rest"] * p)[known]
                 base = np.log10((word["raw"] + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1)))
@@ -223,7 +210,7 @@ def fit(df: DataFrame, text_col: str = "text", order: int = 2, folder: str | Non
 
     def sent(held: list[np.ndarray]) -> pa.RecordBatch:
         columns = text_grams(held, order)
-        keys, first, counts = summed(gram_hashes(columns), np.ones((1, columns.shape[1]), np.int64))
+        keys, first, counts = summed(hash_runs(columns), np.ones((1, columns.shape[1]), np.int64))
         return _sent("gram", bits, keys, columns[:, first], np.repeat(counts, 2, axis=0))
 
     grams = texts.mapInArrow(counted, PACKED)
@@ -259,7 +246,7 @@ def _merge(folder: str, n: int, highest: bool, bits: int) -> Callable[[pa.Table]
     def merge(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
         columns, values = _received(table, n)
-        keys, first, (counts, raw) = summed(gram_hashes(columns), values)
+        keys, first, (counts, raw) = summed(hash_runs(columns), values)
         columns = columns[:, first]
         if not highest:  # nothing comes before a begin mark, so such n-grams keep their plain count
             counts = np.where(columns[0] == BEGIN, raw, counts)
@@ -274,9 +261,9 @@ def _merge(folder: str, n: int, highest: bool, bits: int) -> Callable[[pa.Table]
         if n > 1:
             one, two = counts == 1, counts == 2
             sums = np.stack([counts, one, two, ~(one | two)]).astype(np.int64)
-            contexts, _, sums = summed(gram_hashes(columns[:-1]), sums)
+            contexts, _, sums = summed(hash_runs(columns[:-1]), sums)
             out.append(_sent("context", bits, contexts, contexts[None], sums))
-            shorter, first, sums = summed(gram_hashes(columns[1:]), np.stack([np.ones_like(raw), raw]))
+            shorter, first, sums = summed(hash_runs(columns[1:]), np.stack([np.ones_like(raw), raw]))
             out.append(_sent("gram", bits, shorter, columns[1:, first], sums))
         return pa.Table.from_batches(out)
 

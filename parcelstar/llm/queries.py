@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.llm import language_model, secrets, simhash, warc
+from parcelstar.llm import byte_pairs, language_model, secrets, simhash, sketches, token_counts, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +70,30 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     groups = simhash.near_duplicates(_table(spark, root, "documents"), shingle=3, distance=2)
     text = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", text.alias("fingerprint"), "component_id")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """The fingerprint of every document, and how near it is to an edited copy and to the next document."""
+    return sketches.compare_with_edits(_table(spark, root, "documents"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with byte-level BPE, decode it again, and return digests of both."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    decoded = byte_pairs.decode(byte_pairs.encode(_table(spark, root, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The exact token count of every document, and whether it exceeds a context of 2,048 tokens."""
+    counts = token_counts.count_tokens(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), limit=2048)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"), "letters_within")

@@ -1,4 +1,4 @@
-"""Shared pieces of the text operators: bounded batches, byte words, packed arrays."""
+"""Shared pieces of the text operators: bounded batches, byte words, hashed runs of words."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4_000_000
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def keyed_texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -40,12 +41,13 @@ def input_partitions(df: DataFrame) -> int:
     return max(1, df.rdd.getNumPartitions())
 
 
-def packed(*arrays: np.ndarray) -> list[bytes]:
-    """Arrays as little-endian bytes, one value for each binary column."""
-    return [np.ascontiguousarray(a).tobytes() for a in arrays]
-
-
-def unpacked(table: pa.Table | pa.RecordBatch, column: str, kind: str) -> np.ndarray:
-    """One array out of all values of a binary column that ``packed`` wrote."""
-    values = [np.frombuffer(v.as_buffer(), kind) for v in table.column(column) if v.is_valid]
-    return np.concatenate(values) if values else np.empty(0, kind)
+def hash_runs(columns: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each run of words; ``columns`` has a row of word hashes for each place in the run."""
+    out = columns[0].copy()
+    for column in columns[1:]:
+        out ^= out >> np.uint64(31)
+        out *= MULTIPLIER
+        out += column
+    out ^= out >> np.uint64(29)
+    out *= MULTIPLIER
+    return out ^ (out >> np.uint64(32))
