@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.llm import byte_pairs, language_model, secrets, simhash, sketches, token_counts, warc
+from parcelstar.llm import (
+    byte_pairs,
+    contamination,
+    language_model,
+    secrets,
+    simhash,
+    sketches,
+    token_counts,
+    toxicity,
+    warc,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -97,3 +107,21 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """The exact token count of every document, and whether it exceeds a context of 2,048 tokens."""
     counts = token_counts.count_tokens(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), limit=2048)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"), "letters_within")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the edits needed and where it stands."""
+    return contamination.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity score of every document, learned from the labels of four fifths of them."""
+    documents = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(documents, _table(spark, root, "labels").where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
