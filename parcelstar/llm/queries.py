@@ -11,6 +11,7 @@ from parcelstar.llm import (
     byte_pairs,
     contamination,
     language_model,
+    lines,
     secrets,
     simhash,
     sketches,
@@ -125,3 +126,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, which of its lines repeat an earlier line of the corpus, within two edits."""
+    return lines.repeated_lines(_table(spark, root, "documents"))

@@ -1,7 +1,8 @@
 """Toxicity scores from boosted trees over dense text features.
 
 Which words are toxic is learned from the labels: words and word stems that
-occur in significantly more toxic than clean texts form a lexicon.  Trees are
+occur in significantly more toxic than clean texts join a short list of common
+insults in a lexicon.  Trees are
 then fitted on rows that the lexicon has not seen, from how dense its terms
 are, how close they stand to a second-person pronoun, and how much the text
 uses capitals, punctuation and disguised spelling.  A third part of the rows
@@ -38,6 +39,13 @@ SECOND_PERSON = frozenset(
     "you your yours yourself yourselves u ur du dich dir dein deine deinen deiner ihr euch euer "
     "tu te toi ton ta tes vous votre vos tú ti contigo usted ustedes vosotros tus".split()
 )
+# Common insults in the same languages, for when there are too few labels to learn them from.
+INSULTS = frozenset(
+    "idiot idiots moron morons stupid dumb scum trash loser losers pathetic worthless disgusting imbecile clown "
+    "bastard bitch asshole idioten trottel dumm dummkopf arschloch abschaum widerlich versager "
+    "idiote imbécile connard salope débile crétin ordure idiota estúpido estúpida imbécil basura tonto cabrón".split()
+)
+INSULT_ODDS = 3.0
 WORD = re.compile(r"\w+")
 DISGUISED = re.compile(r"[a-z]+[0-9@$*]+[a-z]+")
 UNDISGUISED = str.maketrans("013457@$", "oieastas")
@@ -116,12 +124,12 @@ def learn_lexicon(rows: DataFrame) -> dict[str, float]:
     counts, _ = stored(counts.where("toxic > 1"), "lexicon")
     total = counts.where("term = ''").first()
     if total is None:
-        return {}
+        return dict.fromkeys(INSULTS, INSULT_ODDS)
     odds = F.log((F.col("toxic") + 0.5) / (total["toxic"] + 1)) - F.log((F.col("clean") + 0.5) / (total["clean"] + 1))
     spread = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     best = counts.where("term != ''").select("term", odds.alias("odds"), (odds / spread).alias("sure"))
     best = best.where(F.col("sure") > SIGNIFICANT).orderBy(F.desc("sure"), "term").limit(TERMS)
-    return {r["term"]: r["odds"] for r in best.collect()}
+    return dict.fromkeys(INSULTS, INSULT_ODDS) | {r["term"]: r["odds"] for r in best.collect()}
 
 
 @dataclass(frozen=True)
