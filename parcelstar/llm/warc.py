@@ -191,7 +191,8 @@ def index_archives(files: DataFrame) -> DataFrame:
                     ["id", "file", "frame_at", "frame_bytes", "offset", "length"],
                 )
 
-    return files.select("file").repartition("file").mapInArrow(read, INDEX)
+    # Names are few bytes but stand for large files: a fixed number of tasks keeps Spark from joining them into one.
+    return files.select("file").repartition(max(1, files.count())).mapInArrow(read, INDEX)
 
 
 def read_records(index: DataFrame) -> DataFrame:
