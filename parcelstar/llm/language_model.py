@@ -26,8 +26,8 @@ from parcelstar.llm.texts import hash_runs, keyed_texts, slices, words
 from parcelstar.session import release, scratch_root, stored
 
 BEGIN, END = np.uint64(1), np.uint64(2)
-GRAMS_AT_ONCE = 2_000_000
-SHARD_BYTES = 32_000_000
+GRAMS_AT_ONCE = 4_000_000
+SHARD_BYTES = 16_000_000
 PACKED = "kind string, shard int, grams binary, counts binary"
 
 WORD = np.dtype([("key", "<u8"), ("raw", "<i8"), ("count", "<f8")])
@@ -59,28 +59,38 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
-    sums = np.add.reduceat(values[:, order], first, axis=1) if len(keys) else values
+    sums = np.add.reduceat(values[:, order], first, axis=1, dtype=np.int64) if len(keys) else values
     return keys[first], order[first], sums
 
 
 def _sent(kind: str, bits: int, keys: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Rows that carry sorted ``keys``' columns and counts to the shards that own the keys."""
+    """Rows that carry sorted ``keys``' columns and counts to the shards that own the keys.
+
+    Equal first words are put side by side and counts get four bytes where they
+    fit, both of which Spark's compression turns into smaller shuffles.
+    """
+    if not counts.size or counts.max() < 2**32:
+        counts = counts.astype("<u4")
     cuts = np.searchsorted(keys >> np.uint64(64 - bits) if bits else keys * np.uint64(0), np.arange((1 << bits) + 1))
-    parts = [(s, a, b) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    parts = [(s, a + np.argsort(columns[0, a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     return pa.RecordBatch.from_arrays(
         [
             pa.array([kind] * len(parts)),
-            pa.array([s for s, _, _ in parts], pa.int32()),
-            pa.array([columns[:, a:b].tobytes() for _, a, b in parts], pa.binary()),
-            pa.array([counts[:, a:b].tobytes() for _, a, b in parts], pa.binary()),
+            pa.array([s for s, _ in parts], pa.int32()),
+            pa.array([columns[:, at].tobytes() for _, at in parts], pa.binary()),
+            pa.array([counts[:, at].tobytes() for _, at in parts], pa.binary()),
         ],
         ["kind", "shard", "grams", "counts"],
     )
 
 
-def _received(table: pa.Table, width: int, kind: str = "<i8", counts: int = 2) -> tuple[np.ndarray, np.ndarray]:
+def _received(table: pa.Table, width: int, counts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and counts of all rows that ``_sent`` made for one shard."""
     grams = [np.frombuffer(v.as_buffer(), "<u8").reshape(width, -1) for v in table.column("grams")]
-    values = [np.frombuffer(v.as_buffer(), kind).reshape(counts, -1) for v in table.column("counts")]
+    values = []
+    for value, columns in zip(table.column("counts"), grams):
+        data = value.as_buffer()
+        values.append(np.frombuffer(data, "<u4" if data.size == 4 * counts * columns.shape[1] else "<i8").reshape(counts, -1))
     return np.concatenate(grams, axis=1), np.concatenate(values, axis=1)
 
 
@@ -210,8 +220,8 @@ def fit(df: DataFrame, text_col: str = "text", order: int = 2, folder: str | Non
 
     def sent(held: list[np.ndarray]) -> pa.RecordBatch:
         columns = text_grams(held, order)
-        keys, first, counts = summed(hash_runs(columns), np.ones((1, columns.shape[1]), np.int64))
-        return _sent("gram", bits, keys, columns[:, first], np.repeat(counts, 2, axis=0))
+        keys, first, counts = summed(hash_runs(columns), np.ones((1, columns.shape[1]), np.uint32))
+        return _sent("gram", bits, keys, columns[:, first], counts)
 
     grams = texts.mapInArrow(counted, PACKED)
     found: dict[int, np.ndarray] = {}
@@ -245,8 +255,9 @@ def fit(df: DataFrame, text_col: str = "text", order: int = 2, folder: str | Non
 def _merge(folder: str, n: int, highest: bool, bits: int) -> Callable[[pa.Table], pa.Table]:
     def merge(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        columns, values = _received(table, n)
-        keys, first, (counts, raw) = summed(hash_runs(columns), values)
+        columns, values = _received(table, n, 1 if highest else 2)
+        keys, first, sums = summed(hash_runs(columns), values)
+        counts, raw = sums[0], sums[-1]
         columns = columns[:, first]
         if not highest:  # nothing comes before a begin mark, so such n-grams keep their plain count
             counts = np.where(columns[0] == BEGIN, raw, counts)
@@ -273,7 +284,7 @@ def _merge(folder: str, n: int, highest: bool, bits: int) -> Callable[[pa.Table]
 def _store_contexts(folder: str, n: int, taken: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     def store(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        columns, values = _received(table, 1, counts=4)
+        columns, values = _received(table, 1, 4)
         keys, _, (total, *classes) = summed(columns[0], values)
         records = np.empty(len(keys), CONTEXT)
         records["key"], records["total"] = keys, total
