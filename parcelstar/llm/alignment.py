@@ -59,7 +59,7 @@ def best_match(pattern: bytes, text: bytes, budget: int) -> tuple[int, int, int]
     edits = next((d for d, bits in enumerate(reached) if bits), None)
     if edits is None:
         return None
-    end = min(len(text), len(pattern) + (reached[edits] & -reached[edits]).bit_length() - 1 - budget)
+    end = max(0, min(len(text), len(pattern) + (reached[edits] & -reached[edits]).bit_length() - 1 - budget))
     before = text[:end][::-1]
     back = band(pattern[::-1], PAD * edits + before, 1 << edits, 2 * edits + 1, edits)[-1]
     length = len(pattern) + (back & -back).bit_length() - 1 - edits if back else len(pattern)
