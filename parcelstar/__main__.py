@@ -5,17 +5,26 @@
     python -m parcelstar refresh --exports DIR --raw ROOT --warehouse ROOT
     python -m parcelstar reports --warehouse ROOT
     python -m parcelstar train   --raw ROOT --model PATH
-    python -m parcelstar job NAME --raw ROOT --out PATH
+    python -m parcelstar predict --model PATH --requests PATH --out ROOT
+    python -m parcelstar job NAME --raw ROOT --out PATH [--as-of YYYY-MM-DD]
 
 ``job`` runs any ``(spark, root)`` job of ``parcelstar.plans`` (for example
-``late_delivery_by_state``) and stores its result as Parquet at ``--out``.
+``late_delivery_by_state``) and stores its result as Parquet at ``--out``;
+customer recency is counted to ``--as-of``, today by default.  ``predict``
+scores a Parquet table of requests with a stored model.  ``land`` takes
+exports under their own names with ``--manifest``, a JSON file that maps each
+table to a file name.
 Each command prints the row counts or rows it reports.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
+import json
 import sys
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     land = sub.add_parser("land", help="land the CSV exports of a folder as Parquet tables")
     land.add_argument("--exports", required=True)
     land.add_argument("--raw", required=True)
+    land.add_argument("--manifest", help="JSON file: table name to file name")
     build = sub.add_parser("build", help="rebuild and store the marts")
     build.add_argument("--raw", required=True)
     build.add_argument("--warehouse", required=True)
@@ -52,15 +62,21 @@ def main(argv: list[str] | None = None) -> int:
     train = sub.add_parser("train", help="train the candidates and store the best delivery model")
     train.add_argument("--raw", required=True)
     train.add_argument("--model", required=True)
+    predict = sub.add_parser("predict", help="estimate delivery days with a stored model")
+    predict.add_argument("--model", required=True)
+    predict.add_argument("--requests", required=True)
+    predict.add_argument("--out", required=True)
     job = sub.add_parser("job", help="run one job and store its result as Parquet")
     job.add_argument("name")
     job.add_argument("--raw", required=True)
     job.add_argument("--out", required=True)
+    job.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"parcelstar-{args.command}").getOrCreate()
     if args.command == "land":
-        result = ingest_tables(spark, args.exports, args.raw)
+        manifest = json.loads(Path(args.manifest).read_text()) if args.manifest else None
+        result = ingest_tables(spark, args.exports, args.raw, manifest)
     elif args.command == "build":
         result = warehouse.build_marts(spark, args.raw, args.warehouse)
     elif args.command == "refresh":
@@ -69,8 +85,12 @@ def main(argv: list[str] | None = None) -> int:
         result = warehouse.refresh_reports(spark, args.warehouse)
     elif args.command == "train":
         result = modeling.train_and_store(spark, args.raw, args.model)
+    elif args.command == "predict":
+        result = modeling.score_requests(spark, args.model, spark.read.parquet(args.requests), args.out)
     else:
-        find_job(args.name)(spark, args.raw).write.mode("overwrite").parquet(args.out)
+        found = find_job(args.name)
+        more = {"as_of": args.as_of} if "as_of" in inspect.signature(found).parameters else {}
+        found(spark, args.raw, **more).write.mode("overwrite").parquet(args.out)
         result = spark.read.parquet(args.out).groupBy().count().withColumnRenamed("count", "rows_written")
     result.show(truncate=False)
     return 0

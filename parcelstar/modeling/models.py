@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstar.modeling.features import CATEGORICAL_FEATURES, LABEL, labels_of
+from parcelstar.session import checkpoint_dir
 
 FEATURES = "features"
 PREDICTION = "prediction"
@@ -126,6 +127,8 @@ def gradient_boosting(
     )
 
 
+BOARD_SCHEMA = "model string, position bigint, rmse double, mae double, is_best boolean"
+
 # Candidates in comparison order; an earlier candidate wins a tie.
 CANDIDATES: tuple[tuple[str, Callable[[], object]], ...] = (
     ("linear_regression", linear_regression),
@@ -136,6 +139,7 @@ CANDIDATES: tuple[tuple[str, Callable[[], object]], ...] = (
 
 def fit_model(train: DataFrame, labels: Mapping[str, Sequence[str]], estimator) -> PipelineModel:
     """Fit ``estimator`` on prepared training rows behind the fixed encoding stages."""
+    checkpoint_dir(train.sparkSession)  # where boosting cuts the lineage of its stages
     return Pipeline(stages=[*feature_stages(labels), estimator]).fit(_with_label(train))
 
 
@@ -225,9 +229,9 @@ def select_best_model(
         )
     # One row per candidate.
     best = F.row_number().over(Window.orderBy(F.col("rmse").asc_nulls_last(), "position")) == 1
-    board = reduce(DataFrame.unionByName, parts).withColumn("is_best", best)
-    winner = board.where("is_best").select("model").first()["model"]
-    return board, winner, models[winner]
+    rows = reduce(DataFrame.unionByName, parts).withColumn("is_best", best).collect()
+    winner = next(r["model"] for r in rows if r["is_best"])
+    return train.sparkSession.createDataFrame(rows, BOARD_SCHEMA), winner, models[winner]
 
 
 def model_labels(model: PipelineModel) -> dict[str, list[str]]:

@@ -60,7 +60,7 @@ def validate_requests(requests: DataFrame, encoding: DataFrame) -> DataFrame:
 
     Weight must lie in 0..50,000 g and freight in 0..500, both inclusive; state
     and category must be values the codes know, by exact text.  The codes are a
-    vocabulary table; Spark broadcasts it when small and shuffles otherwise.
+    vocabulary the model holds, so they go to the requests, which stay in place.
     """
     known_states = encoding.where(F.col("column_name") == "customer_state").select(
         F.col("value").alias("customer_state"), F.lit(True).alias("__state_known")
@@ -68,7 +68,9 @@ def validate_requests(requests: DataFrame, encoding: DataFrame) -> DataFrame:
     known_categories = encoding.where(F.col("column_name") == "category_name").select(
         F.col("value").alias("category_name"), F.lit(True).alias("__category_known")
     )
-    checked = requests.join(known_states, "customer_state", "left").join(known_categories, "category_name", "left")
+    checked = requests.join(F.broadcast(known_states), "customer_state", "left").join(
+        F.broadcast(known_categories), "category_name", "left"
+    )
     w, f = F.col("weight_g"), F.col("total_freight")
     error = (
         F.when(w.isNull() | F.isnan(w) | (w < 0) | (w > MAX_WEIGHT_G), "weight")

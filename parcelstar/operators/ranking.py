@@ -3,7 +3,7 @@
 ``ntile(k) OVER (ORDER BY ...)`` with no ``PARTITION BY`` makes Spark move every
 row into one task.  Here the rows are instead range-partitioned and sorted by
 the ordering (which must be total: end it with a unique key), numbered within
-each partition, and materialised once with a reliable checkpoint, because range
+each partition, and stored once in the shared scratch folder, because range
 boundaries are sampled and must not change between passes.  The per-partition
 row counts -- one row per partition, so their size is bounded by the partition
 count, not by the data -- give each partition its starting offset, and the
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstar.functions import tile_of_rank
-from parcelstar.session import checkpoint_dir
+from parcelstar.session import stored
 
 _POS = "__tile_pos"
 _PART = "__tile_part"
@@ -30,12 +30,11 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], rank_col: str, count_
     """Add the zero-based position of each row in the total ordering ``order_by``.
 
     With ``count_col`` the total row count is added too.  Rows keep their other
-    columns; the result is backed by a checkpoint in the session's checkpoint
-    folder, so a lost executor recomputes from stored data, not from a resample.
+    columns; the result reads a scratch table, so a lost executor recomputes from
+    stored data, not from a resample.
     """
-    checkpoint_dir(df.sparkSession)
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    staged = ordered.withColumn(_POS, F.monotonically_increasing_id()).checkpoint(eager=True)
+    staged, _ = stored(ordered.withColumn(_POS, F.monotonically_increasing_id()), "ranking")
 
     part = F.shiftright(F.col(_POS), 33)
     counts = staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__cnt"))

@@ -26,13 +26,15 @@ from parcelstar.sources.parquet import write_table
 from parcelstar.sources.tables import read_table
 
 LABEL = feat.LABEL
+TRAINED_ON = ("shop_orders", "order_items", "customers", "products")
 
 
 class ModelRun:
     """Prepared rows, codes, split and fitted candidates of one root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files: frozenset[str] = frozenset()):
         self.spark = spark
+        self.files = files
         self.root = root
         self.star = Star(spark, root)
         self._models: dict[str, PipelineModel] = {}
@@ -68,6 +70,10 @@ class ModelRun:
         # deterministic lineage, and membership depends only on the order id.
         return feat.train_test_split(self.prepared).persist(StorageLevel.MEMORY_AND_DISK)
 
+    def release(self) -> None:
+        """Free the persisted rows; they are computed again if needed."""
+        self.split.unpersist()
+
     @property
     def train(self) -> DataFrame:
         return self.split.where(~F.col("is_test"))
@@ -106,11 +112,15 @@ _RUNS: dict[tuple[str, str], ModelRun] = {}
 
 
 def model_run(spark: SparkSession, root: str) -> ModelRun:
-    """The shared ``ModelRun`` of ``root`` in this Spark application."""
+    """The shared ``ModelRun`` of ``root`` in this Spark application, a new one once other files have landed there."""
     key = (spark.sparkContext.applicationId, root)
-    if key not in _RUNS:
-        _RUNS[key] = ModelRun(spark, root)
-    return _RUNS[key]
+    files = frozenset(f for t in TRAINED_ON for f in read_table(spark, root, t).inputFiles())
+    run = _RUNS.get(key)
+    if run is None or run.files != files:
+        if run is not None:
+            run.release()
+        run = _RUNS[key] = ModelRun(spark, root, files)
+    return run
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
@@ -217,6 +227,7 @@ def train_and_store(spark: SparkSession, root: str, model_path: str) -> DataFram
     run = model_run(spark, root)
     board = run.leaderboard()
     mdl.save_model(run.winner[1], model_path)
+    run.release()
     return board
 
 

@@ -44,19 +44,19 @@ def late_delivery_by_category(spark: SparkSession, root: str) -> DataFrame:
     return ops.late_delivery_by_category(s.fact_orders, s.dim_products)
 
 
-def rfm_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Recency, frequency and spend per customer id."""
-    return ops.rfm_metrics(Star(spark, root).fact_orders, DATA_AS_OF)
+def rfm_metrics(spark: SparkSession, root: str, as_of: dt.date = DATA_AS_OF) -> DataFrame:
+    """Recency on the day ``as_of``, frequency and spend per customer id."""
+    return ops.rfm_metrics(Star(spark, root).fact_orders, as_of)
 
 
-def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, root: str, as_of: dt.date = DATA_AS_OF) -> DataFrame:
     """Quartile scores per customer id."""
-    return ops.rfm_scores(rfm_metrics(spark, root))
+    return ops.rfm_scores(rfm_metrics(spark, root, as_of))
 
 
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
-    """RFM segment per customer id."""
-    metrics = rfm_metrics(spark, root)
+    """RFM segment per customer id; it needs no spend, so order lines are not read."""
+    metrics = rfm_metrics(spark, root).drop("monetary")
     return ops.rfm_segments(ops.rfm_scores(metrics, scores=("r_score", "f_score")))
 
 
@@ -65,14 +65,14 @@ def rfm_segment_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.rfm_segment_counts(rfm_segments(spark, root))
 
 
-def rfm_segments_by_person(spark: SparkSession, root: str) -> DataFrame:
+def rfm_segments_by_person(spark: SparkSession, root: str, as_of: dt.date = DATA_AS_OF) -> DataFrame:
     """RFM metrics, scores and segment per person (``customer_unique_id``)."""
     s = Star(spark, root)
     key = "customer_unique_id"
     per_order = s.fact_orders.select("customer_id", "date_id", "total_price").join(
         s.dim_customers.select("customer_id", key), "customer_id", "inner"
     )
-    scores = ops.rfm_scores(ops.rfm_metrics(per_order, DATA_AS_OF, key=key), key=key)
+    scores = ops.rfm_scores(ops.rfm_metrics(per_order, as_of, key=key), key=key)
     return scores.withColumn("segment", ops.segment_of())
 
 

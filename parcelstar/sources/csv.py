@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar.schemas import MULTILINE_TABLES, RAW_TYPES
@@ -42,14 +42,22 @@ MISSING_TOKENS: tuple[str, ...] = (
 
 
 def _without_record_cr(text: DataFrame) -> DataFrame:
-    """Drop the CR that a CR LF record ending leaves on an unquoted last field.
+    """Drop the CR that a CR LF record ending leaves on the last field.
 
     Records are split on LF only, so line breaks inside quoted values stay
-    byte for byte in files of either line-ending style.
+    byte for byte.  Only a header that itself ends in CR tells that records do.
     """
     last = text.columns[-1]
-    value = F.regexp_replace(F.col(f"`{last}`"), "\r$", "")
-    return text.withColumn(last.rstrip("\r"), value) if last.endswith("\r") else text.withColumn(last, value)
+    if not last.endswith("\r"):
+        return text
+    return text.withColumn(last.rstrip("\r"), F.regexp_replace(F.col(f"`{last}`"), "\r$", ""))
+
+
+def _whole(text: Column, name: str) -> Column:
+    """Text as a whole number; a fraction other than zero is an error, not rounded."""
+    number = text.cast("decimal(38,18)")
+    problem = F.concat(F.lit(f"{name} is not a whole number: "), text)
+    return F.when(number != F.floor(number), F.raise_error(problem)).otherwise(number).cast("bigint")
 
 
 def _bind(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -66,7 +74,7 @@ def _bind(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
         if kind != "string":
             # Integers written with leading zeros ('01310') or as '12.0' still
             # read as their number.
-            value = value.cast("decimal(38,18)").cast(kind) if kind == "bigint" else value.cast(kind)
+            value = _whole(value, name) if kind == "bigint" else value.cast(kind)
         cols.append(value.alias(name))
     return text.select(*cols)
 
@@ -81,6 +89,7 @@ def csv_text_reader(spark: SparkSession, multi_line: bool):
         .option("multiLine", multi_line)
         .option("lineSep", "\n")
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)  # files whose header differs from the first one's are an error
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
@@ -97,7 +106,8 @@ def read_raw_csv(
 
     ``types`` is a raw table name or a mapping of column name to Spark SQL
     type; output columns then follow the declared order whatever the order in
-    the file, and undeclared columns are dropped.  Without ``types`` every
+    the file, and undeclared columns are dropped.  Several files must share one
+    header; read files with different column orders one by one.  Without ``types`` every
     header column is kept as text.  ``multi_line`` allows quoted line breaks
     (it makes each file a single task); by default it is on only for the
     free-text tables and for files of undeclared tables.

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelstar.schemas import RAW_TABLES
+from parcelstar.schemas import RAW_TABLES, RAW_TYPES
+
+# Partition column of tables landed by a stream.
+BATCH = "batch_id"
 
 
 def table_path(root: str, table: str) -> str:
@@ -18,12 +21,17 @@ def table_path(root: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Scan one Parquet table under ``root``, trying ``<table>.parquet`` first."""
+    """Scan one Parquet table under ``root``: the ``<table>`` folder that landing writes, else ``<table>.parquet``.
+
+    A landed table therefore replaces an older export file beside it.  Columns
+    that a landing stream adds for its own use are left out.
+    """
     base = table_path(root, table)
     try:
-        return spark.read.parquet(base + ".parquet")
+        df = spark.read.parquet(base)
     except AnalysisException:
-        return spark.read.parquet(base)
+        return spark.read.parquet(base + ".parquet")
+    return df.select(*RAW_TYPES[table]) if table in RAW_TYPES and BATCH in df.columns else df
 
 
 class RawTables:

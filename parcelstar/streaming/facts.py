@@ -25,6 +25,14 @@ from parcelstar.functions.columns import MONEY
 from parcelstar.sources.parquet import write_table
 from parcelstar.streaming.merge import merge_facts
 
+# An order's latest state has its latest time; of two with equal times, the one that ended the order.
+_TIMES = (
+    "order_purchase_timestamp",
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_delivered_customer_date",
+)
+_ENDED = ("delivered", "canceled", "unavailable")
 _ORDER_FIELDS = (
     "customer_id",
     "order_status",
@@ -36,9 +44,14 @@ _ORDER_FIELDS = (
 
 def keyed_order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One stream of order rows and line rows, each tagged with the fields it contributes."""
+    times = [F.col(c) for c in _TIMES if c in orders.columns]
     order_rows = orders.select(
         "order_id",
-        F.struct(*[F.col(c) for c in _ORDER_FIELDS]).alias("o"),
+        F.struct(
+            F.greatest(*times).alias("latest"),
+            F.col("order_status").isin(*_ENDED).alias("ended"),
+            *[F.col(c) for c in _ORDER_FIELDS],
+        ).alias("o"),
         F.lit(None).cast("struct<order_item_id:bigint,product_id:string>").alias("line"),
         F.lit(None).cast(MONEY).alias("price"),
         F.lit(None).cast(MONEY).alias("freight"),
@@ -54,7 +67,7 @@ def keyed_order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def order_aggregates(events: DataFrame) -> DataFrame:
-    """Per order: its fields (once it has arrived), first line and totals over every line seen."""
+    """Per order: the fields of its latest state (once it has arrived), first line and totals over every line seen."""
     return events.groupBy("order_id").agg(
         F.max("o").alias("o"),
         F.min("line").alias("line"),

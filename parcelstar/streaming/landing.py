@@ -20,9 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelstar.schemas import RAW_TYPES
 from parcelstar.sources.csv import read_raw_csv
-from parcelstar.sources.tables import table_path
+from parcelstar.sources.tables import BATCH, table_path
 
-BATCH = "batch_id"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 

@@ -1,64 +1,63 @@
 """Merge changed orders into a stored fact table by ``order_id``.
 
-The fact table is stored as Parquet partitioned by purchase month.  A merge
-rewrites only the months it touches: the months of the incoming orders and the
-months that currently hold any of their ids.  When such a month is already
-stored, its new content is materialised with a reliable checkpoint before
-Spark's dynamic partition overwrite replaces it, so the files being replaced
-are never read while they are rewritten; months not stored yet are simply
-written.  Every other month is left as it is.  Merging the same batch again
-yields the same table.
+The table is a folder with two parts.  ``data`` holds immutable files, one
+folder for each merge and purchase month.  ``manifest`` lists, for each version
+of the table, which folder holds each month.  A merge writes the months it
+changes to new folders and then adds one manifest file that names them and, for
+every other month, the folder it had.  That file appears whole or not at all,
+so a merge stopped at any point leaves the previous version readable, and
+running it again gives the same table.  Folders that no version needs any more
+are kept for readers of earlier versions.
+
+A month that loses its last order is left out of the next version; orders
+without a purchase time form a month of their own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.session import checkpoint_dir
-
 MONTH = "purchase_month"
-FACT_COLUMNS = (
-    "order_id",
-    "customer_id",
-    "product_id",
-    "date_id",
-    "total_price",
-    "total_freight",
-    "actual_delivery_days",
-    "is_late_delivery",
-    "order_status",
-)
-
-
+UNKNOWN = "unknown"
 FACT_SCHEMA = (
     "order_id string, customer_id string, product_id string, date_id date, total_price double, "
-    "total_freight double, actual_delivery_days bigint, is_late_delivery boolean, order_status string, "
-    f"{MONTH} string"
+    "total_freight double, actual_delivery_days bigint, is_late_delivery boolean, order_status string"
 )
+FACT_COLUMNS = tuple(column.split()[0] for column in FACT_SCHEMA.split(", "))
+MANIFEST_SCHEMA = "version bigint, purchase_month string, folder string"
 
 
 def _month(date_col: str) -> F.Column:
-    return F.date_format(F.col(date_col), "yyyy-MM")
+    return F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit(UNKNOWN))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _manifest(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """The latest version's number and its folder for each month: one row per calendar month."""
     try:
-        _stored(spark, path)
+        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
+        latest = rows.agg(F.max("version")).first()[0]
     except AnalysisException:
-        return False
-    return True
+        return 0, {}
+    if latest is None:
+        return 0, {}
+    folders = rows.where(F.col("version") == latest).distinct().collect()
+    return latest, {r[MONTH]: r["folder"] for r in folders if r[MONTH] is not None}
 
 
-def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact table without its partition column."""
-    return _stored(spark, path).select(*FACT_COLUMNS)
+def _read(spark: SparkSession, path: str, folders: dict[str, str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    places = [f"{path}/data/{folder}/{MONTH}={month}" for month, folder in sorted(folders.items())]
+    return spark.read.schema(FACT_SCHEMA).parquet(*places)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
-    # The declared schema also reads a table whose merges have stored no row yet.
-    return spark.read.schema(FACT_SCHEMA).parquet(path)
+def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of the stored fact table."""
+    return _read(spark, path, _manifest(spark, path)[1])
 
 
 def merge_facts(spark: SparkSession, path: str, touched: DataFrame, facts: DataFrame) -> None:
@@ -68,61 +67,32 @@ def merge_facts(spark: SparkSession, path: str, touched: DataFrame, facts: DataF
     incoming order, qualifying or not; ``facts`` holds the fact rows of those
     that qualify.  Orders that no longer qualify are therefore removed.  The
     batch is persisted while it is merged, so it is computed once although
-    the merge reads it twice.
+    the merge reads it more than once.
     """
-    touched = touched.select("order_id", "date_id").persist()
-    incoming = facts.select(*FACT_COLUMNS).withColumn(MONTH, _month("date_id")).persist()
+    ids = touched.select("order_id", _month("date_id").alias(MONTH)).persist()
+    incoming = facts.select(*FACT_COLUMNS).persist()
     try:
-        _merge(spark, path, touched, incoming)
+        version, folders = _manifest(spark, path)
+        changed = {r[0] for r in ids.select(MONTH).distinct().collect()}
+        if folders:
+            # Months that hold an incoming order under an earlier purchase date.
+            held = _read(spark, path, folders).select("order_id", _month("date_id").alias(MONTH))
+            changed |= {r[0] for r in held.join(ids, "order_id", "left_semi").select(MONTH).distinct().collect()}
+        old = _read(spark, path, {m: f for m, f in folders.items() if m in changed})
+        content = old.join(ids, "order_id", "left_anti").unionByName(incoming).withColumn(MONTH, _month("date_id"))
+        folder = f"{version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        # Rebalancing by month lets adaptive execution size each month's files
+        # (splitting a large month, merging small ones) instead of one per task.
+        content.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{path}/data/{folder}")
+        written = spark.read.schema(f"{FACT_SCHEMA}, {MONTH} string").parquet(f"{path}/data/{folder}")
+        present = {r[0]: folder for r in written.select(MONTH).distinct().collect()}
+        _publish(spark, path, version + 1, {m: f for m, f in folders.items() if m not in changed} | present)
     finally:
-        touched.unpersist()
+        ids.unpersist()
         incoming.unpersist()
 
 
-def _merge(spark: SparkSession, path: str, touched: DataFrame, incoming: DataFrame) -> None:
-    if not _exists(spark, path):
-        _write(incoming, path, dynamic=False)
-        return
-    checkpoint_dir(spark)
-    stored = _stored(spark, path)
-    ids = touched.select("order_id").distinct()
-    # Months of the incoming orders, months holding their ids, months stored at
-    # all: one row per calendar month of purchase, bounded by the time span.
-    held = stored.select("order_id", MONTH).join(ids, "order_id", "left_semi").select(MONTH)
-    tagged = (
-        touched.select(_month("date_id").alias(MONTH), F.lit("touched").alias("kind"))
-        .unionByName(held.select(MONTH, F.lit("held").alias("kind")))
-        .unionByName(stored.select(MONTH, F.lit("stored").alias("kind")))
-        .distinct()
-        .collect()
-    )
-    kinds: dict[str, set[str]] = {"touched": set(), "held": set(), "stored": set()}
-    for r in tagged:
-        if r[MONTH] is not None:
-            kinds[r["kind"]].add(r[MONTH])
-    rewritten = sorted((kinds["touched"] | kinds["held"]) & kinds["stored"])
-    if not rewritten:
-        # Only months with nothing stored yet: no stored file is read, so the
-        # new rows are written directly.
-        _write(incoming, path, dynamic=True)
-        return
-    kept = stored.where(F.col(MONTH).isin(rewritten)).join(ids, "order_id", "left_anti")
-    content = kept.select(*FACT_COLUMNS, MONTH).unionByName(incoming).checkpoint(eager=True)
-    present = {r[0] for r in content.select(MONTH).distinct().collect()}
-    if set(rewritten) - present:
-        # A month lost all its rows; dynamic overwrite cannot empty a partition,
-        # so the table is rewritten whole from materialised data.
-        others = stored.where(~F.col(MONTH).isin(rewritten)).select(*FACT_COLUMNS, MONTH)
-        _write(others.unionByName(content).checkpoint(eager=True), path, dynamic=False)
-        return
-    _write(content, path, dynamic=True)
-
-
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    # Rebalancing by month lets adaptive execution size each month's files
-    # (splitting a large month, merging small ones) instead of one per task.
-    # The mode is set either way, so a session default cannot change what is replaced.
-    mode = "dynamic" if dynamic else "static"
-    df.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(
-        MONTH
-    ).parquet(path)
+def _publish(spark: SparkSession, path: str, version: int, folders: dict[str, str]) -> None:
+    """Make a version the latest by adding its manifest, a single file."""
+    rows = [(version, month, folder) for month, folder in folders.items()] or [(version, None, None)]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/manifest")
