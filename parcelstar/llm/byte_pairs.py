@@ -130,11 +130,12 @@ def encode(
         numbers: dict[str, int] = {}
         size = 0
         for batch in slices(batches):
-            number = numbers.setdefault
-            texts = [
-                np.fromiter((number(w, len(numbers)) for w in split.findall(text)), np.int32)
-                for text in batch.column("text").to_pylist()
-            ]
+            texts = []
+            for text in batch.column("text").to_pylist():
+                found = split.findall(text)
+                for word in set(found).difference(numbers):
+                    numbers[word] = len(numbers)
+                texts.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
             held.append((batch.column("id"), texts))
             size += batch.column("text").nbytes
             if size >= REPLAY_BYTES:
