@@ -16,16 +16,17 @@ MAX_WEIGHT_G = 50_000.0
 MAX_FREIGHT = 500.0
 FORM_WEIGHT_G = 500.0
 FORM_FREIGHT = 20.0
+OPEN_STATUSES = ("created", "approved", "processing", "invoiced", "shipped")
 REQUEST_COLUMNS = ("request_id", "total_freight", "weight_g", "customer_state", "category_name")
 
 
-def order_requests(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One request per fact row, ``request_id`` its order id; lookups that fail leave NULLs."""
+def order_requests(fact: DataFrame, customers: DataFrame, products: DataFrame, *kept: str) -> DataFrame:
+    """One request per fact row, ``request_id`` its order id, with the columns ``kept``; failed lookups leave NULLs."""
     return (
-        fact.select("order_id", "customer_id", "product_id", "total_freight")
+        fact.select("order_id", "customer_id", "product_id", "total_freight", *kept)
         .join(products.select("product_id", "weight_g", "category_name"), "product_id", "left")
         .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
-        .select(F.col("order_id").alias("request_id"), "total_freight", "weight_g", "customer_state", "category_name")
+        .select(F.col("order_id").alias("request_id"), *REQUEST_COLUMNS[1:], *kept)
     )
 
 
@@ -96,6 +97,32 @@ def predict_delivery_days(model: PipelineModel, validated: DataFrame) -> DataFra
     )
 
 
+def open_orders(orders: DataFrame) -> DataFrame:
+    """Orders of ``stg_orders`` that are still under way: an exact open status and no delivery time."""
+    return orders.where(F.col("order_status").isin(*OPEN_STATUSES) & F.col("order_delivered_customer_date").isNull())
+
+
+def forecast_arrivals(model: PipelineModel, validated: DataFrame) -> DataFrame:
+    """``order_id, error, estimated_days, expected_date, misses_estimate`` of validated open orders.
+
+    ``validated`` holds ``validate_requests`` output with the order's purchase
+    and estimate times.  ``misses_estimate`` compares dates and is NULL when
+    either is missing; orders with an ``error`` have no forecast.
+    """
+    expected = F.date_add(F.col("order_purchase_timestamp").cast("date"), F.col("estimated_days").cast("int"))
+    return (
+        predict_delivery_days(model, validated)
+        .withColumn("expected_date", expected)
+        .select(
+            F.col("request_id").alias("order_id"),
+            "error",
+            "estimated_days",
+            "expected_date",
+            (F.col("expected_date") > F.col("order_estimated_delivery_date").cast("date")).alias("misses_estimate"),
+        )
+    )
+
+
 def encoder_drift(train_codes: DataFrame, serving_codes: DataFrame) -> DataFrame:
     """Per ``(column_name, value)`` on either side: both codes and whether they differ or one is missing."""
     t = train_codes.select("column_name", "value", F.col("code").alias("train_code"))

@@ -4,5 +4,6 @@
 * ``marts``    -- customer, product and calendar dimensions, item totals, fact.
 * ``reports``  -- delivery rates, RFM metrics/scores/segments, option lists, sketches.
 * ``ranking``  -- exact distributed ``ntile`` over a total ordering.
+* ``logistics`` -- seller-customer distances, stages of late deliveries.
 * ``quality``  -- integrity checks, payment reconciliation, untranslated categories.
 """

@@ -58,3 +58,17 @@ def global_tile(df: DataFrame, order_by: Sequence[Column], out: str, tiles: int
     """Add ``out``, the ``ntile(tiles)`` of each row over the total ordering ``order_by``."""
     ranked = global_rank(df, order_by, "__rank", "__rows")
     return ranked.withColumn(out, tile_of_rank("__rank", "__rows", tiles)).drop("__rank", "__rows")
+
+
+def tile_within(df: DataFrame, group: str, order_by: Sequence[Column], out: str, tiles: int = 4) -> DataFrame:
+    """Add ``out``, the ``ntile(tiles)`` of each row among those with its value of ``group``.
+
+    Each group may hold any number of rows; the groups themselves must be few,
+    because one row for each of them goes to every task.
+    """
+    ranked = global_rank(df, [F.col(group).asc(), *order_by], "__rank")
+    groups = ranked.groupBy(group).agg(F.min("__rank").alias("__start"), F.count(F.lit(1)).alias("__rows"))
+    placed = ranked.join(F.broadcast(groups), group)
+    return placed.withColumn(out, tile_of_rank(F.col("__rank") - F.col("__start"), "__rows", tiles)).drop(
+        "__rank", "__start", "__rows"
+    )

@@ -8,14 +8,15 @@ from zero to one decimal -- is NULL with it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstar.functions import cents_sum, is_strictly_after, late_rate_aggregates
 from parcelstar.functions.columns import percent_one_decimal, with_late_pct
 from parcelstar.operators import marts
-from parcelstar.operators.ranking import global_tile
+from parcelstar.operators.ranking import global_tile, tile_within
 
 SEGMENTS = ("Champions", "Loyal", "New Customers", "At Risk", "Lost")
 
@@ -150,6 +151,27 @@ def rfm_segment_counts(segments: DataFrame) -> DataFrame:
     )
 
 
+def rfm_segment_moves(fact: DataFrame, snapshots: Sequence[dt.date]) -> DataFrame:
+    """``as_of, from_segment, to_segment, customers``: how customer ids move between RFM segments.
+
+    Each of the ``snapshots`` (a few dates) segments the orders purchased before
+    it, with quartiles of its own.  ``from_segment`` is that of the snapshot
+    before, ``'none'`` for ids that it lacks.  Ids that stay are counted too.
+    """
+    later = F.filter(F.array(*[F.lit(day) for day in sorted(snapshots)]), lambda day: day > F.col("date_id"))
+    orders = fact.select("customer_id", "date_id", F.explode(later).alias("as_of"))
+    metrics = orders.groupBy("as_of", "customer_id").agg(
+        F.datediff("as_of", F.max("date_id")).alias("recency"), F.count(F.lit(1)).alias("frequency")
+    )
+    order = _orderings("customer_id")
+    scores = tile_within(tile_within(metrics, "as_of", order["r_score"], "r_score"), "as_of", order["f_score"], "f_score")
+    # Orders never leave later snapshots, so an id's row before is that of the snapshot before.
+    before = F.lag("segment", 1, "none").over(Window.partitionBy("customer_id").orderBy("as_of"))
+    moves = scores.select("as_of", "customer_id", segment_of().alias("segment"))
+    moves = moves.select("as_of", before.alias("from_segment"), F.col("segment").alias("to_segment"))
+    return moves.groupBy("as_of", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
 def distinct_categories(products: DataFrame) -> DataFrame:
     """Sorted distinct non-NULL ``category_name`` of ``dim_products``."""
     return (

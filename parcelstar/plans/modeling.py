@@ -101,6 +101,13 @@ class ModelRun:
         _, name, model = self.selection
         return name, model
 
+    def stored_model(self) -> str:
+        """The path of the stored winner, which is stored first when nothing has been stored in this run yet."""
+        if not self.model_saved:
+            mdl.save_model(self.winner[1], self.model_path)
+            self.model_saved = True
+        return self.model_path
+
     def requests(self) -> DataFrame:
         s = self.star
         orders = serving.order_requests(s.fact_orders, s.dim_customers, s.dim_products)
@@ -216,10 +223,7 @@ def load_model(spark: SparkSession, root: str) -> DataFrame:
     The model is stored first only when nothing has been stored in this run yet.
     """
     run = model_run(spark, root)
-    if not run.model_saved:
-        mdl.save_model(run.winner[1], run.model_path)
-        run.model_saved = True
-    return _stored_holdout_predictions(run, run.model_path)
+    return _stored_holdout_predictions(run, run.stored_model())
 
 
 def train_and_store(spark: SparkSession, root: str, model_path: str) -> DataFrame:
@@ -269,6 +273,22 @@ def predict_delivery_batch(spark: SparkSession, root: str) -> DataFrame:
     return score_requests(spark, model_path, model_run(spark, root).requests(), scratch_root(spark, "serving"))
 
 
+def forecast_open_orders(spark: SparkSession, root: str, model_path: str) -> DataFrame:
+    """When each undelivered order will arrive, by the model stored at ``model_path`` and its own codes."""
+    s = Star(spark, root)
+    model = mdl.load_model(model_path)
+    orders = serving.open_orders(s.stg_orders).join(s.order_item_totals, "order_id", "left")
+    dates = ("order_purchase_timestamp", "order_estimated_delivery_date")
+    requests = serving.order_requests(orders, s.dim_customers, s.dim_products, *dates)
+    codes = serving.encoding_frame(spark, mdl.model_labels(model))
+    return serving.forecast_arrivals(model, serving.validate_requests(requests, codes))
+
+
+def open_order_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast every undelivered order with the run's stored model."""
+    return forecast_open_orders(spark, root, model_run(spark, root).stored_model())
+
+
 _MODEL_CTES = {
     "training_set": """
         SELECT f.order_id, f.actual_delivery_days, f.total_freight, f.is_late_delivery,

@@ -13,11 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelstar.operators import quality
+from parcelstar.operators import logistics, quality
 from parcelstar.operators import reports as ops
 from parcelstar.plans.star import Star, star_sql
 
 DATA_AS_OF = dt.date(2018, 10, 1)
+QUARTERS = tuple(dt.date(2017 + n // 4, n % 4 * 3 + 1, 1) for n in range(8))
 
 
 def late_delivery_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -65,6 +66,11 @@ def rfm_segment_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.rfm_segment_counts(rfm_segments(spark, root))
 
 
+def rfm_segment_moves(spark: SparkSession, root: str, snapshots: tuple[dt.date, ...] = QUARTERS) -> DataFrame:
+    """Customer ids that moved between RFM segments from one quarter to the next."""
+    return ops.rfm_segment_moves(Star(spark, root).fact_orders, snapshots)
+
+
 def rfm_segments_by_person(spark: SparkSession, root: str, as_of: dt.date = DATA_AS_OF) -> DataFrame:
     """RFM metrics, scores and segment per person (``customer_unique_id``)."""
     s = Star(spark, root)
@@ -115,6 +121,20 @@ def review_score_by_lateness(spark: SparkSession, root: str) -> DataFrame:
     return ops.review_score_by_lateness(s.fact_orders, s.raw.order_reviews)
 
 
+def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Distance between the seller's and the customer's zip centroids per delivered order."""
+    s = Star(spark, root)
+    return logistics.seller_customer_distance(
+        s.stg_orders, s.stg_order_items, s.dim_customers, s.stg_sellers, s.stg_geolocation
+    )
+
+
+def late_delivery_stages(spark: SparkSession, root: str) -> DataFrame:
+    """Days of approval, handling and transit of every late order."""
+    s = Star(spark, root)
+    return logistics.late_delivery_stages(s.stg_orders, s.raw.order_items)
+
+
 def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per order, payments against price plus freight."""
     s = Star(spark, root)
@@ -267,6 +287,61 @@ RFM_SEGMENTS_BY_PERSON_SQL = star_sql(
             GROUP BY c.customer_unique_id) AS m) AS s"""
 )
 
+RFM_SEGMENT_MOVES_SQL = star_sql(
+    """
+    SELECT as_of, from_segment, to_segment, count(*) AS customers
+    FROM (SELECT as_of, segment AS to_segment,
+                 coalesce(lag(segment) OVER (PARTITION BY customer_id ORDER BY as_of), 'none') AS from_segment
+          FROM snapshot_segments) AS m
+    GROUP BY ALL""",
+    {
+        "snapshot_scores": """
+        SELECT as_of, customer_id,
+               ntile(4) OVER (PARTITION BY as_of ORDER BY latest ASC, customer_id ASC) AS r_score,
+               ntile(4) OVER (PARTITION BY as_of ORDER BY frequency ASC, customer_id ASC) AS f_score
+        FROM (SELECT s.as_of, f.customer_id, max(f.date_id) AS latest, count(*) AS frequency
+              FROM fact_orders f
+              JOIN (SELECT CAST(d AS DATE) AS as_of
+                    FROM generate_series(DATE '2017-01-01', DATE '2018-10-01', INTERVAL 3 MONTH) AS q(d)) AS s
+                ON f.date_id < s.as_of
+              GROUP BY ALL) AS m""",
+        "snapshot_segments": _RFM_CTES["rfm_segments"]
+        .replace("customer_id, r_score, f_score", "as_of, customer_id")
+        .replace("rfm_scores", "snapshot_scores"),
+    },
+)
+
+SELLER_CUSTOMER_DISTANCE_SQL = star_sql(
+    """
+    SELECT f.order_id, l.seller_id,
+           2 * 6371.0 * asin(sqrt(CASE WHEN share > 1 THEN 1 ELSE share END)) AS distance_km
+    FROM fact_orders f
+    LEFT JOIN (SELECT order_id, arg_min(seller_id, struct_pack(i := order_item_id, p := product_id)) AS seller_id
+               FROM stg_order_items GROUP BY order_id) AS l ON f.order_id = l.order_id
+    LEFT JOIN (SELECT s.seller_id, g.lat, g.lng FROM stg_sellers s JOIN stg_geolocation g ON s.zip_code = g.zip_code)
+        AS s ON l.seller_id = s.seller_id
+    LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
+    LEFT JOIN LATERAL (SELECT sin(radians(c.lat - s.lat) / 2) ** 2 + cos(radians(s.lat)) * cos(radians(c.lat))
+                              * sin(radians(c.lng - s.lng) / 2) ** 2 AS share) AS h ON true"""
+)
+
+LATE_DELIVERY_STAGES_SQL = star_sql(
+    """
+    SELECT f.order_id,
+           date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE))
+               AS days_late,
+           date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_approved_at AS DATE)) AS approval_days,
+           date_diff('day', CAST(o.order_approved_at AS DATE), CAST(o.order_delivered_carrier_date AS DATE))
+               AS handling_days,
+           date_diff('day', CAST(o.order_delivered_carrier_date AS DATE), CAST(o.order_delivered_customer_date AS DATE))
+               AS transit_days,
+           CAST(o.order_delivered_carrier_date AS TIMESTAMP) > i.latest_limit AS handed_over_late
+    FROM fact_orders f JOIN stg_orders o ON f.order_id = o.order_id
+    LEFT JOIN (SELECT order_id, max(CAST(shipping_limit_date AS TIMESTAMP)) AS latest_limit
+               FROM order_items GROUP BY order_id) AS i ON f.order_id = i.order_id
+    WHERE f.is_late_delivery"""
+)
+
 DISTINCT_CATEGORIES_SQL = star_sql(
     "SELECT DISTINCT category_name FROM dim_products WHERE category_name IS NOT NULL ORDER BY category_name"
 )

@@ -42,6 +42,9 @@ CASES = {
     "rfm_segments": (reports.rfm_segments, reports.RFM_SEGMENTS_SQL, False),
     "rfm_segment_counts": (reports.rfm_segment_counts, reports.RFM_SEGMENT_COUNTS_SQL, True),
     "rfm_segments_by_person": (reports.rfm_segments_by_person, reports.RFM_SEGMENTS_BY_PERSON_SQL, False),
+    "rfm_segment_moves": (reports.rfm_segment_moves, reports.RFM_SEGMENT_MOVES_SQL, False),
+    "seller_customer_distance": (reports.seller_customer_distance, reports.SELLER_CUSTOMER_DISTANCE_SQL, False),
+    "late_delivery_stages": (reports.late_delivery_stages, reports.LATE_DELIVERY_STAGES_SQL, False),
     "distinct_categories": (reports.distinct_categories, reports.DISTINCT_CATEGORIES_SQL, True),
     "distinct_states": (reports.distinct_states, reports.DISTINCT_STATES_SQL, True),
     "order_payment_reconciliation": (
