@@ -170,40 +170,6 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
     )
 
 
-def constant_prediction_metrics(rows: DataFrame, value: float, label: str = LABEL) -> DataFrame:
-    """``rmse``, ``mae`` and ``rows`` of predicting the single ``value`` for every row of ``rows``.
-
-    With integer labels the error sums reduce to exact label sums:
-    ``sum((v - y)^2) = n v^2 - 2 v sum(y) + sum(y^2)``, and ``sum(|v - y|)`` splits at
-    ``v`` into the rows below and the rest.  One combining aggregation of exact
-    integer sums, so the result does not depend on row order.
-    """
-    y = F.col(label).cast("bigint")
-    v = F.lit(float(value))
-    below = y < v
-    sums = rows.agg(
-        F.count(y).alias("n"),
-        F.sum(y).alias("sy"),
-        F.sum(y * y).alias("syy"),
-        F.count(F.when(below, y)).alias("n_lo"),
-        F.coalesce(F.sum(F.when(below, y)), F.lit(0)).alias("s_lo"),
-        F.count(F.when(~below, y)).alias("n_hi"),
-        F.coalesce(F.sum(F.when(~below, y)), F.lit(0)).alias("s_hi"),
-    )
-    n = F.col("n").cast("double")
-
-    def d(c: str):
-        return F.col(c).cast("double")
-
-    squared = n * v * v - F.lit(2.0) * v * d("sy") + d("syy")
-    absolute = v * (F.col("n_lo") - F.col("n_hi")).cast("double") - d("s_lo") + d("s_hi")
-    return sums.select(
-        F.sqrt(F.greatest(squared, F.lit(0.0)) / n).alias("rmse"),
-        (absolute / n).alias("mae"),
-        F.col("n").alias("rows"),
-    )
-
-
 def select_best_model(
     train: DataFrame,
     test: DataFrame,

@@ -195,9 +195,8 @@ def score_holdout(spark: SparkSession, root: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Holdout errors of predicting the training mean for every row."""
     run = model_run(spark, root)
-    # One number: the training mean (an exact quotient of integer sums).
     mean = run.train.agg(F.avg(F.col(LABEL).cast("double"))).first()[0]
-    return mdl.constant_prediction_metrics(run.test, mean)
+    return mdl.regression_metrics(run.test.withColumn(mdl.PREDICTION, F.lit(mean).cast("double")))
 
 
 def select_best_model(spark: SparkSession, root: str) -> DataFrame:
@@ -353,20 +352,10 @@ ENCODER_DRIFT_AUDIT_SQL = star_sql(
 )
 REGRESSION_METRICS_SQL = star_sql(
     """
-    SELECT sqrt(greatest(CAST(n AS DOUBLE) * v * v - 2.0 * v * CAST(sy AS DOUBLE) + CAST(syy AS DOUBLE), 0.0)
-                / CAST(n AS DOUBLE)) AS rmse,
-           (v * CAST(n_lo - n_hi AS DOUBLE) - CAST(s_lo AS DOUBLE) + CAST(s_hi AS DOUBLE)) / CAST(n AS DOUBLE) AS mae,
-           n AS rows
-    FROM (SELECT m.v, count(s.actual_delivery_days) AS n, sum(s.actual_delivery_days) AS sy,
-                 sum(s.actual_delivery_days * s.actual_delivery_days) AS syy,
-                 count(CASE WHEN s.actual_delivery_days < m.v THEN 1 END) AS n_lo,
-                 coalesce(sum(CASE WHEN s.actual_delivery_days < m.v THEN s.actual_delivery_days END), 0) AS s_lo,
-                 count(CASE WHEN s.actual_delivery_days >= m.v THEN 1 END) AS n_hi,
-                 coalesce(sum(CASE WHEN s.actual_delivery_days >= m.v THEN s.actual_delivery_days END), 0) AS s_hi
-          FROM split s,
-               (SELECT avg(CAST(actual_delivery_days AS DOUBLE)) AS v FROM split WHERE NOT is_test) AS m
-          WHERE s.is_test
-          GROUP BY m.v) AS t""",
+    SELECT sqrt(avg((m.v - s.actual_delivery_days) ** 2)) AS rmse, avg(abs(m.v - s.actual_delivery_days)) AS mae,
+           count(*) AS rows
+    FROM split s, (SELECT avg(CAST(actual_delivery_days AS DOUBLE)) AS v FROM split WHERE NOT is_test) AS m
+    WHERE s.is_test""",
     _MODEL_CTES,
 )
 VALIDATE_REQUESTS_SQL = star_sql(

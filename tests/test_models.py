@@ -101,12 +101,7 @@ def test_batch_scoring_flags_and_estimates(spark, run, tmp_path):
     assert sum(r["error"] is not None for r in rows) == flagged
 
 
-def test_constant_prediction_metrics_match_direct_errors(spark):
-    labels = [3, 3, 4, 7, 7, 7, 12, 40, -2, 180]
-    df = spark.createDataFrame([(float(v),) for v in labels], "actual_delivery_days double")
-    for value in (0.0, 7.0, 9.35, 200.0):
-        r = mdl.constant_prediction_metrics(df, value).first()
-        errors = np.array(labels, dtype=float) - value
-        assert r["rows"] == len(labels)
-        assert abs(r["rmse"] - np.sqrt(np.mean(errors**2))) < 1e-9
-        assert abs(r["mae"] - np.mean(np.abs(errors))) < 1e-9
+def test_regression_metrics_of_known_errors(spark):
+    scored = spark.createDataFrame([(1, 2.0), (5, 2.0), (-3, -3.0)], "actual_delivery_days bigint, prediction double")
+    r = mdl.regression_metrics(scored).first()
+    assert (r["rmse"], r["mae"], r["rows"]) == (pytest.approx((10 / 3) ** 0.5), pytest.approx(4 / 3), 3)
