@@ -177,14 +177,13 @@ def near_duplicates(
     Returns one row for each input row: ``id_col`` (an integer), ``fingerprint``
     (bigint) and ``component_id``, the smallest id of the group.  Documents
     without words have fingerprint zero and are linked like any other.  Rows
-    that repeat an id count as one document.  A row without an id joins the
-    group of its fingerprint but links nothing itself.
+    that repeat an id are each grouped by their own text.  A row without an id
+    joins the group of its fingerprint but links nothing itself.
     """
     prints = fingerprints(df, id_col, text_col, shingle).select(F.col(id_col).cast("bigint").alias("id"), "fingerprint")
     prints, _ = stored(prints, "fingerprints")
     nodes = prints.where(F.col("id").isNotNull()).groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     nodes, _ = stored(nodes, "fingerprints")
-    # An id whose rows have several fingerprints ties those together as well.
     groups = connected_components(near_fingerprints(nodes, distance))
     grouped = nodes.join(groups, nodes["id"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"), "n", "node"
