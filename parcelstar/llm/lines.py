@@ -28,6 +28,7 @@ BUDGET = 2
 LEAST_BYTES = 30
 SHARD_BYTES = 16_000_000
 MET_AT_ONCE = 2_000_000
+LINES_KEPT = 1_000_000
 KEYED = np.dtype([("key", "<u8"), ("line", "<i8"), ("letters", "<u8")])
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -56,6 +57,10 @@ class Lines:
         self._sums = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[raw] * np.multiply.accumulate(powers))]
         self.raw = raw
 
+    def keep(self, use: np.ndarray) -> None:
+        """Go on with some of the lines only."""
+        self.start, self.size, self.row, self.number = self.start[use], self.size[use], self.row[use], self.number[use]
+
     def hash(self, start: np.ndarray, size: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
         """A hash of the bytes of each range, the same wherever in a buffer they stand."""
         out = (self._sums[start + size] - self._sums[start]) * self._inverse[start]
@@ -153,8 +158,14 @@ def candidate_pairs(df: DataFrame, id_col: str, text_col: str, budget: int, leas
     shards = int(size // SHARD_BYTES) + 1
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # a line that fills the corpus is sent once by each task, not once for each copy
         for batch in slices(batches, limit=1_000_000):
             lines = Lines(batch.column("text").to_pylist(), least)
+            ids, first = np.unique(lines.ids(), return_index=True)
+            lines.keep(np.sort(first[[i not in seen for i in ids.tolist()]]))
+            if len(seen) > LINES_KEPT:
+                seen.clear()
+            seen.update(ids.tolist())
             both = [np.sort(r, order="key") for r in keys(lines, budget)]
             owner = [(r["key"] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32) for r in both]
             cuts = [np.searchsorted(o, np.arange(shards + 1)) for o in owner]
