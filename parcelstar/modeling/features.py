@@ -21,28 +21,30 @@ SPLIT_SEED = 50
 TEST_PERCENT = 20
 
 
-def training_set(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def training_set(fact: DataFrame, customers: DataFrame, products: DataFrame, *more: str) -> DataFrame:
     """Per delivered order with a customer and a first product: label, freight, late flag, state, category, weight.
 
     Inner joins drop orders without lines and orders whose customer or product
-    row is missing.
+    row is missing.  ``more`` names further columns of ``fact`` to keep.
     """
     return (
-        fact.select("order_id", "customer_id", "product_id", LABEL, "total_freight", "is_late_delivery")
+        fact.select("order_id", "customer_id", "product_id", LABEL, "total_freight", "is_late_delivery", *more)
         .join(customers.select("customer_id", "customer_state"), "customer_id", "inner")
         .join(products.select("product_id", "category_name", "weight_g"), "product_id", "inner")
-        .select("order_id", LABEL, "total_freight", "is_late_delivery", "customer_state", "category_name", "weight_g")
+        .select(
+            "order_id", LABEL, "total_freight", "is_late_delivery", "customer_state", "category_name", "weight_g", *more
+        )
     )
 
 
-def prepare_features(training: DataFrame) -> DataFrame:
-    """Keep label and features, dropping rows with any of them NULL or NaN; the late flag is not a feature."""
+def prepare_features(training: DataFrame, *more: str) -> DataFrame:
+    """Keep label and features (and the columns ``more``), dropping rows with any of them NULL or NaN; the late flag is not a feature."""
     complete = F.lit(True)
     for c in (LABEL, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES):
         complete = complete & F.col(c).isNotNull()
     for c in NUMERIC_FEATURES:
         complete = complete & ~F.isnan(F.col(c))
-    return training.where(complete).select("order_id", LABEL, "total_freight", "weight_g", *CATEGORICAL_FEATURES)
+    return training.where(complete).select("order_id", LABEL, "total_freight", "weight_g", *CATEGORICAL_FEATURES, *more)
 
 
 def serving_categories(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

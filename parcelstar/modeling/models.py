@@ -28,8 +28,8 @@ PREDICTION = "prediction"
 _CODE = {"customer_state": "state_code", "category_name": "category_code"}
 
 
-def feature_stages(labels: Mapping[str, Sequence[str]]) -> list:
-    """Stages turning raw freight, weight, state and category into the ``features`` vector."""
+def feature_stages(labels: Mapping[str, Sequence[str]], more: Sequence[str] = ()) -> list:
+    """Stages turning raw freight, weight, state, category and the numbers ``more`` into the ``features`` vector."""
     indexers = [
         StringIndexerModel.from_labels(
             list(labels[c]), inputCol=c, outputCol=f"__{_CODE[c]}_idx", handleInvalid="keep"
@@ -42,7 +42,7 @@ def feature_stages(labels: Mapping[str, Sequence[str]]) -> list:
         + " FROM __THIS__"
     )
     assembler = VectorAssembler(
-        inputCols=["total_freight", "weight_g", _CODE["customer_state"], _CODE["category_name"]],
+        inputCols=["total_freight", "weight_g", _CODE["customer_state"], _CODE["category_name"], *more],
         outputCol=FEATURES,
         handleInvalid="keep",
     )
@@ -137,10 +137,12 @@ CANDIDATES: tuple[tuple[str, Callable[[], object]], ...] = (
 )
 
 
-def fit_model(train: DataFrame, labels: Mapping[str, Sequence[str]], estimator) -> PipelineModel:
+def fit_model(
+    train: DataFrame, labels: Mapping[str, Sequence[str]], estimator, more: Sequence[str] = ()
+) -> PipelineModel:
     """Fit ``estimator`` on prepared training rows behind the fixed encoding stages."""
     checkpoint_dir(train.sparkSession)  # where boosting cuts the lineage of its stages
-    return Pipeline(stages=[*feature_stages(labels), estimator]).fit(_with_label(train))
+    return Pipeline(stages=[*feature_stages(labels, more), estimator]).fit(_with_label(train))
 
 
 def fit_linear_regression(train: DataFrame, labels: Mapping[str, Sequence[str]]) -> PipelineModel:

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from parcelstar.modeling import features as feat
 from parcelstar.modeling import models as mdl
-from parcelstar.modeling import serving
+from parcelstar.modeling import serving, trials
 from parcelstar.operators import reports as ops
+from parcelstar.plans.reports import seller_customer_distance
 from parcelstar.plans.star import Star, star_sql
 from parcelstar.session import scratch_root
 from parcelstar.sources.parquet import write_table
@@ -288,6 +289,19 @@ def open_order_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast_open_orders(spark, root, model_run(spark, root).stored_model())
 
 
+def distance_feature_trial(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the seller's distance improves the delivery model: holdout errors with and without it."""
+    run = model_run(spark, root)
+    return trials.distance_feature_trial(run.prepared, seller_customer_distance(spark, root), run.labels)
+
+
+def backtest_delivery_model(spark: SparkSession, root: str) -> DataFrame:
+    """How well the candidates would have predicted each past quarter from the orders delivered before it."""
+    s = Star(spark, root)
+    training = feat.training_set(s.fact_orders, s.dim_customers, s.dim_products, "date_id")
+    return trials.backtest(feat.prepare_features(training, "date_id"))
+
+
 _MODEL_CTES = {
     "training_set": """
         SELECT f.order_id, f.actual_delivery_days, f.total_freight, f.is_late_delivery,
