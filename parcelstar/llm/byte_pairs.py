@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,18 +160,27 @@ def _read_off(merges: Merges, numbers: dict[str, int], held: list) -> Iterator[p
         yield pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(bounds.astype(np.int32), tokens)], ["id", "ids"])
 
 
+def _texts_of(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    """Each list's tokens as one value: tokens taken in order lie side by side, so a text is a range of them."""
+    bounds = ids.offsets.to_numpy()
+    taken = tokens.take(ids.values.slice(bounds[0], bounds[-1] - bounds[0]))
+    _, offsets, data = taken.buffers()
+    ends = np.frombuffer(offsets, np.int32, len(taken) + 1)[bounds - bounds[0]]
+    texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.tobytes()), data])
+    return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.binary()))
+
+
 def decode(df: DataFrame, ranks: str, ids_col: str = "ids", out: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids of ``ids_col`` stand for; NULL for NULL."""
     kept = [c for c in df.columns if c != out]
     schema = df.select(*kept).withColumn(out, F.lit(b"").cast("binary")).schema
 
     def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = load_merges(ranks).tokens.__getitem__
+        tokens = pa.array(load_merges(ranks).tokens, pa.binary())
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                lists = part.column(ids_col).to_pylist()
-                texts = [None if ids is None else b"".join(map(token, ids)) for ids in lists]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*kept, out])
+                texts = _texts_of(part.column(ids_col), tokens)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*kept, out])
 
     return df.select(*kept).mapInArrow(decoded, schema)
