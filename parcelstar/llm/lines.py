@@ -249,14 +249,14 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", budget: int = BUDGET) -> DataFrame:
-    """``df`` without repeated lines, and without texts of which no long line is left that had some.
+    """``df`` without repeated lines, and without texts of which only blank lines are left.
 
     Columns and untouched texts stay as they are, NULL and empty ones too.
     """
     marks = repeated_lines(df, id_col, text_col, budget).where(F.size("repeated") > 0)
-    marks = marks.select(F.col(id_col).alias("__id"), "long_lines", "repeated")
+    marks = marks.select(F.col(id_col).alias("__id"), "repeated")
     joined = df.join(marks, df[id_col].eqNullSafe(marks["__id"]), "left")
     kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("repeated", i.cast("bigint")))
     text = F.when(F.col("repeated").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    left = F.col("repeated").isNull() | (F.size("repeated") < F.col("long_lines"))
+    left = F.col("repeated").isNull() | F.exists(kept, lambda line: line.rlike(r"\S"))
     return joined.where(left).withColumn(text_col, text).select(*df.columns)

@@ -82,5 +82,11 @@ def test_dropping_repeated_lines(documents):
     kept = lines.drop_repeated_lines(documents(f"{long}\nshort", f"{long}\nshort", f"{long}!\nanother line that is also long enough", None, ""))
     assert kept.columns == ["doc_id", "text", "id", "line"]
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {
-        1: f"{long}\nshort", 3: "another line that is also long enough", 4: None, 5: ""
+        1: f"{long}\nshort", 2: "short", 3: "another line that is also long enough", 4: None, 5: ""
     }
+
+
+def test_texts_are_dropped_only_when_nothing_but_blank_lines_is_left(documents):
+    footer = "a footer that many pages have in common"
+    kept = lines.drop_repeated_lines(documents(f"one\n{footer}", f"roses\nare red\n{footer}", f"{footer}\n \r\n", footer))
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: f"one\n{footer}", 2: "roses\nare red"}
