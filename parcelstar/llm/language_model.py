@@ -196,7 +196,7 @@ class LanguageModel:
         return counts.astype(np.float64) - self.discounts[order][np.minimum(counts, 3).astype(np.int64)]
 
 
-def fit(df: DataFrame, text_col: str = "text", order: int = 2, folder: str | None = None) -> LanguageModel:
+def fit(df: DataFrame, text_col: str = "text", order: int = 3, folder: str | None = None) -> LanguageModel:
     """Count the n-grams of all texts up to ``order`` and store the model in ``folder`` (a new shared one by default).
 
     ``folder`` must be reachable from every worker.  NULL texts count as empty

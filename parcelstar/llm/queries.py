@@ -49,7 +49,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Log10 probability of every document under a bigram model of four fifths of them."""
+    """Log10 probability of every document under a trigram model of four fifths of them."""
     documents = _table(spark, root, "documents")
     model = language_model.fit(documents.where(_fold() != 1))
     return model.score(documents).select(

@@ -92,6 +92,14 @@ def test_language_model_equals_direct_computation(documents, order):
     assert scores[9]["score"] == scores[7]["score"]
 
 
+def test_language_model_reads_two_words_of_context_by_default(documents):
+    train = ["a b c", "a b c", "x b d", "x b d", "a b d"]
+    scores = language_model.fit(documents(*train)).score(documents("a b c", "x b c")).collect()
+    assert {r["doc_id"]: r["score"] for r in scores} == pytest.approx(
+        {i: _direct(train, text, 3) for i, text in enumerate(["a b c", "x b c"], 1)}, rel=1e-5
+    )
+
+
 def test_language_model_of_nothing(documents):
     assert language_model.fit(documents("a").limit(0)).score(documents("a b")).first()["score"] == 0
 
