@@ -13,7 +13,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,15 +32,22 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 # Every access key, hex run and encoded candidate lies within one of these runs.
 RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
-BLOCK = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# What may stand between the lines of a block: a line break, real or escaped, with indentation and quote marks.
+GAP = r"""[\x20\t"'\\]*(?:\\[rn]|[\r\n])(?:\\+[rn]|[\x20\t\r\n"'>|\\]|\+(?=[\x20\t]*[\r\n]))*"""
+BETWEEN = re.compile(GAP)
+BASE64 = re.compile(rf"[A-Za-z0-9+/]+(?:{GAP}[A-Za-z0-9+/]+)*")
+PART = re.compile(r"[A-Za-z0-9_-]+")
 TOKEN = re.compile(r"([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-ANY_HEX = re.compile(r"(?:[0-9a-fA-F]{2}){16,}")
+ANY_HEX = re.compile(rf"[0-9a-fA-F]+(?:{GAP}[0-9a-fA-F]+)*")
+ARMOUR_END = re.compile(rb"=*\s*-----END [^-]*-----\s*")
 
 SEQUENCE, INTEGER, OCTETS, OID = 0x30, 0x02, 0x04, 0x06
+JSON = json.JSONDecoder()
 OPENSSH = b"openssh-key-v1\0"
-# How a DER sequence, an OpenSSH key, PEM armour and a signed token begin once encoded.
-HEX_STARTS = ("30", "6f70656e", "6F70656E", "2d2d2d2d", "2D2D2D2D", "6579")
-BASE64_STARTS = ("M", "b3Bl", "LS0t", "ZXlK")
+# How a signed token, and a DER sequence, an OpenSSH key, PEM armour and a signed token in hex and base64, begin.
+START = re.compile(
+    r"(?=(?P<token>e[wy])|(?P<hex>30|6[fF]70656[eE]|2[dD]2[dD]2[dD]2[dD]|6579)|(?P<base64>M[A-P]|b3Bl|LS0t|ZXlK))"
+)
 
 
 def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
@@ -65,9 +74,9 @@ def _children(data: bytes, start: int, end: int) -> list[tuple[int, int, int]] |
     return found
 
 
-def private_key_length(data: bytes) -> int:
-    """Bytes of the DER private key (PKCS#1, PKCS#8, encrypted PKCS#8 or SEC1) that starts ``data``; 0 if none does."""
-    top = _element(data, 0)
+def private_key_length(data: bytes, at: int = 0) -> int:
+    """Bytes of the DER private key (PKCS#1, PKCS#8, encrypted PKCS#8 or SEC1) at ``at``; 0 if there is none."""
+    top = _element(data, at)
     if top is None or top[0] != SEQUENCE or top[2] > len(data):
         return 0
     parts = _children(data, top[1], top[2])
@@ -81,14 +90,14 @@ def private_key_length(data: bytes) -> int:
     elliptic = version == b"\1" and tags[1:2] == [OCTETS]
     wrapped = version in (b"\0", b"\1") and tags[1:3] == [SEQUENCE, OCTETS] and inner and inner[0][0] == OID
     encrypted = tags == [SEQUENCE, OCTETS] and inner and inner[0][0] == OID
-    return top[2] if rsa or elliptic or wrapped or encrypted else 0
+    return top[2] - at if rsa or elliptic or wrapped or encrypted else 0
 
 
-def openssh_key_length(data: bytes) -> int:
-    """Bytes of the OpenSSH private key that starts ``data``: cipher, derivation, options, keys, private part."""
-    if not data.startswith(OPENSSH):
+def openssh_key_length(data: bytes, start: int = 0) -> int:
+    """Bytes of the OpenSSH private key at ``start``: cipher, derivation, options, keys, private part."""
+    if not data.startswith(OPENSSH, start):
         return 0
-    at = len(OPENSSH)
+    at = start + len(OPENSSH)
 
     def field(at: int) -> int:
         size = int.from_bytes(data[at : at + 4], "big")
@@ -102,7 +111,7 @@ def openssh_key_length(data: bytes) -> int:
     at += 4
     for _ in range(keys + 1):
         at = at and field(at)
-    return at
+    return at and at - start
 
 
 def _decoded(text: str) -> bytes:
@@ -125,52 +134,105 @@ def is_signed_token(header: str, body: str, signature: str) -> bool:
     return named and bool(_decoded(body)) and (bool(signature) or head["alg"].lower() == "none")
 
 
-def _structure(data: bytes, nested: bool) -> tuple[str, int]:
-    """Kind and size of the secret that starts decoded ``data``; size 0 if there is none."""
-    if size := private_key_length(data):
-        return "private_key", size
-    if size := openssh_key_length(data):
-        return "openssh_key", size
-    if nested and data.startswith((b"-----BEGIN", b"ey")):
-        inner = next(encoded_secrets(data.decode("latin-1"), nested=False), None)
-        if inner:
-            return inner[0], len(data)
-    return "", 0
+class Block:
+    """The letters of an encoded block without what stands between its lines, decoded once for each alignment."""
+
+    def __init__(self, text: str, start: int, base64: bool):
+        self.end = (BASE64 if base64 else ANY_HEX).match(text, start).end()
+        self.base64, self.unit = base64, 4 if base64 else 2
+        gaps = [m.span() for m in BETWEEN.finditer(text, start, self.end)]
+        self.places = [start, *(b for _, b in gaps)]  # where each line starts in the text
+        ends = [*(a for a, _ in gaps), self.end]
+        self.before = list(accumulate((b - a for a, b in zip(self.places, ends)), initial=0))  # letters before each line
+        self.letters = "".join(text[a:b] for a, b in zip(self.places, ends))
+        self.data: dict[int, bytes] = {}
+        self.inner: dict[int, list[tuple[str, int, int]]] = {}
+
+    def secret(self, start: int, nested: bool) -> tuple[str, int]:
+        """Kind and end, in the text, of the secret that starts at ``start`` in the text; end 0 if there is none."""
+        line = bisect_right(self.places, start) - 1
+        first = self.before[line] + start - self.places[line]
+        if first >= self.before[line + 1]:  # between two lines
+            return "", 0
+        shift = first % self.unit
+        if shift not in self.data:
+            letters = self.letters[shift:]
+            self.data[shift] = _decoded(letters) if self.base64 else bytes.fromhex(letters[: len(letters) // 2 * 2])
+        kind, size = self._structure(shift, first // self.unit * (3 if self.base64 else 1), nested)
+        if not size:
+            return "", 0
+        last = first + (-(-size * 4 // 3) if self.base64 else 2 * size) - 1
+        line = bisect_right(self.before, last) - 1
+        return kind, self.places[line] + last - self.before[line] + 1
+
+    def _structure(self, shift: int, at: int, nested: bool) -> tuple[str, int]:
+        """Kind and size of the secret at ``at`` in the decoded letters; size 0 if there is none."""
+        data = self.data[shift]
+        if size := private_key_length(data, at):
+            return "private_key", size
+        if size := openssh_key_length(data, at):
+            return "openssh_key", size
+        if nested and data.startswith((b"-----BEGIN", b"ey"), at):
+            text = data.decode("latin-1") if shift not in self.inner else ""
+            inner = self.inner.setdefault(shift, list(encoded_secrets(text, nested=False)) if text else [])
+            following = bisect_left(inner, at, key=lambda s: s[1])
+            if following < len(inner):
+                kind, start, end = inner[following]
+                if start == at:
+                    return kind, end - at
+                if data.startswith(b"-----BEGIN", at) and data.find(b"-----BEGIN", at + 1, start) < 0:
+                    armour = ARMOUR_END.match(data, end)
+                    return kind, (armour.end() if armour else end) - at
+        return "", 0
+
+
+class Header:
+    """A run of letters that may end in a signed token's header, decoded once for each alignment."""
+
+    def __init__(self, text: str, start: int):
+        self.start, self.end = start, PART.match(text, start).end()
+        self.letters = text[start : self.end] if text.startswith(".", self.end) else ""
+        self.data: dict[int, str] = {}
+
+    def opens(self, start: int) -> bool:
+        """Whether what is left of the run from ``start`` on decodes to one JSON value."""
+        first = start - self.start
+        shift = first % 4
+        if shift not in self.data:
+            self.data[shift] = _decoded(self.letters[shift:]).decode("latin-1")
+        try:
+            return not self.data[shift][JSON.raw_decode(self.data[shift], first // 4 * 3)[1] :].strip()
+        except (ValueError, RecursionError):
+            return False
 
 
 def encoded_secrets(text: str, nested: bool = True) -> Iterator[tuple[str, int, int]]:
     """Kind, start and end of each encoded candidate in ``text`` that decodes to the structure of a secret."""
     done = 0
+    blocks: dict[str, Block] = {}
+    header: Header | None = None
     for run in RUN.finditer(text):
-        start = run.start()
-        if start < done:
-            continue
-        if text[start] == "e" and (token := TOKEN.match(text, start)) and is_signed_token(*token.groups()):
-            done = token.end()
-            yield "signed_token", start, done
-        elif text.startswith(HEX_STARTS, start) and (digits := ANY_HEX.match(text, start)):
-            kind, size = _structure(bytes.fromhex(digits[0]), nested)
-            if size:
-                done = start + 2 * size
-                yield kind, start, done
-        elif text.startswith(BASE64_STARTS, start) and (block := BLOCK.match(text, start)):
-            kind, size = _structure(_decoded(block[0].translate({13: None, 10: None})), nested)
-            if size:
-                done = _end_of(text, start, -(-size * 4 // 3), block.end())
+        for found in START.finditer(text, run.start(), run.end()):
+            start, form = found.start(), found.lastgroup
+            if start < done:
+                continue
+            if form == "token":
+                if header is None or start >= header.end:
+                    header = Header(text, start)
+                if header.opens(start) and (token := TOKEN.match(text, start)) and is_signed_token(*token.groups()):
+                    done = token.end()
+                    yield "signed_token", start, done
+                continue
+            if form not in blocks or start >= blocks[form].end:
+                blocks[form] = Block(text, start, form == "base64")
+            kind, end = blocks[form].secret(start, nested)
+            if end:
+                done = end
+                while form == "base64" and text.startswith("=", done):
+                    done += 1
                 yield kind, start, done
 
 
-def _end_of(text: str, start: int, letters: int, limit: int) -> int:
-    """Where ``letters`` characters other than line breaks from ``start`` on end, with the padding behind them."""
-    at = start
-    while letters and at < limit:
-        letters -= text[at] not in "\r\n"
-        at += 1
-    while at < limit and text[at] == "=":
-        at += 1
-    return at
-
-
 def secrets_of(text: str) -> list[tuple[str, int, int]]:
     """All secrets of one text as (kind, start, end) in code points, by start, then in the order of ``KINDS``."""
     found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]

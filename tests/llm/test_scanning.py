@@ -50,6 +50,26 @@ def test_structure_confirms_encoded_keys_and_tokens():
         assert secrets.secrets_of(harmless) == []
 
 
+def test_encoded_secrets_are_found_wherever_they_stand():
+    lines = re.sub("(.{64})", r"\1\n", base64.b64encode(RSA).decode()).split("\n")
+    pem = ["-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----"]
+    for text in (
+        "key: |\n    " + "\n    ".join(pem),
+        "> > " + "\r\n> > ".join(pem),
+        json.dumps({"key": "\n".join(pem)}),
+        json.dumps(json.dumps({"key": "\r\n".join(pem)})),
+        " +\n  ".join(json.dumps(line + "\n") for line in pem),
+        "/keys/x" + "".join(lines),
+    ):
+        found = [(kind, text[a:b]) for kind, a, b in secrets.secrets_of(text)]
+        assert [kind for kind, _ in found] == ["private_key"]
+        assert found[0][1].startswith(lines[0]) and found[0][1].endswith(lines[-1])
+    assert [k for k, *_ in secrets.secrets_of("id/00" + RSA.hex()) if k != "hex"] == ["private_key"]
+    token = _token({"alg": "HS256", "typ": "JWT"})
+    url = f"https://example.org/confirm/{token}?x=1"
+    assert [(k, url[a:b]) for k, a, b in secrets.secrets_of(url)] == [("signed_token", token)]
+
+
 def test_secret_rows(documents):
     rows = secrets.find_secrets(documents(None, "", "secret=abcdefghijklmnop")).collect()
     assert [len(r["secrets"]) for r in sorted(rows)] == [0, 0, 1]
