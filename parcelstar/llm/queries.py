@@ -107,7 +107,8 @@ def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """The exact token count of every document, and whether it exceeds a context of 2,048 tokens."""
     counts = token_counts.count_tokens(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), limit=2048)
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"), "letters_within")
+    over = (F.col("n_tokens") > 2048).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over, "letters_within", "letters_by_limit")
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

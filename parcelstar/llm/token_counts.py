@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from bisect import bisect_right
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -26,7 +27,6 @@ from tokenizers import Tokenizer
 from parcelstar.llm.texts import keyed_texts, slices
 
 WORDS_KEPT = 1_000_000
-WORDS_AT_ONCE = 20_000
 
 
 class WordCounts:
@@ -42,7 +42,7 @@ class WordCounts:
         self.vocabulary = rules["model"]["vocab"]
         self.ranks = {tuple(m): i for i, m in enumerate(rules["model"]["merges"])}
         self.longest = max(map(len, self.vocabulary))
-        self.counts: dict[str, int] = {}
+        self._forget()
         self.fits = lru_cache(1_000_000)(self._fits)
 
     def words(self, text: str) -> list[str]:
@@ -51,15 +51,25 @@ class WordCounts:
             return self.split.findall(self.library.normalizer.normalize_str(text))
         return self.split.findall(unicodedata.normalize("NFC", text).lower())
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Count the tokens of words not met before, each once."""
-        if len(self.counts) > WORDS_KEPT:
-            self.counts.clear()
-        new = list({w for w in words if w not in self.counts})
-        for i in range(0, len(new), WORDS_AT_ONCE):
-            part = new[i : i + WORDS_AT_ONCE]
-            found = self.library.encode_batch_fast(part, add_special_tokens=False)
-            self.counts.update(zip(part, map(len, found)))
+    def _forget(self) -> None:
+        # Word ``i`` has ``sizes[i]`` letters, and its counts are ``within[starts[i]:starts[i + 1]]``.
+        self.known: dict[str | None, int] = {None: 0}  # None stands for a special token: one token, one letter
+        self.sizes, self.starts, self.within = array("q", [1]), array("q", [0, 1]), array("q", [1])
+
+    def learn(self, words: Iterable[str | None]) -> None:
+        """Count the tokens of all prefixes of words not met before, each word once."""
+        if len(self.known) > WORDS_KEPT:
+            self._forget()
+        for word in set(words).difference(self.known):
+            counts = self.prefix_counts(word)
+            most = [0] * counts[-1]
+            for letters, n in enumerate(counts, 1):
+                if n <= len(most):
+                    most[n - 1] = letters
+            self.known[word] = len(self.sizes)
+            self.sizes.append(len(word))
+            self.within.extend(accumulate(most, max))
+            self.starts.append(len(self.within))
 
     def _merge(self, symbols: list[str]) -> list[str]:
         while len(symbols) > 1:
@@ -98,24 +108,29 @@ class WordCounts:
         sizes = accumulate(len(c.encode()) for c in word)
         return [ended[size] for size in sizes]
 
-    def count(self, text: str, limit: int) -> tuple[int, int]:
-        """Tokens of the text, and letters (white space left out) of its longest prefix within ``limit`` tokens."""
+    def running(self, text: str) -> np.ndarray:
+        """Letters (white space left out) of the text's longest prefix within 1, 2, ... tokens, up to the whole text."""
         parts: list[str | None] = []
         start = 0
         for match in self.special.finditer(text):
             parts += [*self.words(text[start : match.start()]), None]
             start = match.end()
         parts += self.words(text[start:] if start else text)
-        self.learn(p for p in parts if p is not None)
-        sums = list(accumulate((1 if p is None else self.counts[p] for p in parts), initial=0))
-        if sums[-1] <= limit:
-            return sums[-1], sum(1 if p is None else len(p) for p in parts)
-        full = bisect_right(sums, limit) - 1
-        letters = sum(1 if p is None else len(p) for p in parts[:full])
-        if parts[full] is not None:
-            inside = self.prefix_counts(parts[full])
-            letters += max((i + 1 for i, n in enumerate(inside) if sums[full] + n <= limit), default=0)
-        return sums[-1], letters
+        self.learn(parts)
+        word = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        sizes, starts, within = (np.frombuffer(a, np.int64) for a in (self.sizes, self.starts, self.within))
+        first, tokens, letters = starts[word], starts[word + 1] - starts[word], sizes[word]
+        at = np.repeat(first - np.cumsum(tokens) + tokens, tokens) + np.arange(tokens.sum())
+        return within[at] + np.repeat(np.cumsum(letters) - letters, tokens)
+
+    def count(self, text: str, limit: int) -> tuple[int, int]:
+        """Tokens of the text, and letters of its longest prefix within ``limit`` tokens."""
+        return _within(self.running(text), limit)
+
+
+def _within(running: np.ndarray, limit: int) -> tuple[int, int]:
+    full = min(limit, len(running))
+    return len(running), int(running[full - 1]) if full > 0 else 0
 
 
 @lru_cache(maxsize=1)
@@ -140,8 +155,9 @@ def count_tokens(
     Returns one row for each input row: ``id_col``, ``n_bytes`` (UTF-8),
     ``n_tokens``, and ``letters_within``, how many letters of the text (white
     space left out, a special token as one) its longest prefix of at most
-    ``limit`` tokens has.  A special token's string inside a text counts as
-    that token.  NULL and empty texts have no tokens.  ``tokenizer`` is the
+    ``limit`` tokens has.  ``letters_by_limit`` lists the same for limits of 1,
+    2, ... ``n_tokens``, so that any other limit can be looked up.  A special
+    token's string inside a text counts as that token.  NULL and empty texts have no tokens.  ``tokenizer`` is the
     path of a tokenizer file that every worker can read.
     """
     rows = keyed_texts(df, id_col, text_col)
@@ -150,11 +166,13 @@ def count_tokens(
         known = load_counts(tokenizer)
         for batch in slices(batches):
             texts = batch.column("text").to_pylist()
-            found = [known.count(text, limit) for text in texts]
+            running = [known.running(text) for text in texts]
+            found = [_within(r, limit) for r in running]
             values = [[len(t.encode()) for t in texts], [n for n, _ in found], [n for _, n in found]]
-            arrays = [batch.column("id"), *(pa.array(v, pa.int64()) for v in values)]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "n_bytes", "n_tokens", "letters_within"])
+            arrays = [batch.column("id"), *(pa.array(v, pa.int64()) for v in values), pa.array(running, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "n_bytes", "n_tokens", "letters_within", "letters_by_limit"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    out = rows.mapInArrow(counted, f"id {kind}, n_bytes bigint, n_tokens bigint, letters_within bigint")
+    schema = f"id {kind}, n_bytes bigint, n_tokens bigint, letters_within bigint, letters_by_limit array<bigint>"
+    out = rows.mapInArrow(counted, schema)
     return out.withColumnRenamed("id", id_col)

@@ -47,6 +47,17 @@ def test_token_counts_equal_the_library_at_every_prefix(documents, tokenizers):
         assert known.count(text, limit)[1] == len(text[:most].replace(" ", ""))
 
 
+def test_stored_counts_answer_every_limit(documents, tokenizers):
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    known = token_counts.load_counts(path)
+    length = lambda text: len(known.library.encode(text, add_special_tokens=False))
+    texts = ["unbelievably zqxj thorouen", "naïveté 日本語 xqzzt", ""]
+    for row in token_counts.count_tokens(documents(*texts), path, limit=3).collect():
+        text = texts[row["doc_id"] - 1]
+        most = [max(i for i in range(len(text) + 1) if length(text[:i]) <= n) for n in range(1, length(text) + 1)]
+        assert row["letters_by_limit"] == [len(text[:i].replace(" ", "")) for i in most]
+
+
 def _direct(train: list[str], text: str, order: int) -> float:
     """Interpolated modified Kneser-Ney, counted with dictionaries."""
     grams = {n: Counter() for n in range(1, order + 1)}
