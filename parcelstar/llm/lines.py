@@ -1,9 +1,14 @@
 """Drop repeated lines from a corpus, exact copies and near ones.
 
-Near copies are found by a segment-partition edit join.  Two lines within
+A line may differ from its copy by one edit for every 32 bytes, and by
+``budget`` edits at least.  Near copies of shorter lines, which have just
+these, are found by a segment-partition edit join.  Two lines within
 ``budget`` edits agree on at least one of ``budget + 1`` equal segments, so
 every line is indexed by its segments and probes the lines of its own and
-slightly smaller lengths with the few substrings that can meet them.  Keys are
+slightly smaller lengths with the few substrings that can meet them.  Longer
+lines may have too many edits, and so shifts, for that.  But some run of them
+stays as it was, and it is long enough to hold a sample that both lines take:
+of every few neighbouring substrings, the one with the smallest hash.  Keys are
 hashes, spread evenly over shards.  Lines that meet are first compared by
 their letter counts, which edits change little, and then by a banded,
 bit-parallel edit distance.  Texts stay where they are until then: only
@@ -13,6 +18,7 @@ hashes move, and later the few lines that met.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +31,13 @@ from parcelstar.llm.texts import MULTIPLIER, keyed_texts, slices
 from parcelstar.session import stored
 
 BUDGET = 2
+BYTES_AN_EDIT = 32
 LEAST_BYTES = 30
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 MET_AT_ONCE = 2_000_000
 LINES_KEPT = 1_000_000
 KEYED = np.dtype([("key", "<u8"), ("line", "<i8"), ("letters", "<u8")])
+SAMPLED = np.dtype([("key", "<u8"), ("size", "<i8"), ("line", "<i8"), ("letters", "<u8")])
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
@@ -57,6 +65,12 @@ class Lines:
         self._sums = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[raw] * np.multiply.accumulate(powers))]
         self.raw = raw
 
+    def part(self, use: np.ndarray) -> Lines:
+        """Some of the lines, in the same buffer."""
+        out = copy(self)
+        out.keep(use)
+        return out
+
     def keep(self, use: np.ndarray) -> None:
         """Go on with some of the lines only."""
         self.start, self.size, self.row, self.number = self.start[use], self.size[use], self.row[use], self.number[use]
@@ -80,6 +94,37 @@ class Lines:
         return (counts.astype(np.uint64) << (4 * np.arange(16, dtype=np.uint64))).sum(1, dtype=np.uint64)
 
 
+def allowed(size: np.ndarray | int, budget: int) -> np.ndarray | int:
+    """The edits allowed between a line of ``size`` bytes and one that is not shorter."""
+    return np.maximum(budget, size // BYTES_AN_EDIT)
+
+
+def samples(lines: Lines, budget: int) -> np.ndarray:
+    """Records of substrings, of which lines that are near each other share at least one."""
+    edits = budget + 1  # the fewest that these lines may have, which leave the shortest run between them
+    run = -(-edits * (BYTES_AN_EDIT - 1) // (edits + 1))
+    size = run * 3 // 5
+    window = run - size + 1
+    if not len(lines.start):
+        return np.empty(0, SAMPLED)
+    count = lines.size - size + 1
+    line = np.repeat(np.arange(len(count)), count)
+    at = np.repeat(lines.start - np.cumsum(count) + count, count) + np.arange(len(line))
+    hashes = lines.hash(at, np.full(len(at), size))
+    windows = len(at) - window + 1
+    smallest, least = hashes[:windows].copy(), np.arange(windows)
+    for ahead in range(1, window):
+        smaller = np.flatnonzero(hashes[ahead : ahead + windows] < smallest)
+        smallest[smaller], least[smaller] = hashes[smaller + ahead], smaller + ahead
+    taken = np.zeros(len(at), bool)
+    taken[least[line[:windows] == line[window - 1 :]]] = True
+    chosen = np.flatnonzero(taken)
+    out = np.empty(len(chosen), SAMPLED)
+    out["key"], out["size"] = hashes[chosen], lines.size[line[chosen]]
+    out["line"], out["letters"] = lines.ids()[line[chosen]], lines.letters()[line[chosen]]
+    return out
+
+
 def segments(size: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Start and size of each of the ``budget + 1`` segments of lines of the given sizes; the last ones are longer."""
     parts = budget + 1
@@ -121,7 +166,24 @@ def meetings(index: np.ndarray, probes: np.ndarray, budget: int) -> np.ndarray:
     """Pairs of different lines that share a key and whose letter counts allow ``budget`` edits."""
     index, probes = np.unique(index), np.unique(probes)
     low, high = (np.searchsorted(index["key"], probes["key"], side) for side in ("left", "right"))
-    probes, low, count = probes[high > low], low[high > low], (high - low)[high > low]
+    return _met(index, probes, low, high - low, np.full(len(probes), budget))
+
+
+def sample_meetings(samples: np.ndarray, budget: int) -> np.ndarray:
+    """Pairs of different lines that share a sample and whose sizes and letter counts allow them to be near."""
+    samples = samples[np.lexsort((samples["line"], samples["size"], samples["key"]))]
+    again = (samples["key"][1:] == samples["key"][:-1]) & (samples["line"][1:] == samples["line"][:-1])
+    samples = samples[np.r_[True, ~again][: len(samples)]]
+    key = np.cumsum(np.r_[False, samples["key"][1:] != samples["key"][:-1]][: len(samples)])
+    edits = allowed(samples["size"], budget)
+    place = (key << 32) + samples["size"]
+    low = np.searchsorted(place, place - edits)
+    return _met(samples, samples, low, np.arange(len(samples)) - low, edits)
+
+
+def _met(index: np.ndarray, probes: np.ndarray, low: np.ndarray, count: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """Pairs of each probe and the ``count`` records from ``low`` on whose letter counts allow so many edits."""
+    probes, low, edits, count = probes[count > 0], low[count > 0], edits[count > 0], count[count > 0]
     found = [np.empty((2, 0), np.int64)]
     steps = np.searchsorted(np.cumsum(count), np.arange(0, count.sum() + MET_AT_ONCE, MET_AT_ONCE))
     for a, b in zip(steps, [*steps[1:], len(count)]):
@@ -132,7 +194,7 @@ def meetings(index: np.ndarray, probes: np.ndarray, budget: int) -> np.ndarray:
         for shift in np.arange(0, 64, 4, dtype=np.uint64):
             steps_up = ((own["letters"] >> shift) - (met["letters"] >> shift)).astype(np.int64) & 15
             apart += np.minimum(steps_up, 16 - steps_up)
-        near = (own["line"] != met["line"]) & (apart <= 2 * budget)
+        near = (own["line"] != met["line"]) & (apart <= 2 * np.repeat(edits[a:b], n))
         pair = np.stack([own["line"][near], met["line"][near]])
         found.append(np.unique(np.sort(pair, axis=0), axis=1))
     return np.unique(np.concatenate(found, axis=1), axis=1)
@@ -152,7 +214,7 @@ def line_places(df: DataFrame, id_col: str, text_col: str, least: int = LEAST_BY
 
 
 def candidate_pairs(df: DataFrame, id_col: str, text_col: str, budget: int, least: int = LEAST_BYTES) -> DataFrame:
-    """Pairs ``a, b`` of line hashes that may be within ``budget`` edits of each other."""
+    """Pairs ``a, b`` of line hashes that may be near each other."""
     texts = keyed_texts(df, id_col, text_col)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(size // SHARD_BYTES) + 1
@@ -166,27 +228,31 @@ def candidate_pairs(df: DataFrame, id_col: str, text_col: str, budget: int, leas
             if len(seen) > LINES_KEPT:
                 seen.clear()
             seen.update(ids.tolist())
-            both = [np.sort(r, order="key") for r in keys(lines, budget)]
-            owner = [(r["key"] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32) for r in both]
+            long = BYTES_AN_EDIT * (budget + 1)
+            records = [*keys(lines.part(lines.size < long + budget), budget), samples(lines.part(lines.size >= long), budget)]
+            records = [r[np.argsort(r["key"])] for r in records]
+            owner = [(r["key"] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32) for r in records]
             cuts = [np.searchsorted(o, np.arange(shards + 1)) for o in owner]
-            parts = [[r[a:b].tobytes() for a, b in zip(c, c[1:])] for r, c in zip(both, cuts)]
+            parts = [[r[a:b].tobytes() for a, b in zip(c, c[1:])] for r, c in zip(records, cuts)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(shards), pa.int32()), *(pa.array(p, pa.binary()) for p in parts)], ["shard", "index", "probes"]
+                [pa.array(range(shards), pa.int32()), *(pa.array(p, pa.binary()) for p in parts)],
+                ["shard", "index", "probes", "samples"],
             )
 
     def meet(table: pa.Table) -> pa.Table:
-        index, probes = (
-            np.concatenate([np.frombuffer(v.as_buffer(), KEYED) for v in table.column(c)]) for c in ("index", "probes")
+        index, probes, sampled = (
+            np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table.column(c)])
+            for c, kind in (("index", KEYED), ("probes", KEYED), ("samples", SAMPLED))
         )
-        a, b = meetings(index, probes, budget)
+        a, b = np.concatenate([meetings(index, probes, budget), sample_meetings(sampled, budget)], axis=1)
         return pa.table({"a": a, "b": b})
 
-    keyed = texts.mapInArrow(spread, "shard int, index binary, probes binary")
+    keyed = texts.mapInArrow(spread, "shard int, index binary, probes binary, samples binary")
     return keyed.groupBy("shard").applyInArrow(meet, "a bigint, b bigint").distinct()
 
 
 def near_lines(df: DataFrame, places: DataFrame, id_col: str, text_col: str, budget: int) -> DataFrame:
-    """Links ``a, b`` between the hashes of lines that are within ``budget`` edits (letter case of A-Z aside)."""
+    """Links ``a, b`` between the hashes of lines that are near each other (letter case of A-Z aside)."""
     pairs, _ = stored(candidate_pairs(df, id_col, text_col, budget), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     # One place for each wanted line, then one row for each text that holds some.
@@ -209,8 +275,9 @@ def near_lines(df: DataFrame, places: DataFrame, id_col: str, text_col: str, bud
 
 
 def _near(a: bytes, b: bytes, budget: int) -> bool:
-    """``within`` for what is left of two lines between their common start and end."""
+    """Whether two lines are within the edits allowed, from what is left between their common start and end."""
     short = min(len(a), len(b))
+    budget = int(allowed(short, budget))
     x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
     start = int(np.argmax(np.r_[x[:short] != y[:short], True]))
     end = int(np.argmax(np.r_[x[::-1][: short - start] != y[::-1][: short - start], True]))
@@ -222,8 +289,9 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``long_lines`` counts the lines of at least 30 bytes; shorter ones are too
     common to be copies.  ``repeated`` lists, in order and from 0, the lines
-    that are within ``budget`` edits of another, directly or over others, that
-    comes first by id and place in the text.  Letter case (A-Z) does not count.
+    that are near another, directly or over others, that comes first by id and
+    place in the text: within one edit for every 32 bytes of the shorter line,
+    or ``budget`` edits if that is more.  Letter case (A-Z) does not count.
     NULL and empty texts have no lines.  Rows that repeat an id are one
     document, so an equal line in each is one line.
     """

@@ -130,5 +130,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """For every document, which of its lines repeat an earlier line of the corpus, within two edits."""
+    """For every document, which of its lines repeat an earlier line of the corpus, or nearly do."""
     return lines.repeated_lines(_table(spark, root, "documents"))

@@ -77,6 +77,27 @@ def test_repeated_lines_equal_brute_force(documents):
     assert len(rows) == len(texts) + 1
 
 
+def test_long_lines_may_differ_by_more(documents):
+    rng = random.Random(3)
+    texts, expected = [], []
+    for size in (90, 96, 97, 130, 250, 400, 900):
+        line = "".join(rng.choices("abcdefgh ", k=size))
+        edits = max(2, size // 32)
+        for changed in (edits, edits + 1):  # spread evenly, so that the runs between them are short
+            other = list("".join(rng.choices("abcdefgh ", k=size)) if changed > edits else line)
+            texts.append("".join(other))
+            for i in range(changed):
+                other[(i + 1) * size // (changed + 1)] = "" if i % 2 else "xy"[i % 4 // 2]
+            texts.append("".join(other))
+            expected += [[], [0] if lines.within(texts[-1].encode(), texts[-2].encode(), max(2, len(texts[-1]) // 32)) else []]
+    words = [f"word{i}" for i in range(60)]
+    texts += [" ".join(words), " ".join(words[:30] + words[31:])]
+    expected += [[], [0]]
+    rows = {r["doc_id"]: r["repeated"] for r in lines.repeated_lines(documents(*texts)).collect()}
+    assert [rows[i] for i in range(1, len(texts) + 1)] == expected
+    assert sum(map(len, expected)) == 6  # of 96 and 900 bytes, the copy is so much shorter that it may differ by less
+
+
 def test_dropping_repeated_lines(documents):
     long = "this is a line that is long enough to count"
     kept = lines.drop_repeated_lines(documents(f"{long}\nshort", f"{long}\nshort", f"{long}!\nanother line that is also long enough", None, ""))
