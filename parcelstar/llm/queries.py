@@ -13,6 +13,7 @@ from parcelstar.llm import (
     language_model,
     lines,
     secrets,
+    sentence_pieces,
     simhash,
     sketches,
     token_counts,
@@ -104,6 +105,18 @@ def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with SentencePiece BPE, decode it again, and return digests of both."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = sentence_pieces.pack(sentence_pieces.encode(_table(spark, root, "documents"), model))
+    return sentence_pieces.decode(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """The exact token count of every document, and whether it exceeds a context of 2,048 tokens."""
     counts = token_counts.count_tokens(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), limit=2048)
