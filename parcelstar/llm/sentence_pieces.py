@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from parcelstar.llm.byte_pairs import _texts_of as joined
@@ -234,7 +233,7 @@ def decode(df: DataFrame, model: str, ids_col: str = "ids", out: str = "decoded"
     which ``encode`` never gives, stands for nothing.
     """
     kept = [c for c in df.columns if c != out]
-    schema = df.select(*kept).withColumn(out, F.lit("").cast("string")).schema
+    schema = df.select(*kept).schema.add(out, "string")
 
     def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = load_pieces(model).texts
@@ -251,7 +250,7 @@ def decode(df: DataFrame, model: str, ids_col: str = "ids", out: str = "decoded"
 def pack(df: DataFrame, ids_col: str = "ids", out: str = "packed") -> DataFrame:
     """Add the ids as bytes, four for each, lowest first: the form in which training jobs map them; NULL for NULL."""
     kept = [c for c in df.columns if c != out]
-    schema = df.select(*kept).withColumn(out, F.lit(b"").cast("binary")).schema
+    schema = df.select(*kept).schema.add(out, "binary")
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
