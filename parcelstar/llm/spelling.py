@@ -2,11 +2,12 @@
 
 Every edge of the trie is a row: the node it leaves, its letters, the node it
 leads to and, at the end of a word, that word.  All words walk the trie at the
-same time, level by level.  A walk's state is its word, how far that has been
+same time, level by level.  A walk's state is its word, what is left of that to
 read, the node it has reached and its edits, and a step is a join of the states
 with the level's edges: on node and letters for a walk that has used its edit,
 and on the node alone for one that may still use it.  A walk that ends with its
-edit used has found a neighbour.
+edit used has found a neighbour.  Edges also tell which letters follow, so that
+few walks are stored that end at the next level.
 
 Near the root a walk could turn anywhere, so words are also read backwards.
 Two words one edit apart agree up to the edit in at least half of a word, from
@@ -19,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,9 +61,40 @@ def _levels(longest: int) -> list[tuple[int, int]]:
     return levels
 
 
-def _part(text: str, start, size) -> F.Column:
-    as_column = lambda x: F.lit(x) if isinstance(x, int) else x
-    return F.substring(F.col(text), as_column(start) + 1, as_column(size))
+def _ahead(text: str, start: int) -> F.Column:
+    """One of 64 bits for the two letters at ``start``, or for the end of the text there."""
+    letters = F.xxhash64(F.substring(text, start + 1, 2))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(letters, F.lit(64)).cast("int"))
+
+
+def _turned(here: DataFrame, edges: DataFrame, start: int, end: int) -> DataFrame:
+    """Walks that use their edit on this level: each word with the edges of its own node that are one edit off."""
+    width = end - start
+    shifts = (-1, 0, 1)
+    turning = here.where(F.floor(F.col("size") / 2) < end).select(
+        "word",
+        "node",
+        F.substring("text", start + 1, 10**9).alias("rest"),
+        *(F.substring("text", start + 1, width + s).alias(f"letters{i}") for i, s in enumerate(shifts)),
+        *(_ahead("text", end + s).alias(f"ahead{i}") for i, s in enumerate(shifts)),
+        F.ascii(F.substring("text", start + 1, 1)).alias("own_first"),
+        *(F.ascii(F.substring("text", end + s, 1)).alias(f"own_last{i}") for i, s in enumerate(shifts)),
+        (F.col("size") - start).alias("left"),
+    )
+    edges = edges.withColumn("first", F.ascii("letters")).withColumn("last", F.ascii(F.substring("letters", -1, 1)))
+    edges = edges.withColumn("width", F.length("letters"))
+    off = lambda a, b: F.levenshtein(a, b) == 1
+    # Past an edge that ends a word nothing may be left to read; past others the next letters must go on.
+    # The letters are compared last: one edit leaves the first or the last of two or more as it was.
+    alike = F.abs(F.col("width") - F.col("left")) <= 1
+    options = [F.when(F.col("other").isNotNull() & alike & off("letters", "rest"), F.lit(10**9))]
+    for i, s in enumerate(shifts):
+        goes_on = F.col("other").isNull() & (F.col("ahead").bitwiseAND(F.col(f"ahead{i}")) != 0)
+        same = (F.col("first") == F.col("own_first")) | (F.col("last") == F.col(f"own_last{i}"))
+        options.append(F.when(same & goes_on & off("letters", f"letters{i}"), F.lit(width + s)))
+    pairs = turning.join(edges, "node").where(F.coalesce(*options).isNotNull())
+    pairs = pairs.withColumn("read", F.explode(F.array_compact(F.array(*options))))
+    return pairs.select("word", F.substring("rest", F.col("read") + 1, F.lit(10**9)).alias("rest"), "next", "other", "other_n")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -70,49 +103,44 @@ def near_words(words: DataFrame) -> DataFrame:
     An edit inserts, deletes or replaces one code point.  Words must be
     different from each other and have at least two code points.
     """
-    readings, read_from = stored(
-        words.select("word", "n", F.explode(F.array(F.lit(False), F.lit(True))).alias("back"))
-        .withColumn("text", F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word")))
-        .withColumn("size", F.length("text")),
-        "readings",
+    here = words.select("word", "n", F.explode(F.array(F.lit(False), F.lit(True))).alias("back"))
+    here = here.select(
+        "word",
+        "n",
+        F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word")).alias("text"),
+        F.length("word").alias("size"),
+        F.xxhash64("back").alias("node"),
     )
-    longest = readings.agg(F.max("size")).first()[0] or 0
-    node = lambda upto: F.xxhash64("back", _part("text", 0, upto))
-    folders, found = [read_from], []
-    states = None
+    longest = words.agg(F.max(F.length("word"))).first()[0] or 0
+    folders, found, states = [], [], None
     for start, end in _levels(longest):
-        here = readings.where(F.col("size") >= start).withColumn("node", node(start))
+        width = end - start
+        here = here.where(F.col("size") >= start).withColumn("letters", F.substring("text", start + 1, width))
+        here = here.withColumn("next", F.xxhash64("node", "letters"))
         ends = F.col("size") < end  # an edge that is shorter than its level ends a word
-        edges = here.select(
-            "node",
-            _part("text", start, end - start).alias("letters"),
-            node(end).alias("next"),
-            F.when(ends, F.col("word")).alias("other"),
-            F.when(ends, F.col("n")).alias("other_n"),
-        ).distinct()
-        turning = here.where(F.floor(F.col("size") / 2) < end).select("word", "text", "node").join(edges, "node")
-        width = F.length("letters")
-        turned = [
-            F.when(F.levenshtein("letters", _part("text", start, width + shift)) == 1, F.lit(start) + width + shift)
-            for shift in (-1, 0, 1)
-        ]
-        turning = turning.withColumn("read", F.explode(F.array(*turned))).where("read IS NOT NULL")
-        steps = turning.select("word", "text", "read", "next", "other", "other_n")
+        edges = here.groupBy("node", "next", "letters").agg(
+            F.bit_or(F.when(ends, F.lit(0)).otherwise(_ahead("text", end))).alias("ahead"),
+            F.max(F.when(ends, F.col("word"))).alias("other"),
+            F.max(F.when(ends, F.col("n"))).alias("other_n"),
+        )
+        steps = _turned(here, edges, start, end)
         if states is not None:
-            letters = _part("text", F.col("read"), end - start)
-            going = states.select("word", "text", "read", F.col("next").alias("node"), letters.alias("letters"))
-            going = going.join(edges, ["node", "letters"]).withColumn("read", F.col("read") + F.length("letters"))
+            going = states.select(
+                "word",
+                F.xxhash64("next", F.substring("rest", 1, width)).alias("next"),
+                F.substring("rest", width + 1, 10**9).alias("rest"),
+                _ahead("rest", width).alias("goes_on"),
+            )
+            going = going.join(edges.drop("node", "letters"), "next")
+            going = going.where(F.col("other").isNotNull() | (F.col("ahead").bitwiseAND(F.col("goes_on")) != 0))
             steps = steps.unionByName(going.select(*steps.columns))
-        # A walk that has come to a word's end without having read its own is no neighbour.
-        steps = steps.where("other IS NULL OR read = length(text)").distinct()
         steps, folder = stored(steps, "spelling-states")
         folders.append(folder)
         found.append(steps.where("other IS NOT NULL").select("word", "other", "other_n"))
         states = steps.where("other IS NULL")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    # Nodes are known by hashes, so the words themselves decide.
+        here = here.withColumn("node", F.col("next"))
+    pairs = reduce(DataFrame.unionByName, found)
+    # Nodes and letters ahead are known by hashes, so the words themselves decide.
     pairs, _ = stored(pairs.where(F.levenshtein("word", "other") == 1).distinct(), "near-words")
     for folder in folders:
         release(folder)
