@@ -1,13 +1,14 @@
-"""Merge changed orders into a stored fact table by ``order_id``.
+"""Merge changed orders into a stored table that has one row for each order.
 
 The table is a folder with two parts.  ``data`` holds immutable files, one
-folder for each merge and purchase month.  ``manifest`` lists, for each version
+folder for each merge and purchase month.  ``versions`` says, for each version
 of the table, which folder holds each month.  A merge writes the months it
-changes to new folders and then adds one manifest file that names them and, for
-every other month, the folder it had.  That file appears whole or not at all,
-so a merge stopped at any point leaves the previous version readable, and
-running it again gives the same table.  Folders that no version needs any more
-are kept for readers of earlier versions.
+changes to a new folder and then adds a version that names it and, for every
+other month, the folder it had.  A merge stopped at any point leaves the
+previous version readable, and running it again gives the same table.  If
+another writer has added a version meanwhile, the merge starts over from that
+one.  Folders that no version needs any more are kept for readers of earlier
+versions.
 
 A month that loses its last order is left out of the next version; orders
 without a purchase time form a month of their own.
@@ -16,11 +17,13 @@ without a purchase time form a month of their own.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelstar.streaming.versions import Versions
+
 MONTH = "purchase_month"
 UNKNOWN = "unknown"
 FACT_SCHEMA = (
@@ -28,36 +31,58 @@ FACT_SCHEMA = (
     "total_freight double, actual_delivery_days bigint, is_late_delivery boolean, order_status string"
 )
 FACT_COLUMNS = tuple(column.split()[0] for column in FACT_SCHEMA.split(", "))
-MANIFEST_SCHEMA = "version bigint, purchase_month string, folder string"
-
 
-def _month(date_col: str) -> F.Column:
-    return F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit(UNKNOWN))
 
+def month_of(date: Column) -> Column:
+    """The part of the table that holds orders of a purchase date."""
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(UNKNOWN))
 
-def _manifest(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
-    """The latest version's number and its folder for each month: one row per calendar month."""
-    try:
-        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
-        latest = rows.agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return 0, {}
-    if latest is None:
-        return 0, {}
-    folders = rows.where(F.col("version") == latest).distinct().collect()
-    return latest, {r[MONTH]: r["folder"] for r in folders if r[MONTH] is not None}
 
-
-def _read(spark: SparkSession, path: str, folders: dict[str, str]) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: str, folders: dict[str, str]) -> DataFrame:
     if not folders:
-        return spark.createDataFrame([], FACT_SCHEMA)
+        return spark.createDataFrame([], schema)
     places = [f"{path}/data/{folder}/{MONTH}={month}" for month, folder in sorted(folders.items())]
-    return spark.read.schema(FACT_SCHEMA).parquet(*places)
+    return spark.read.schema(schema).parquet(*places)
+
+
+def read_orders(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The latest complete version of the table at ``path``."""
+    return _read(spark, path, schema, Versions(spark, path).latest()[1])
+
+
+def merge_orders(
+    spark: SparkSession, path: str, schema: str, touched: DataFrame, month: Column, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Store what ``combine`` makes of the rows of every month that holds a touched order, or will.
+
+    ``touched`` has the ``order_id`` of every incoming order and what the
+    expression ``month`` needs; ``month`` also applies to stored rows.
+    """
+    versions = Versions(spark, path)
+    ids = touched.select("order_id", month.alias(MONTH))
+    while True:
+        number, folders = versions.latest()
+        months = ids.select(MONTH)
+        if folders:
+            # Months that hold an incoming order under an earlier purchase date.
+            held = _read(spark, path, schema, folders).select("order_id", month.alias(MONTH))
+            months = months.union(held.join(ids, "order_id", "left_semi").select(MONTH))
+        changed = {r[0] for r in months.distinct().collect()}
+        rows = combine(_read(spark, path, schema, {m: f for m, f in folders.items() if m in changed}))
+        folder = f"{number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        # Rebalancing by month lets adaptive execution size each month's files
+        # (splitting a large month, merging small ones) instead of one per task.
+        rows = rows.withColumn(MONTH, month).hint("rebalance", MONTH)
+        rows.write.partitionBy(MONTH).parquet(f"{path}/data/{folder}")
+        written = [name.partition("=")[2] for name in versions.names(f"data/{folder}") if name.startswith(MONTH)]
+        if versions.add(number + 1, {m: f for m, f in folders.items() if m not in changed} | dict.fromkeys(written, folder)):
+            return
+        versions.drop(folder)
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete version of the stored fact table."""
-    return _read(spark, path, _manifest(spark, path)[1])
+    return read_orders(spark, path, FACT_SCHEMA)
 
 
 def merge_facts(spark: SparkSession, path: str, touched: DataFrame, facts: DataFrame) -> None:
@@ -69,30 +94,11 @@ def merge_facts(spark: SparkSession, path: str, touched: DataFrame, facts: DataF
     batch is persisted while it is merged, so it is computed once although
     the merge reads it more than once.
     """
-    ids = touched.select("order_id", _month("date_id").alias(MONTH)).persist()
+    ids = touched.select("order_id", "date_id").persist()
     incoming = facts.select(*FACT_COLUMNS).persist()
     try:
-        version, folders = _manifest(spark, path)
-        changed = {r[0] for r in ids.select(MONTH).distinct().collect()}
-        if folders:
-            # Months that hold an incoming order under an earlier purchase date.
-            held = _read(spark, path, folders).select("order_id", _month("date_id").alias(MONTH))
-            changed |= {r[0] for r in held.join(ids, "order_id", "left_semi").select(MONTH).distinct().collect()}
-        old = _read(spark, path, {m: f for m, f in folders.items() if m in changed})
-        content = old.join(ids, "order_id", "left_anti").unionByName(incoming).withColumn(MONTH, _month("date_id"))
-        folder = f"{version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing by month lets adaptive execution size each month's files
-        # (splitting a large month, merging small ones) instead of one per task.
-        content.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{path}/data/{folder}")
-        written = spark.read.schema(f"{FACT_SCHEMA}, {MONTH} string").parquet(f"{path}/data/{folder}")
-        present = {r[0]: folder for r in written.select(MONTH).distinct().collect()}
-        _publish(spark, path, version + 1, {m: f for m, f in folders.items() if m not in changed} | present)
+        replaced = lambda old: old.join(ids, "order_id", "left_anti").unionByName(incoming)
+        merge_orders(spark, path, FACT_SCHEMA, ids, month_of(F.col("date_id")), replaced)
     finally:
         ids.unpersist()
         incoming.unpersist()
-
-
-def _publish(spark: SparkSession, path: str, version: int, folders: dict[str, str]) -> None:
-    """Make a version the latest by adding its manifest, a single file."""
-    rows = [(version, month, folder) for month, folder in folders.items()] or [(version, None, None)]
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/manifest")

@@ -54,7 +54,7 @@ def test_a_stopped_merge_leaves_the_table_and_can_run_again(spark, tmp_path, mon
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(merge, "_publish", stop)
+        patch.setattr(merge.Versions, "add", stop)
         with pytest.raises(RuntimeError):
             _merge(spark, path, [("a", "2018-01-05", 99.0)])
     assert _stored(spark, path) == {"a": 10.0, "b": 20.0, "c": 30.0}
