@@ -6,14 +6,17 @@
     python -m parcelstar reports --warehouse ROOT
     python -m parcelstar train   --raw ROOT --model PATH
     python -m parcelstar predict --model PATH --requests PATH --out ROOT
+    python -m parcelstar forecast --model PATH --raw ROOT --out PATH
     python -m parcelstar job NAME --raw ROOT --out PATH [--as-of YYYY-MM-DD]
 
 ``job`` runs any ``(spark, root)`` job of ``parcelstar.plans`` (for example
 ``late_delivery_by_state``) and stores its result as Parquet at ``--out``;
 customer recency is counted to ``--as-of``, today by default.  ``predict``
-scores a Parquet table of requests with a stored model.  ``land`` takes
-exports under their own names with ``--manifest``, a JSON file that maps each
-table to a file name.
+scores a Parquet table of requests with a stored model, and ``forecast`` the
+orders that are still under way.  ``land`` and ``refresh`` take exports under
+their own names with ``--manifest``, a JSON file that maps each table to a file
+name or a list of them; records that cannot be read are then set aside instead
+of failing the run, and other tables stay as they are.
 Each command prints the row counts or rows it reports.
 """
 
@@ -29,7 +32,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from parcelstar.plans import modeling, reports, tables, warehouse
-from parcelstar.sources import ingest_tables
+from parcelstar.sources import ingest_tables, land_exports
 
 JOB_MODULES = (tables, reports, warehouse, modeling)
 
@@ -49,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     land = sub.add_parser("land", help="land the CSV exports of a folder as Parquet tables")
     land.add_argument("--exports", required=True)
     land.add_argument("--raw", required=True)
-    land.add_argument("--manifest", help="JSON file: table name to file name")
+    land.add_argument("--manifest", help="JSON file: table name to file name(s)")
     build = sub.add_parser("build", help="rebuild and store the marts")
     build.add_argument("--raw", required=True)
     build.add_argument("--warehouse", required=True)
@@ -57,6 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--exports", required=True)
     refresh.add_argument("--raw", required=True)
     refresh.add_argument("--warehouse", required=True)
+    refresh.add_argument("--manifest", help="JSON file: table name to file name(s)")
     rep = sub.add_parser("reports", help="store the dashboard reports computed from the stored marts")
     rep.add_argument("--warehouse", required=True)
     train = sub.add_parser("train", help="train the candidates and store the best delivery model")
@@ -66,6 +70,10 @@ def main(argv: list[str] | None = None) -> int:
     predict.add_argument("--model", required=True)
     predict.add_argument("--requests", required=True)
     predict.add_argument("--out", required=True)
+    forecast = sub.add_parser("forecast", help="expect the arrival of undelivered orders with a stored model")
+    forecast.add_argument("--model", required=True)
+    forecast.add_argument("--raw", required=True)
+    forecast.add_argument("--out", required=True)
     job = sub.add_parser("job", help="run one job and store its result as Parquet")
     job.add_argument("name")
     job.add_argument("--raw", required=True)
@@ -74,11 +82,15 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"parcelstar-{args.command}").getOrCreate()
-    if args.command == "land":
-        manifest = json.loads(Path(args.manifest).read_text()) if args.manifest else None
-        result = ingest_tables(spark, args.exports, args.raw, manifest)
+    manifest = json.loads(Path(args.manifest).read_text()) if getattr(args, "manifest", None) else None
+    if args.command == "land" and manifest:
+        result = land_exports(spark, args.exports, manifest, args.raw)
+    elif args.command == "land":
+        result = ingest_tables(spark, args.exports, args.raw)
     elif args.command == "build":
         result = warehouse.build_marts(spark, args.raw, args.warehouse)
+    elif args.command == "refresh" and manifest:
+        result = warehouse.refresh_by_manifest(spark, args.exports, manifest, args.raw, args.warehouse)
     elif args.command == "refresh":
         result = warehouse.refresh_warehouse(spark, args.exports, args.raw, args.warehouse)
     elif args.command == "reports":
@@ -87,6 +99,9 @@ def main(argv: list[str] | None = None) -> int:
         result = modeling.train_and_store(spark, args.raw, args.model)
     elif args.command == "predict":
         result = modeling.score_requests(spark, args.model, spark.read.parquet(args.requests), args.out)
+    elif args.command == "forecast":
+        modeling.forecast_open_orders(spark, args.raw, args.model).write.mode("overwrite").parquet(args.out)
+        result = spark.read.parquet(args.out).groupBy("error", "misses_estimate").count()
     else:
         found = find_job(args.name)
         more = {"as_of": args.as_of} if "as_of" in inspect.signature(found).parameters else {}

@@ -24,16 +24,16 @@ from parcelstar.plans.reports import seller_customer_distance
 from parcelstar.plans.star import Star, star_sql
 from parcelstar.session import scratch_root
 from parcelstar.sources.parquet import write_table
-from parcelstar.sources.tables import read_table
+from parcelstar.sources.tables import read_table, table_files
 
 LABEL = feat.LABEL
-TRAINED_ON = ("shop_orders", "order_items", "customers", "products")
+TRAINED_ON = ("shop_orders", "order_items", "customers", "products", "geolocations", "product_category_name_translation")
 
 
 class ModelRun:
     """Prepared rows, codes, split and fitted candidates of one root."""
 
-    def __init__(self, spark: SparkSession, root: str, files: frozenset[str] = frozenset()):
+    def __init__(self, spark: SparkSession, root: str, files: frozenset = frozenset()):
         self.spark = spark
         self.files = files
         self.root = root
@@ -120,9 +120,9 @@ _RUNS: dict[tuple[str, str], ModelRun] = {}
 
 
 def model_run(spark: SparkSession, root: str) -> ModelRun:
-    """The shared ``ModelRun`` of ``root`` in this Spark application, a new one once other files have landed there."""
+    """The shared ``ModelRun`` of ``root`` in this Spark application, a new one once one of its tables has changed."""
     key = (spark.sparkContext.applicationId, root)
-    files = frozenset(f for t in TRAINED_ON for f in read_table(spark, root, t).inputFiles())
+    files = frozenset(f for t in TRAINED_ON for f in table_files(spark, root, t))
     run = _RUNS.get(key)
     if run is None or run.files != files:
         if run is not None:
@@ -236,8 +236,11 @@ def train_and_store(spark: SparkSession, root: str, model_path: str) -> DataFram
 
 
 def train_delivery_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train, compare and store the delivery model in a fresh folder; return the leaderboard."""
-    return train_and_store(spark, root, scratch_root(spark, "delivery-model"))
+    """Train, compare and store the delivery model as that of ``root``; return the leaderboard."""
+    run = model_run(spark, root)
+    board = train_and_store(spark, root, run.model_path)
+    run.model_saved = True
+    return board
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -285,8 +288,14 @@ def forecast_open_orders(spark: SparkSession, root: str, model_path: str) -> Dat
 
 
 def open_order_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast every undelivered order with the run's stored model."""
-    return forecast_open_orders(spark, root, model_run(spark, root).stored_model())
+    """Forecast every undelivered order with the model that ``train_delivery_model`` has stored; trains nothing.
+
+    Where another process trained, name its model in ``forecast_open_orders``.
+    """
+    run = model_run(spark, root)
+    if not run.model_saved:
+        raise ValueError(f"no delivery model of {root} is stored yet; run train_delivery_model first")
+    return forecast_open_orders(spark, root, run.model_path)
 
 
 def distance_feature_trial(spark: SparkSession, root: str) -> DataFrame:

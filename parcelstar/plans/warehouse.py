@@ -25,14 +25,15 @@ from parcelstar.plans.reports import (
     RFM_SEGMENT_COUNTS_SQL,
 )
 from parcelstar.plans.star import STAGING_NAMES, Star, star_sql
-from parcelstar.schemas import MART_NAMES
+from parcelstar.schemas import MART_NAMES, RAW_TABLES
 from parcelstar.session import scratch_root
 from parcelstar.sources.landing import ingest_tables, table_counts
 from parcelstar.sources.parquet import read_mart as open_mart
 from parcelstar.sources.parquet import read_raw_parquet as scan_raw
 from parcelstar.sources.parquet import write_raw_parquet as land_parquet
 from parcelstar.sources.parquet import write_table
-from parcelstar.sources.tables import read_table
+from parcelstar.sources.records import REJECTED, land_exports
+from parcelstar.sources.tables import read_table, table_files
 
 REPORT_NAMES = ("late_delivery_by_state", "rfm_segment_counts", "distinct_categories", "distinct_states")
 
@@ -103,6 +104,44 @@ def refresh_warehouse(
     return raw_part.unionByName(mart_part)
 
 
+# The raw tables that each mart reads.
+MART_SOURCES = {
+    "dim_customers": {"customers", "geolocations"},
+    "dim_products": {"products", "product_category_name_translation"},
+    "dim_time": set(),
+    "fact_orders": {"shop_orders", "order_items"},
+}
+
+
+def refresh_by_manifest(
+    spark: SparkSession, folder: str, manifest: Mapping[str, str | Sequence[str]], raw_root: str, warehouse_root: str
+) -> DataFrame:
+    """Land the exports that ``manifest`` names, then rebuild the marts that read one of these tables or don't exist yet.
+
+    Broken records are set aside (see ``land_exports``).  Other tables and
+    marts stay as they are, and all marts do if landing fails.  Reports, for
+    every stored table, ``layer``, ``table_name``, ``row_count``,
+    ``rejected_count`` (of its last landing; NULL for marts) and whether this
+    run ``refreshed`` it.
+    """
+    land_exports(spark, folder, manifest, raw_root)
+    marts = Star(spark, raw_root).marts()
+    old = {name for name in MART_NAMES if table_files(spark, warehouse_root, name)}
+    new = [name for name in MART_NAMES if name not in old or MART_SOURCES[name] & set(manifest)]
+    for name in new:
+        write_table(marts[name], warehouse_root, name)
+    landed = [table for table in RAW_TABLES if table_files(spark, raw_root, table)]
+    rejects = f"{raw_root.rstrip('/')}/{REJECTED}"
+    rejected = table_counts(spark, rejects, [t for t in landed if table_files(spark, rejects, t)])
+    raw = table_counts(spark, raw_root, landed).join(
+        rejected.withColumnRenamed("row_count", "rejected_count"), "table_name", "left"
+    )
+    stored_marts = table_counts(spark, warehouse_root, MART_NAMES).withColumn("rejected_count", F.lit(None).cast("bigint"))
+    both = raw.withColumn("layer", F.lit("raw")).unionByName(stored_marts.withColumn("layer", F.lit("mart")))
+    refreshed = F.col("table_name").isin([*manifest, *new])
+    return both.select("layer", "table_name", "row_count", "rejected_count", refreshed.alias("refreshed"))
+
+
 # Jobs over a root of raw tables -------------------------------------------------
 
 

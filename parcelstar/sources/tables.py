@@ -34,6 +34,17 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return df.select(*RAW_TYPES[table]) if table in RAW_TYPES and BATCH in df.columns else df
 
 
+def table_files(spark: SparkSession, root: str, table: str) -> frozenset[tuple[str, int, int]]:
+    """Path, size and time of what a stored table consists of, which change whenever it does; nothing without a table."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name in (table_path(root, table), table_path(root, table) + ".parquet"):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        store = path.getFileSystem(conf)
+        if store.exists(path):
+            return frozenset((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in store.listStatus(path))
+    return frozenset()
+
+
 class RawTables:
     """Lazy accessors for the nine raw tables of one root.
 
