@@ -1,43 +1,45 @@
 """Drop repeated lines from a corpus, exact copies and near ones.
 
 A line may differ from its copy by one edit for every 32 bytes, and by
-``budget`` edits at least.  Near copies of shorter lines, which have just
-these, are found by a segment-partition edit join.  Two lines within
-``budget`` edits agree on at least one of ``budget + 1`` equal segments, so
-every line is indexed by its segments and probes the lines of its own and
-slightly smaller lengths with the few substrings that can meet them.  Longer
-lines may have too many edits, and so shifts, for that.  But some run of them
-stays as it was, and it is long enough to hold a sample that both lines take:
-of every few neighbouring substrings, the one with the smallest hash.  Keys are
-hashes, spread evenly over shards.  Lines that meet are first compared by
-their letter counts, which edits change little, and then by a banded,
-bit-parallel edit distance.  Texts stay where they are until then: only
-hashes move, and later the few lines that met.
+``budget`` edits at least.  Near copies are found by a segment-partition edit
+join: of ``edits + 1`` segments of a line, a line that is within ``edits`` of it
+holds at least one unchanged.  Shorter lines may shift by a few bytes only, so
+each is indexed by its segments and probes the lines of its own and slightly
+smaller lengths with the few substrings that can meet them.  Longer lines may
+shift by more, so there every substring has to be probed.  Their segments are
+therefore stored first, as arrays sorted by hash; tasks map these and look up
+all substrings of their lines where they are, and only pairs that meet leave a
+task.  Lines that meet are first compared by their lengths and letter counts,
+which edits change little, and then by a banded, bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from copy import copy
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.llm.alignment import within
 from parcelstar.llm.components import connected_components
+from parcelstar.llm.files import map_file, write_file
 from parcelstar.llm.texts import MULTIPLIER, keyed_texts, slices
-from parcelstar.session import stored
+from parcelstar.session import scratch_root, stored
 
 BUDGET = 2
 BYTES_AN_EDIT = 32
 LEAST_BYTES = 30
 SHARD_BYTES = 8_000_000
-MET_AT_ONCE = 2_000_000
+MET_AT_ONCE = 300_000
+SEGMENT = 24  # bytes; lines of 96 bytes or more have one for each edit allowed, and one more
 LINES_KEPT = 1_000_000
 KEYED = np.dtype([("key", "<u8"), ("line", "<i8"), ("letters", "<u8")])
-SAMPLED = np.dtype([("key", "<u8"), ("size", "<i8"), ("line", "<i8"), ("letters", "<u8")])
+SEGMENTS = np.dtype([("key", "<u8"), ("line", "<i8"), ("letters", "<u8"), ("size", "<u4")])
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
@@ -64,6 +66,8 @@ class Lines:
         self._inverse = np.multiply.accumulate(inverse)
         self._sums = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[raw] * np.multiply.accumulate(powers))]
         self.raw = raw
+        found = (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(self.start.tolist(), (self.start + self.size).tolist()))
+        self.line = np.fromiter(found, np.uint64, len(self.start)).view(np.int64)
 
     def part(self, use: np.ndarray) -> Lines:
         """Some of the lines, in the same buffer."""
@@ -73,7 +77,8 @@ class Lines:
 
     def keep(self, use: np.ndarray) -> None:
         """Go on with some of the lines only."""
-        self.start, self.size, self.row, self.number = self.start[use], self.size[use], self.row[use], self.number[use]
+        for name in ("start", "size", "row", "number", "line"):
+            setattr(self, name, getattr(self, name)[use])
 
     def hash(self, start: np.ndarray, size: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
         """A hash of the bytes of each range, the same wherever in a buffer they stand."""
@@ -83,9 +88,6 @@ class Lines:
         out *= MULTIPLIER
         return out ^ (out >> np.uint64(29))
 
-    def ids(self) -> np.ndarray:
-        return self.hash(self.start, self.size).view(np.int64)
-
     def letters(self) -> np.ndarray:
         """How often each of 16 groups of byte values occurs in a line, modulo 16, as one integer."""
         line = np.repeat(np.arange(len(self.start)), self.size)
@@ -99,29 +101,14 @@ def allowed(size: np.ndarray | int, budget: int) -> np.ndarray | int:
     return np.maximum(budget, size // BYTES_AN_EDIT)
 
 
-def samples(lines: Lines, budget: int) -> np.ndarray:
-    """Records of substrings, of which lines that are near each other share at least one."""
-    edits = budget + 1  # the fewest that these lines may have, which leave the shortest run between them
-    run = -(-edits * (BYTES_AN_EDIT - 1) // (edits + 1))
-    size = run * 3 // 5
-    window = run - size + 1
-    if not len(lines.start):
-        return np.empty(0, SAMPLED)
-    count = lines.size - size + 1
+def long_segments(lines: Lines, budget: int) -> np.ndarray:
+    """Records of the first segments of long lines, one more than the edits allowed."""
+    count = allowed(lines.size, budget) + 1
     line = np.repeat(np.arange(len(count)), count)
-    at = np.repeat(lines.start - np.cumsum(count) + count, count) + np.arange(len(line))
-    hashes = lines.hash(at, np.full(len(at), size))
-    windows = len(at) - window + 1
-    smallest, least = hashes[:windows].copy(), np.arange(windows)
-    for ahead in range(1, window):
-        smaller = np.flatnonzero(hashes[ahead : ahead + windows] < smallest)
-        smallest[smaller], least[smaller] = hashes[smaller + ahead], smaller + ahead
-    taken = np.zeros(len(at), bool)
-    taken[least[line[:windows] == line[window - 1 :]]] = True
-    chosen = np.flatnonzero(taken)
-    out = np.empty(len(chosen), SAMPLED)
-    out["key"], out["size"] = hashes[chosen], lines.size[line[chosen]]
-    out["line"], out["letters"] = lines.ids()[line[chosen]], lines.letters()[line[chosen]]
+    at = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
+    out = np.empty(len(line), SEGMENTS)
+    out["key"] = lines.hash(lines.start[line] + at * SEGMENT, np.full(len(line), SEGMENT))
+    out["line"], out["letters"], out["size"] = lines.line[line], lines.letters()[line], lines.size[line]
     return out
 
 
@@ -137,7 +124,7 @@ def segments(size: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.nda
 
 def keys(lines: Lines, budget: int) -> tuple[np.ndarray, np.ndarray]:
     """Records that index the lines by segment, and records that probe lines up to ``budget`` bytes shorter."""
-    ids, letters = lines.ids(), lines.letters()
+    ids, letters = lines.line, lines.letters()
     index, probes = [], []
 
     def records(start: np.ndarray, size: np.ndarray, salt: np.ndarray, use: np.ndarray) -> np.ndarray:
@@ -169,86 +156,149 @@ def meetings(index: np.ndarray, probes: np.ndarray, budget: int) -> np.ndarray:
     return _met(index, probes, low, high - low, np.full(len(probes), budget))
 
 
-def sample_meetings(samples: np.ndarray, budget: int) -> np.ndarray:
-    """Pairs of different lines that share a sample and whose sizes and letter counts allow them to be near."""
-    samples = samples[np.lexsort((samples["line"], samples["size"], samples["key"]))]
-    again = (samples["key"][1:] == samples["key"][:-1]) & (samples["line"][1:] == samples["line"][:-1])
-    samples = samples[np.r_[True, ~again][: len(samples)]]
-    key = np.cumsum(np.r_[False, samples["key"][1:] != samples["key"][:-1]][: len(samples)])
-    edits = allowed(samples["size"], budget)
-    place = (key << 32) + samples["size"]
-    low = np.searchsorted(place, place - edits)
-    return _met(samples, samples, low, np.arange(len(samples)) - low, edits)
-
-
 def _met(index: np.ndarray, probes: np.ndarray, low: np.ndarray, count: np.ndarray, edits: np.ndarray) -> np.ndarray:
     """Pairs of each probe and the ``count`` records from ``low`` on whose letter counts allow so many edits."""
     probes, low, edits, count = probes[count > 0], low[count > 0], edits[count > 0], count[count > 0]
     found = [np.empty((2, 0), np.int64)]
-    steps = np.searchsorted(np.cumsum(count), np.arange(0, count.sum() + MET_AT_ONCE, MET_AT_ONCE))
-    for a, b in zip(steps, [*steps[1:], len(count)]):
-        n = count[a:b]
-        met = index[np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        own = np.repeat(probes[a:b], n)
+    ends = np.cumsum(count)
+    for a in range(0, int(count.sum()), MET_AT_ONCE):
+        number = np.arange(a, min(a + MET_AT_ONCE, int(ends[-1])))
+        probe = np.searchsorted(ends, number, "right")
+        met = index[low[probe] + number - (ends - count)[probe]]
+        own, most = probes[probe], edits[probe]
+        near = own["line"] != met["line"]
+        if "size" in index.dtype.names:
+            near &= (met["size"] <= own["size"]) & (own["size"] - met["size"] <= allowed(met["size"], 0))
+            most = np.maximum(most, allowed(met["size"], 0))
+        own, met, most = own[near], met[near], most[near]
         apart = np.zeros(len(own), np.int64)
         for shift in np.arange(0, 64, 4, dtype=np.uint64):
             steps_up = ((own["letters"] >> shift) - (met["letters"] >> shift)).astype(np.int64) & 15
             apart += np.minimum(steps_up, 16 - steps_up)
-        near = (own["line"] != met["line"]) & (apart <= 2 * np.repeat(edits[a:b], n))
+        near = apart <= 2 * most
         pair = np.stack([own["line"][near], met["line"][near]])
         found.append(np.unique(np.sort(pair, axis=0), axis=1))
     return np.unique(np.concatenate(found, axis=1), axis=1)
 
 
+class LongIndex:
+    """The stored segments of long lines: for each shard its sorted keys, their records, and a table of bits for a first look."""
+
+    def __init__(self, folder: str, bits: int, budget: int):
+        self.folder, self.bits, self.budget = folder, bits, budget
+        self.file = lru_cache(None)(lambda name: map_file(f"{folder}/{name}"))
+
+    @staticmethod
+    def write(folder: str, shard: int, records: np.ndarray) -> None:
+        records = np.unique(records)
+        table = np.zeros(1 << max(3, (16 * len(records)).bit_length()), np.uint8)
+        table[records["key"] & np.uint64(len(table) - 1)] = 1
+        write_file(f"{folder}/keys-{shard}", [records["key"].tobytes()])
+        write_file(f"{folder}/records-{shard}", [records.tobytes()])
+        write_file(f"{folder}/bits-{shard}", [np.packbits(table, bitorder="little").tobytes()])
+
+    def meetings(self, lines: Lines) -> np.ndarray:
+        """Pairs of these lines and stored ones that are not longer and share a segment."""
+        count = lines.size - SEGMENT + 1
+        line = np.repeat(np.arange(len(count)), count)
+        at = np.repeat(lines.start - np.cumsum(count) + count, count) + np.arange(len(line))
+        keys = lines.hash(at, np.full(len(at), SEGMENT))
+        owner = (keys >> np.uint64(64 - self.bits) if self.bits else keys & np.uint64(0)).astype(np.uint16)
+        order = np.argsort(owner, kind="stable")
+        cuts = np.searchsorted(owner[order], np.arange((1 << self.bits) + 1))
+        own = np.empty(len(count), SEGMENTS)
+        own["line"], own["letters"], own["size"] = lines.line, lines.letters(), lines.size
+        found = [np.empty((2, 0), np.int64)]
+        for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a == b:
+                continue
+            table = self.file(f"bits-{shard}")
+            part = order[a:b]
+            slot = keys[part] & np.uint64(8 * len(table) - 1)
+            part = part[table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0]
+            if not len(part):
+                continue
+            stored_keys = self.file(f"keys-{shard}").view("<u8")
+            low, high = (np.searchsorted(stored_keys, keys[part], side) for side in ("left", "right"))
+            probes = own[line[part[high > low]]]
+            records = self.file(f"records-{shard}").view(SEGMENTS)
+            low, high = low[high > low], high[high > low]
+            found.append(_met(records, probes, low, high - low, np.full(len(probes), self.budget)))
+        return np.unique(np.concatenate(found, axis=1), axis=1)
+
+
 def line_places(df: DataFrame, id_col: str, text_col: str, least: int = LEAST_BYTES) -> DataFrame:
-    """``id, number, line`` for every line of at least ``least`` bytes: its text's id, its place from 0, its hash."""
-    rows = keyed_texts(df, id_col, text_col)
+    """``id, row, number, line, long`` for every line that is not empty.
+
+    ``row`` is a hash of the line's text, ``number`` its place there from 0,
+    ``line`` its own hash; ``long`` lines have at least ``least`` bytes.
+    """
+    rows = keyed_texts(df, id_col, text_col).withColumn("row", F.xxhash64("text"))
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=1_000_000):
-            lines = Lines(batch.column("text").to_pylist(), least)
-            ids = batch.column("id").take(pa.array(lines.row))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(lines.number), pa.array(lines.ids())], ["id", "number", "line"])
+            lines = Lines(batch.column("text").to_pylist(), 1)
+            row = pa.array(lines.row)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(row) for c in ("id", "row")), *map(pa.array, (lines.number, lines.line, lines.size >= least))],
+                ["id", "row", "number", "line", "long"],
+            )
 
-    return rows.mapInArrow(listed, f"id {rows.schema['id'].dataType.simpleString()}, number bigint, line bigint")
+    return rows.mapInArrow(
+        listed, f"id {rows.schema['id'].dataType.simpleString()}, row bigint, number bigint, line bigint, long boolean"
+    )
 
 
 def candidate_pairs(df: DataFrame, id_col: str, text_col: str, budget: int, least: int = LEAST_BYTES) -> DataFrame:
     """Pairs ``a, b`` of line hashes that may be near each other."""
     texts = keyed_texts(df, id_col, text_col)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = int(size // SHARD_BYTES) + 1
+    bits = int(size // SHARD_BYTES).bit_length()
+    folder = scratch_root(df.sparkSession, "line-segments")
+    long = BYTES_AN_EDIT * (budget + 1)
 
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()  # a line that fills the corpus is sent once by each task, not once for each copy
+    def distinct(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[Lines]:
+        seen: set[int] = set()  # a line that fills the corpus is taken once by each task, not once for each copy
         for batch in slices(batches, limit=1_000_000):
             lines = Lines(batch.column("text").to_pylist(), least)
-            ids, first = np.unique(lines.ids(), return_index=True)
+            ids, first = np.unique(lines.line, return_index=True)
             lines.keep(np.sort(first[[i not in seen for i in ids.tolist()]]))
             if len(seen) > LINES_KEPT:
                 seen.clear()
             seen.update(ids.tolist())
-            long = BYTES_AN_EDIT * (budget + 1)
-            records = [*keys(lines.part(lines.size < long + budget), budget), samples(lines.part(lines.size >= long), budget)]
+            yield lines
+
+    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in distinct(batches, least):
+            records = [*keys(lines.part(lines.size < long + budget), budget), long_segments(lines.part(lines.size >= long), budget)]
             records = [r[np.argsort(r["key"])] for r in records]
-            owner = [(r["key"] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32) for r in records]
-            cuts = [np.searchsorted(o, np.arange(shards + 1)) for o in owner]
+            owner = [r["key"] >> np.uint64(64 - bits) if bits else r["key"] & np.uint64(0) for r in records]
+            cuts = [np.searchsorted(o, np.arange((1 << bits) + 1)) for o in owner]
             parts = [[r[a:b].tobytes() for a, b in zip(c, c[1:])] for r, c in zip(records, cuts)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(shards), pa.int32()), *(pa.array(p, pa.binary()) for p in parts)],
-                ["shard", "index", "probes", "samples"],
+                [pa.array(range(1 << bits), pa.int32()), *(pa.array(p, pa.binary()) for p in parts)],
+                ["shard", "index", "probes", "segments"],
             )
 
     def meet(table: pa.Table) -> pa.Table:
-        index, probes, sampled = (
+        index, probes, held = (
             np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table.column(c)])
-            for c, kind in (("index", KEYED), ("probes", KEYED), ("samples", SAMPLED))
+            for c, kind in (("index", KEYED), ("probes", KEYED), ("segments", SEGMENTS))
         )
-        a, b = np.concatenate([meetings(index, probes, budget), sample_meetings(sampled, budget)], axis=1)
+        LongIndex.write(folder, table.column("shard")[0].as_py(), held)
+        a, b = meetings(index, probes, budget)
         return pa.table({"a": a, "b": b})
 
-    keyed = texts.mapInArrow(spread, "shard int, index binary, probes binary, samples binary")
-    return keyed.groupBy("shard").applyInArrow(meet, "a bigint, b bigint").distinct()
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = LongIndex(folder, bits, budget)
+        for lines in distinct(batches, long):
+            if len(lines.line):
+                a, b = index.meetings(lines)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    keyed = texts.mapInArrow(spread, "shard int, index binary, probes binary, segments binary")
+    short, _ = stored(keyed.groupBy("shard").applyInArrow(meet, "a bigint, b bigint"), "line-pairs")
+    return short.unionByName(texts.mapInArrow(probe, "a bigint, b bigint")).distinct()
 
 
 def near_lines(df: DataFrame, places: DataFrame, id_col: str, text_col: str, budget: int) -> DataFrame:
@@ -256,12 +306,13 @@ def near_lines(df: DataFrame, places: DataFrame, id_col: str, text_col: str, bud
     pairs, _ = stored(candidate_pairs(df, id_col, text_col, budget), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     # One place for each wanted line, then one row for each text that holds some.
-    where = places.join(wanted, "line").groupBy("line").agg(F.min(F.struct("id", "number")).alias("at"))
-    where = where.groupBy("at.id").agg(F.collect_list(F.struct("at.number", "line")).alias("lines"))
-    texts = keyed_texts(df, id_col, text_col)
-    found = texts.join(where, "id").select(F.split("text", "\n").alias("all"), F.explode("lines").alias("one"))
+    where = places.join(wanted, "line").groupBy("line").agg(F.min(F.struct("row", "number")).alias("at"))
+    where = where.groupBy("at.row").agg(F.collect_list(F.struct("at.number", "line")).alias("lines"))
+    texts = keyed_texts(df, id_col, text_col).select(F.xxhash64("text").alias("row"), "text")
+    found = texts.join(where, "row").select(F.split("text", "\n").alias("all"), F.explode("lines").alias("one"))
     found = found.select("one.line", F.get("all", F.col("one.number").cast("int")).alias("content"))
-    found, _ = stored(found.where("content IS NOT NULL"), "line-texts")
+    found = found.where("content IS NOT NULL").groupBy("line").agg(F.first("content").alias("content"))
+    found, _ = stored(found, "line-texts")
     both = pairs.join(found.select(F.col("line").alias("a"), F.col("content").alias("left")), "a")
     both = both.join(found.select(F.col("line").alias("b"), F.col("content").alias("right")), "b")
 
@@ -281,19 +332,24 @@ def _near(a: bytes, b: bytes, budget: int) -> bool:
     x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
     start = int(np.argmax(np.r_[x[:short] != y[:short], True]))
     end = int(np.argmax(np.r_[x[::-1][: short - start] != y[::-1][: short - start], True]))
-    return within(a[start : len(a) - end], b[start : len(b) - end], budget)
+    a, b, few = a[start : len(a) - end], b[start : len(b) - end], min(4, budget)
+    while few < budget and not within(a, b, few):  # most copies differ by little, which is cheap to see
+        few = min(2 * few, budget)
+    return few < budget or within(a, b, budget)
 
 
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", budget: int = BUDGET) -> DataFrame:
-    """``id_col``, ``long_lines`` and ``repeated`` for every different id: which of its lines occur earlier.
+    """Which lines of each text occur earlier: one row for every different ``id_col``.
 
-    ``long_lines`` counts the lines of at least 30 bytes; shorter ones are too
-    common to be copies.  ``repeated`` lists, in order and from 0, the lines
+    ``repeated`` lists, in order and from 0, the lines of at least 30 bytes
     that are near another, directly or over others, that comes first by id and
     place in the text: within one edit for every 32 bytes of the shorter line,
-    or ``budget`` edits if that is more.  Letter case (A-Z) does not count.
-    NULL and empty texts have no lines.  Rows that repeat an id are one
-    document, so an equal line in each is one line.
+    or ``budget`` edits if that is more.  ``short_repeated`` lists the shorter
+    lines that are exact copies; many of these are common in themselves.
+    ``long_lines`` counts the lines of at least 30 bytes.  Letter case (A-Z)
+    does not count.  NULL and empty texts have no lines.  Rows that repeat an
+    id are one document, so an equal line in each is one line; rows without an
+    id are one document that comes first.
     """
     places, _ = stored(line_places(df, id_col, text_col), "lines")
     groups = connected_components(near_lines(df, places, id_col, text_col, budget))
@@ -304,27 +360,31 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shared = classes.select("line", "class").join(firsts, "class").select("line", "first")
     marked = places.join(shared, "line", "left")
     again = F.struct("id", "number") != F.col("first")
+    numbers = lambda which: F.array_sort(F.collect_set(F.when(again & which, F.col("number"))))
     out = marked.groupBy("id").agg(
-        F.count_distinct("number").alias("long_lines"),
-        F.array_sort(F.collect_set(F.when(again, F.col("number")))).alias("repeated"),
+        F.count_distinct(F.when(F.col("long"), F.col("number"))).alias("long_lines"),
+        numbers(F.col("long")).alias("repeated"),
+        numbers(~F.col("long")).alias("short_repeated"),
     )
-    ids = df.select(F.col(id_col).alias("id")).distinct()
+    ids = df.select(F.col(f"`{id_col}`").alias("id")).distinct()
+    none = F.array().cast("array<bigint>")
     return ids.join(out, ids["id"].eqNullSafe(out["id"]), "left").select(
         ids["id"].alias(id_col),
         F.coalesce("long_lines", F.lit(0)).alias("long_lines"),
-        F.coalesce("repeated", F.array().cast("array<bigint>")).alias("repeated"),
+        F.coalesce("repeated", none).alias("repeated"),
+        F.coalesce("short_repeated", none).alias("short_repeated"),
     )
 
 
 def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", budget: int = BUDGET) -> DataFrame:
-    """``df`` without repeated lines, and without texts of which only blank lines are left.
+    """``df`` without repeated lines of at least 30 bytes, and without texts of which only blank lines are left.
 
     Columns and untouched texts stay as they are, NULL and empty ones too.
     """
     marks = repeated_lines(df, id_col, text_col, budget).where(F.size("repeated") > 0)
-    marks = marks.select(F.col(id_col).alias("__id"), "repeated")
+    marks = marks.select(F.col(id_col).alias("__id"), F.col("repeated").alias("__repeated"))
     joined = df.join(marks, df[id_col].eqNullSafe(marks["__id"]), "left")
-    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("repeated", i.cast("bigint")))
-    text = F.when(F.col("repeated").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    left = F.col("repeated").isNull() | F.exists(kept, lambda line: line.rlike(r"\S"))
+    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("__repeated", i.cast("bigint")))
+    text = F.when(F.col("__repeated").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    left = F.col("__repeated").isNull() | F.exists(kept, lambda line: line.rlike(r"\S"))
     return joined.where(left).withColumn(text_col, text).select(*df.columns)
