@@ -3,14 +3,14 @@
 A line may differ from its copy by one edit for every 32 bytes, and by
 ``budget`` edits at least.  Near copies are found by a segment-partition edit
 join: of ``edits + 1`` segments of a line, a line that is within ``edits`` of it
-holds at least one unchanged.  Shorter lines may shift by a few bytes only, so
-each is indexed by its segments and probes the lines of its own and slightly
-smaller lengths with the few substrings that can meet them.  Longer lines may
-shift by more, so there every substring has to be probed.  Their segments are
-therefore stored first, as arrays sorted by hash; tasks map these and look up
-all substrings of their lines where they are, and only pairs that meet leave a
-task.  Lines that meet are first compared by their lengths and letter counts,
-which edits change little, and then by a banded, bit-parallel edit distance.
+holds at least one unchanged.  The segments of all lines are stored as arrays
+sorted by hash.  Tasks map these and look up substrings of their own lines where
+they are, so only pairs that meet leave a task.  Shorter lines may shift by a
+few bytes only, and probe the lines of their own and slightly smaller lengths
+with the few substrings that can meet them; longer lines probe with all.  Lines
+that meet are compared by their lengths and letter counts, then by their pairs
+of letters, both of which edits change little, and last by a banded,
+bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -38,7 +38,6 @@ SHARD_BYTES = 8_000_000
 MET_AT_ONCE = 300_000
 SEGMENT = 24  # bytes; lines of 96 bytes or more have one for each edit allowed, and one more
 LINES_KEPT = 1_000_000
-KEYED = np.dtype([("key", "<u8"), ("line", "<i8"), ("letters", "<u8")])
 SEGMENTS = np.dtype([("key", "<u8"), ("line", "<i8"), ("letters", "<u8"), ("size", "<u4")])
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -83,10 +82,12 @@ class Lines:
     def hash(self, start: np.ndarray, size: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
         """A hash of the bytes of each range, the same wherever in a buffer they stand."""
         out = (self._sums[start + size] - self._sums[start]) * self._inverse[start]
-        out ^= (size * 64 + salt).astype(np.uint64) * MULTIPLIER
-        out ^= out >> np.uint64(31)
-        out *= MULTIPLIER
-        return out ^ (out >> np.uint64(29))
+        return _mixed(out, (size * 64 + salt).astype(np.uint64))
+
+    def windows(self, size: int) -> np.ndarray:
+        """The hash of every range of ``size`` bytes of the buffer."""
+        out = (self._sums[size:] - self._sums[:-size]) * self._inverse[: max(0, len(self.raw) - size + 1)]
+        return _mixed(out, np.uint64(size * 64))
 
     def letters(self) -> np.ndarray:
         """How often each of 16 groups of byte values occurs in a line, modulo 16, as one integer."""
@@ -96,22 +97,19 @@ class Lines:
         return (counts.astype(np.uint64) << (4 * np.arange(16, dtype=np.uint64))).sum(1, dtype=np.uint64)
 
 
+def _mixed(hashes: np.ndarray, salt: np.ndarray | np.uint64) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        hashes ^= salt * MULTIPLIER
+    hashes ^= hashes >> np.uint64(31)
+    hashes *= MULTIPLIER
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 def allowed(size: np.ndarray | int, budget: int) -> np.ndarray | int:
     """The edits allowed between a line of ``size`` bytes and one that is not shorter."""
     return np.maximum(budget, size // BYTES_AN_EDIT)
 
 
-def long_segments(lines: Lines, budget: int) -> np.ndarray:
-    """Records of the first segments of long lines, one more than the edits allowed."""
-    count = allowed(lines.size, budget) + 1
-    line = np.repeat(np.arange(len(count)), count)
-    at = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
-    out = np.empty(len(line), SEGMENTS)
-    out["key"] = lines.hash(lines.start[line] + at * SEGMENT, np.full(len(line), SEGMENT))
-    out["line"], out["letters"], out["size"] = lines.line[line], lines.letters()[line], lines.size[line]
-    return out
-
-
 def segments(size: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Start and size of each of the ``budget + 1`` segments of lines of the given sizes; the last ones are longer."""
     parts = budget + 1
@@ -122,108 +120,114 @@ def segments(size: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.nda
         start = start + length
 
 
-def keys(lines: Lines, budget: int) -> tuple[np.ndarray, np.ndarray]:
-    """Records that index the lines by segment, and records that probe lines up to ``budget`` bytes shorter."""
-    ids, letters = lines.line, lines.letters()
-    index, probes = [], []
+def records(lines: Lines, line: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key with what is known of its line."""
+    out = np.empty(len(keys), SEGMENTS)
+    out["key"], out["line"], out["letters"], out["size"] = keys, lines.line[line], lines.letters()[line], lines.size[line]
+    return out
+
+
+def indexed(lines: Lines, budget: int) -> np.ndarray:
+    """Records of the segments of each line, one more than the edits allowed."""
+    long = lines.size >= BYTES_AN_EDIT * (budget + 1)
+    short = np.flatnonzero(~long)
+    size = lines.size[short]
+    keys = [lines.hash(lines.start[short] + at, n, size * 8192 + i) for i, (at, n) in enumerate(segments(size, budget))]
+    found = [short] * (budget + 1)
+    count = np.where(long, allowed(lines.size, budget) + 1, 0)
+    line = np.repeat(np.arange(len(count)), count)
+    at = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
+    keys.append(lines.hash(lines.start[line] + at * SEGMENT, np.full(len(line), SEGMENT)))
+    return records(lines, np.concatenate([*found, line]), np.concatenate(keys))
 
-    def records(start: np.ndarray, size: np.ndarray, salt: np.ndarray, use: np.ndarray) -> np.ndarray:
-        out = np.empty(int(use.sum()), KEYED)
-        out["key"] = lines.hash((lines.start + start)[use], size[use], salt[use])
-        out["line"], out["letters"] = ids[use], letters[use]
-        return out
 
-    everything = np.ones(len(ids), bool)
+def probes(lines: Lines, budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys with which lines meet the segments of lines that are near and not longer, and the line of each."""
+    least = BYTES_AN_EDIT * (budget + 1)
+    short = np.flatnonzero(lines.size < least + budget)
+    keys, found = [], []
     for shorter in range(budget + 1):
-        target = lines.size - shorter
+        target = lines.size[short] - shorter
         for i, (start, size) in enumerate(segments(target, budget)):
-            salt = target * 8192 + i
-            if not shorter:
-                index.append(records(start, size, salt, everything))
             # A shared segment has moved by at most the edits left before it, and behind it.
             low = max(-i, shorter - (budget - i))
             high = min(i, shorter + (budget - i))
             for moved in range(low, high + 1):
                 at = start + moved
-                probes.append(records(at, size, salt, (at >= 0) & (at + size <= lines.size)))
-    return np.concatenate(index), np.concatenate(probes)
-
-
-def meetings(index: np.ndarray, probes: np.ndarray, budget: int) -> np.ndarray:
-    """Pairs of different lines that share a key and whose letter counts allow ``budget`` edits."""
-    index, probes = np.unique(index), np.unique(probes)
-    low, high = (np.searchsorted(index["key"], probes["key"], side) for side in ("left", "right"))
-    return _met(index, probes, low, high - low, np.full(len(probes), budget))
-
-
-def _met(index: np.ndarray, probes: np.ndarray, low: np.ndarray, count: np.ndarray, edits: np.ndarray) -> np.ndarray:
-    """Pairs of each probe and the ``count`` records from ``low`` on whose letter counts allow so many edits."""
-    probes, low, edits, count = probes[count > 0], low[count > 0], edits[count > 0], count[count > 0]
+                use = (at >= 0) & (at + size <= lines.size[short])
+                keys.append(lines.hash((lines.start[short] + at)[use], size[use], (target * 8192 + i)[use]))
+                found.append(short[use])
+    long = np.flatnonzero(lines.size >= least)
+    inside = np.zeros(len(lines.raw) + 1, np.int8)
+    inside[lines.start[long]] = 1
+    inside[(lines.start + lines.size - SEGMENT + 1)[long]] -= 1
+    inside = np.cumsum(inside, dtype=np.int8)[: max(0, len(lines.raw) - SEGMENT + 1)] > 0
+    keys.append(lines.windows(SEGMENT)[inside])
+    found.append(np.repeat(long, (lines.size - SEGMENT + 1)[long]))
+    return np.concatenate(keys), np.concatenate(found)
+
+
+def _met(index: np.ndarray, own: np.ndarray, low: np.ndarray, count: np.ndarray, budget: int) -> np.ndarray:
+    """Pairs of each own record and the ``count`` indexed ones from ``low`` on whose lengths and letters allow them to be near."""
     found = [np.empty((2, 0), np.int64)]
     ends = np.cumsum(count)
     for a in range(0, int(count.sum()), MET_AT_ONCE):
         number = np.arange(a, min(a + MET_AT_ONCE, int(ends[-1])))
         probe = np.searchsorted(ends, number, "right")
-        met = index[low[probe] + number - (ends - count)[probe]]
-        own, most = probes[probe], edits[probe]
-        near = own["line"] != met["line"]
-        if "size" in index.dtype.names:
-            near &= (met["size"] <= own["size"]) & (own["size"] - met["size"] <= allowed(met["size"], 0))
-            most = np.maximum(most, allowed(met["size"], 0))
-        own, met, most = own[near], met[near], most[near]
-        apart = np.zeros(len(own), np.int64)
+        met, mine = index[low[probe] + number - (ends - count)[probe]], own[probe]
+        edits = allowed(met["size"].astype(np.int64), budget)
+        shorter = mine["size"].astype(np.int64) - met["size"]
+        near = (mine["line"] != met["line"]) & (shorter >= 0) & (shorter <= edits)
+        mine, met, edits = mine[near], met[near], edits[near]
+        apart = np.zeros(len(mine), np.int64)
         for shift in np.arange(0, 64, 4, dtype=np.uint64):
-            steps_up = ((own["letters"] >> shift) - (met["letters"] >> shift)).astype(np.int64) & 15
+            steps_up = ((mine["letters"] >> shift) - (met["letters"] >> shift)).astype(np.int64) & 15
             apart += np.minimum(steps_up, 16 - steps_up)
-        near = apart <= 2 * most
-        pair = np.stack([own["line"][near], met["line"][near]])
-        found.append(np.unique(np.sort(pair, axis=0), axis=1))
+        near = apart <= 2 * edits
+        found.append(np.unique(np.sort([mine["line"][near], met["line"][near]], axis=0), axis=1))
     return np.unique(np.concatenate(found, axis=1), axis=1)
 
 
-class LongIndex:
-    """The stored segments of long lines: for each shard its sorted keys, their records, and a table of bits for a first look."""
+class Index:
+    """The stored segments: for each shard its sorted keys, their records, and a table of bits for a first look."""
 
     def __init__(self, folder: str, bits: int, budget: int):
         self.folder, self.bits, self.budget = folder, bits, budget
         self.file = lru_cache(None)(lambda name: map_file(f"{folder}/{name}"))
 
     @staticmethod
-    def write(folder: str, shard: int, records: np.ndarray) -> None:
-        records = np.unique(records)
-        table = np.zeros(1 << max(3, (16 * len(records)).bit_length()), np.uint8)
-        table[records["key"] & np.uint64(len(table) - 1)] = 1
-        write_file(f"{folder}/keys-{shard}", [records["key"].tobytes()])
-        write_file(f"{folder}/records-{shard}", [records.tobytes()])
+    def write(folder: str, shard: int, held: np.ndarray) -> None:
+        held = np.unique(held)
+        table = np.zeros(1 << max(3, (16 * len(held)).bit_length()), np.uint8)
+        table[held["key"] & np.uint64(len(table) - 1)] = 1
+        write_file(f"{folder}/keys-{shard}", [held["key"].tobytes()])
+        write_file(f"{folder}/records-{shard}", [held.tobytes()])
         write_file(f"{folder}/bits-{shard}", [np.packbits(table, bitorder="little").tobytes()])
 
+    def shards(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that puts the keys of each shard side by side, and where each shard begins."""
+        owner = (keys >> np.uint64(64 - self.bits) if self.bits else keys & np.uint64(0)).astype(np.uint16)
+        return np.argsort(owner, kind="stable"), np.r_[0, np.cumsum(np.bincount(owner, minlength=1 << self.bits))]
+
     def meetings(self, lines: Lines) -> np.ndarray:
         """Pairs of these lines and stored ones that are not longer and share a segment."""
-        count = lines.size - SEGMENT + 1
-        line = np.repeat(np.arange(len(count)), count)
-        at = np.repeat(lines.start - np.cumsum(count) + count, count) + np.arange(len(line))
-        keys = lines.hash(at, np.full(len(at), SEGMENT))
-        owner = (keys >> np.uint64(64 - self.bits) if self.bits else keys & np.uint64(0)).astype(np.uint16)
-        order = np.argsort(owner, kind="stable")
-        cuts = np.searchsorted(owner[order], np.arange((1 << self.bits) + 1))
-        own = np.empty(len(count), SEGMENTS)
-        own["line"], own["letters"], own["size"] = lines.line, lines.letters(), lines.size
+        keys, line = probes(lines, self.budget)
+        order, cuts = self.shards(keys)
+        keys, line = keys[order], line[order]
         found = [np.empty((2, 0), np.int64)]
         for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a == b:
                 continue
-            table = self.file(f"bits-{shard}")
-            part = order[a:b]
-            slot = keys[part] & np.uint64(8 * len(table) - 1)
-            part = part[table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0]
-            if not len(part):
+            table, part = self.file(f"bits-{shard}"), keys[a:b]
+            slot = part & np.uint64(8 * len(table) - 1)
+            hit = np.flatnonzero(table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+            if not len(hit):
                 continue
-            stored_keys = self.file(f"keys-{shard}").view("<u8")
-            low, high = (np.searchsorted(stored_keys, keys[part], side) for side in ("left", "right"))
-            probes = own[line[part[high > low]]]
-            records = self.file(f"records-{shard}").view(SEGMENTS)
-            low, high = low[high > low], high[high > low]
-            found.append(_met(records, probes, low, high - low, np.full(len(probes), self.budget)))
+            held = self.file(f"keys-{shard}").view("<u8")
+            low, high = (np.searchsorted(held, part[hit], side) for side in ("left", "right"))
+            met = high > low
+            own = records(lines, line[a:b][hit[met]], part[hit[met]])
+            found.append(_met(self.file(f"records-{shard}").view(SEGMENTS), own, low[met], (high - low)[met], self.budget))
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
 
@@ -255,9 +259,8 @@ def candidate_pairs(df: DataFrame, id_col: str, text_col: str, budget: int, leas
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(size // SHARD_BYTES).bit_length()
     folder = scratch_root(df.sparkSession, "line-segments")
-    long = BYTES_AN_EDIT * (budget + 1)
 
-    def distinct(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[Lines]:
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[Lines]:
         seen: set[int] = set()  # a line that fills the corpus is taken once by each task, not once for each copy
         for batch in slices(batches, limit=1_000_000):
             lines = Lines(batch.column("text").to_pylist(), least)
@@ -266,39 +269,29 @@ def candidate_pairs(df: DataFrame, id_col: str, text_col: str, budget: int, leas
             if len(seen) > LINES_KEPT:
                 seen.clear()
             seen.update(ids.tolist())
-            yield lines
+            if len(lines.line):
+                yield lines
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines in distinct(batches, least):
-            records = [*keys(lines.part(lines.size < long + budget), budget), long_segments(lines.part(lines.size >= long), budget)]
-            records = [r[np.argsort(r["key"])] for r in records]
-            owner = [r["key"] >> np.uint64(64 - bits) if bits else r["key"] & np.uint64(0) for r in records]
-            cuts = [np.searchsorted(o, np.arange((1 << bits) + 1)) for o in owner]
-            parts = [[r[a:b].tobytes() for a, b in zip(c, c[1:])] for r, c in zip(records, cuts)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(1 << bits), pa.int32()), *(pa.array(p, pa.binary()) for p in parts)],
-                ["shard", "index", "probes", "segments"],
-            )
-
-    def meet(table: pa.Table) -> pa.Table:
-        index, probes, held = (
-            np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table.column(c)])
-            for c, kind in (("index", KEYED), ("probes", KEYED), ("segments", SEGMENTS))
-        )
-        LongIndex.write(folder, table.column("shard")[0].as_py(), held)
-        a, b = meetings(index, probes, budget)
-        return pa.table({"a": a, "b": b})
+        shards = Index(folder, bits, budget).shards
+        for lines in distinct(batches):
+            held = indexed(lines, budget)
+            order, cuts = shards(held["key"])
+            parts = [held[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(range(1 << bits), pa.int32()), pa.array(parts, pa.binary())], ["shard", "held"])
+
+    def write(table: pa.Table) -> pa.Table:
+        held = np.concatenate([np.frombuffer(v.as_buffer(), SEGMENTS) for v in table.column("held")])
+        Index.write(folder, table.column("shard")[0].as_py(), held)
+        return table.select(["shard"]).slice(0, 1)
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = LongIndex(folder, bits, budget)
-        for lines in distinct(batches, long):
-            if len(lines.line):
-                a, b = index.meetings(lines)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        index = Index(folder, bits, budget)
+        for lines in distinct(batches):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, index.meetings(lines))], ["a", "b"])
 
-    keyed = texts.mapInArrow(spread, "shard int, index binary, probes binary, segments binary")
-    short, _ = stored(keyed.groupBy("shard").applyInArrow(meet, "a bigint, b bigint"), "line-pairs")
-    return short.unionByName(texts.mapInArrow(probe, "a bigint, b bigint")).distinct()
+    texts.mapInArrow(spread, "shard int, held binary").groupBy("shard").applyInArrow(write, "shard int").count()
+    return texts.mapInArrow(probe, "a bigint, b bigint").distinct()
 
 
 def near_lines(df: DataFrame, places: DataFrame, id_col: str, text_col: str, budget: int) -> DataFrame:
@@ -333,11 +326,19 @@ def _near(a: bytes, b: bytes, budget: int) -> bool:
     start = int(np.argmax(np.r_[x[:short] != y[:short], True]))
     end = int(np.argmax(np.r_[x[::-1][: short - start] != y[::-1][: short - start], True]))
     a, b, few = a[start : len(a) - end], b[start : len(b) - end], min(4, budget)
+    if _letter_pairs_apart(x[start : len(x) - end], y[start : len(y) - end]) > 4 * budget:  # an edit changes four at most
+        return False
     while few < budget and not within(a, b, few):  # most copies differ by little, which is cheap to see
         few = min(2 * few, budget)
     return few < budget or within(a, b, budget)
 
 
+def _letter_pairs_apart(x: np.ndarray, y: np.ndarray) -> int:
+    """How many neighbouring letters one line has and the other has not; those of one hash count as equal."""
+    counts = [np.bincount((v[:-1].astype(np.int64) * 37 + v[1:]) & 1023, minlength=1024) for v in (x, y)]
+    return int(np.abs(counts[0] - counts[1]).sum())
+
+
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", budget: int = BUDGET) -> DataFrame:
     """Which lines of each text occur earlier: one row for every different ``id_col``.
 
