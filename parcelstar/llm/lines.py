@@ -36,6 +36,7 @@ BYTES_AN_EDIT = 32
 LEAST_BYTES = 30
 SHARD_BYTES = 8_000_000
 MET_AT_ONCE = 300_000
+PAIRS_A_TASK = 2_000
 SEGMENT = 24  # bytes; lines of 96 bytes or more have one for each edit allowed, and one more
 LINES_KEPT = 1_000_000
 SEGMENTS = np.dtype([("key", "<u8"), ("line", "<i8"), ("letters", "<u8"), ("size", "<u4")])
@@ -315,7 +316,9 @@ def near_lines(df: DataFrame, places: DataFrame, id_col: str, text_col: str, bud
             near = [_near(x, y, budget) for x, y in zip(plain(batch.column("left")), plain(batch.column("right")))]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    return both.select("a", "b", "left", "right").mapInArrow(checked, "a bigint, b bigint")
+    # Comparing takes long for few bytes, so tasks are sized by pairs.
+    both = both.select("a", "b", "left", "right").repartition(pairs.count() // PAIRS_A_TASK + 1)
+    return both.mapInArrow(checked, "a bigint, b bigint")
 
 
 def _near(a: bytes, b: bytes, budget: int) -> bool:
@@ -325,9 +328,11 @@ def _near(a: bytes, b: bytes, budget: int) -> bool:
     x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
     start = int(np.argmax(np.r_[x[:short] != y[:short], True]))
     end = int(np.argmax(np.r_[x[::-1][: short - start] != y[::-1][: short - start], True]))
-    a, b, few = a[start : len(a) - end], b[start : len(b) - end], min(4, budget)
-    if _letter_pairs_apart(x[start : len(x) - end], y[start : len(y) - end]) > 4 * budget:  # an edit changes four at most
+    a, b = a[start : len(a) - end], b[start : len(b) - end]
+    few = -(-_letter_pairs_apart(x[start : len(x) - end], y[start : len(y) - end]) // 4)  # an edit changes four at most
+    if few > budget:
         return False
+    few = min(max(4, few), budget)
     while few < budget and not within(a, b, few):  # most copies differ by little, which is cheap to see
         few = min(2 * few, budget)
     return few < budget or within(a, b, budget)
