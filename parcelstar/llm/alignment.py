@@ -45,11 +45,37 @@ def band(pattern: bytes, text: bytes, start: int, width: int, budget: int) -> li
 
 
 def within(a: bytes, b: bytes, budget: int) -> bool:
-    """Whether ``a`` becomes ``b`` with at most ``budget`` single-byte edits."""
-    if abs(len(a) - len(b)) > budget:
+    """Whether ``a`` becomes ``b`` with at most ``budget`` single-byte edits.
+
+    One step for each byte, however many edits are allowed: the bits say where
+    along a column of the band the distance grows or falls by one.
+    """
+    if len(a) < len(b):
+        a, b = b, a
+    if len(a) - len(b) > budget:
         return False
-    reached = band(a, PAD * budget + b, 1 << budget, 2 * budget + 1, budget)
-    return bool(reached[-1] >> (len(b) - len(a) + budget) & 1)
+    if len(a) <= budget or not budget:
+        return a == b or budget > 0
+    width = 2 * budget + 1
+    every = (1 << width) - 1
+    places = positions(a)
+    grows, falls = every ^ ((1 << width - budget - 1) - 1), 0
+    edits, last, side = budget, 1 << width - 1, 1 << width - 2
+    for i, c in enumerate(b):
+        at = i + budget + 1 - width
+        match = places.get(c, 0)
+        match = (match >> at if at >= 0 else match << -at) & every
+        same = ((((match & grows) + grows) ^ grows) | match | falls) & every
+        right, left = falls | every ^ (same | grows), same & grows
+        if i < len(a) - budget:  # down the band's last diagonal, then along the last row
+            edits += not same & last
+            if edits > 2 * budget + len(b) - len(a):
+                return False
+        else:
+            edits += bool(right & side) - bool(left & side)
+            side >>= 1
+        grows, falls = left | every ^ (same >> 1 | right), same >> 1 & right
+    return edits <= budget
 
 
 def best_match(pattern: bytes, text: bytes, budget: int) -> tuple[int, int, int] | None:

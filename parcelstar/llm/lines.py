@@ -329,13 +329,9 @@ def _near(a: bytes, b: bytes, budget: int) -> bool:
     start = int(np.argmax(np.r_[x[:short] != y[:short], True]))
     end = int(np.argmax(np.r_[x[::-1][: short - start] != y[::-1][: short - start], True]))
     a, b = a[start : len(a) - end], b[start : len(b) - end]
-    few = -(-_letter_pairs_apart(x[start : len(x) - end], y[start : len(y) - end]) // 4)  # an edit changes four at most
-    if few > budget:
+    if _letter_pairs_apart(x[start : len(x) - end], y[start : len(y) - end]) > 4 * budget:  # an edit changes four at most
         return False
-    few = min(max(4, few), budget)
-    while few < budget and not within(a, b, few):  # most copies differ by little, which is cheap to see
-        few = min(2 * few, budget)
-    return few < budget or within(a, b, budget)
+    return within(a, b, budget)
 
 
 def _letter_pairs_apart(x: np.ndarray, y: np.ndarray) -> int:
