@@ -1,12 +1,13 @@
 """Interpolated modified Kneser-Ney n-gram model, counted in Spark and memory-mapped for scoring.
 
-Words are 64-bit hashes, an n-gram is the hash of its words.  Each task counts
-the n-grams of its texts and sends them, packed as arrays, to the shard their
-hash falls in; a shard adds them up, stores its n-grams as one file sorted by
-hash, and passes on what the next lower order needs: in how many different
-contexts each shorter n-gram occurs.  Hash ranges are even, so no frequent word
-or context makes one task larger than others, and nothing is dropped.  Workers
-map the files and look up their sorted n-grams, reading only the pages needed.
+Words are numbered first, frequent ones low, so that several fit into one
+integer.  Each task counts the n-grams of its texts and sends them, packed and
+sorted, to the shard that the hash of their numbers falls in; a shard adds them
+up, stores its n-grams as one file sorted by hash, and passes on what the next
+lower order needs: in how many different contexts each shorter n-gram occurs.
+Hash ranges are even, so no frequent word or context makes one task larger than
+others, and nothing is dropped.  Workers map the files and look up their sorted
+n-grams, reading only the pages needed.
 """
 
 from __future__ import annotations
@@ -25,11 +26,13 @@ from parcelstar.llm.files import map_file, write_file
 from parcelstar.llm.texts import hash_runs, keyed_texts, slices, words
 from parcelstar.session import release, scratch_root, stored
 
-BEGIN, END = np.uint64(1), np.uint64(2)
+END = np.uint64(2)  # the hash of the end mark
+BEGIN, FIRST = 1, 2  # the numbers of the begin mark and of the first word; 0 is any unknown word
 GRAMS_AT_ONCE = 4_000_000
 SHARD_BYTES = 16_000_000
 PACKED = "kind string, shard int, grams binary, counts binary"
 
+NUMBER = np.dtype([("key", "<u8"), ("number", "<u8")])
 WORD = np.dtype([("key", "<u8"), ("raw", "<i8"), ("count", "<f8")])
 GRAM = np.dtype([("key", "<u8"), ("count", "<f4")])
 CONTEXT = np.dtype([("key", "<u8"), ("total", "<f4"), ("rest", "<f4")])
@@ -44,13 +47,12 @@ def word_hashes(text: str) -> np.ndarray:
     return hashes
 
 
-def text_grams(hashes: list[np.ndarray], order: int) -> np.ndarray:
-    """The n-grams of texts, one for each word, with begin marks before each text's first word."""
-    lengths = np.array([len(h) for h in hashes])
+def text_grams(numbers: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
+    """The n-grams of texts of ``lengths`` words, one for each word, with begin marks before each text's first word."""
     starts = np.cumsum(lengths + order - 1) - lengths
-    padded = np.full(int(lengths.sum()) + (order - 1) * len(hashes), BEGIN)
-    at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-    padded[at] = np.concatenate(hashes)
+    padded = np.full(len(numbers) + (order - 1) * len(lengths), BEGIN, np.uint64)
+    at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(len(numbers))
+    padded[at] = numbers
     return np.stack([padded[at - back] for back in range(order - 1, -1, -1)])
 
 
@@ -63,34 +65,68 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], order[first], sums
 
 
-def _sent(kind: str, bits: int, keys: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def pack(columns: np.ndarray, width: int) -> np.ndarray:
+    """Runs of numbers of ``width`` bits, as many to an integer as fit."""
+    each = 64 // width
+    out = columns[::each].copy()
+    for i, column in enumerate(columns):
+        if i % each:
+            out[i // each] = out[i // each] << np.uint64(width) | column
+    return out
+
+
+def unpack(packed: np.ndarray, count: int, width: int) -> np.ndarray:
+    """The ``count`` columns that ``pack`` was given."""
+    each, out = 64 // width, np.empty((count, packed.shape[1]), np.uint64)
+    for i in range(count):
+        behind = min(count, (i // each + 1) * each) - 1 - i
+        out[i] = packed[i // each] >> np.uint64(behind * width) & np.uint64(2**width - 1)
+    return out
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: high bytes are mostly zero and compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(data: pa.Buffer, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _sent(kind: str, bits: int, keys: np.ndarray, columns: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
     """Rows that carry sorted ``keys``' columns and counts to the shards that own the keys.
 
-    Equal first words are put side by side and counts get four bytes where they
-    fit, both of which Spark's compression turns into smaller shuffles.
+    The columns are packed and sorted, and only the steps between them are sent.
     """
     if not counts.size or counts.max() < 2**32:
         counts = counts.astype("<u4")
     cuts = np.searchsorted(keys >> np.uint64(64 - bits) if bits else keys * np.uint64(0), np.arange((1 << bits) + 1))
-    parts = [(s, a + np.argsort(columns[0, a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    packed = pack(columns, width)
+    shards, grams, values = [], [], []
+    for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            order = a + np.lexsort(packed[::-1, a:b])
+            part = packed[:, order]
+            part[0, 1:] = np.diff(part[0])
+            shards.append(shard)
+            grams.append(_planes(part))
+            values.append(_planes(counts[:, order]))
     return pa.RecordBatch.from_arrays(
-        [
-            pa.array([kind] * len(parts)),
-            pa.array([s for s, _ in parts], pa.int32()),
-            pa.array([columns[:, at].tobytes() for _, at in parts], pa.binary()),
-            pa.array([counts[:, at].tobytes() for _, at in parts], pa.binary()),
-        ],
+        [pa.array([kind] * len(shards)), pa.array(shards, pa.int32()), pa.array(grams, pa.binary()), pa.array(values, pa.binary())],
         ["kind", "shard", "grams", "counts"],
     )
 
 
-def _received(table: pa.Table, width: int, counts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and counts of all rows that ``_sent`` made for one shard."""
-    grams = [np.frombuffer(v.as_buffer(), "<u8").reshape(width, -1) for v in table.column("grams")]
-    values = []
-    for value, columns in zip(table.column("counts"), grams):
+def _received(table: pa.Table, count: int, counts: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` columns and the counts of all rows that ``_sent`` made for one shard."""
+    grams, values = [], []
+    for gram, value in zip(table.column("grams"), table.column("counts")):
+        part = _from_planes(gram.as_buffer(), "<u8").reshape(-(-count // (64 // width)), -1)
+        part[0] = np.cumsum(part[0], dtype=np.uint64)
+        grams.append(unpack(part, count, width))
         data = value.as_buffer()
-        values.append(np.frombuffer(data, "<u4" if data.size == 4 * counts * columns.shape[1] else "<i8").reshape(counts, -1))
+        values.append(_from_planes(data, "<u4" if data.size == 4 * counts * part.shape[1] else "<i8").reshape(counts, -1))
     return np.concatenate(grams, axis=1), np.concatenate(values, axis=1)
 
 
@@ -160,13 +196,14 @@ class LanguageModel:
         rows = keyed_texts(df, id_col, text_col)
 
         def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary = self._shards("words", WORD)
+            numbers, vocabulary = self._shards("numbers", NUMBER), self._shards("words", WORD)
             grams = {n: self._shards(f"grams{n}", GRAM) for n in range(2, self.order + 1)}
             contexts = {n: self._shards(f"contexts{n}", CONTEXT) for n in range(2, self.order + 1)}
             for batch in slices(batches):
                 hashes = [word_hashes(t) for t in batch.column("text").to_pylist()]
-                starts = np.cumsum([0, *map(len, hashes[:-1])])
-                columns = text_grams(hashes, self.order)
+                lengths = np.array([len(h) for h in hashes])
+                starts = np.cumsum(lengths) - lengths
+                columns = text_grams(numbers.find(np.concatenate(hashes))["number"], lengths, self.order)
                 word = vocabulary.find(hash_runs(columns[-1:]))
                 total, rest = self.unigrams
                 p = self._kept(1, word["count"]) / total + rest / (self.vocabulary + 1)
@@ -177,7 +214,7 @@ class LanguageModel:
                     p[known] = (seen / np.maximum(context["total"], 1) + context["rest"] * p)[known]
                 base = np.log10((word["raw"] + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1)))
                 values = [
-                    np.diff(np.r_[starts, len(p)]),
+                    lengths,
                     np.add.reduceat((word["raw"] > 0).astype(np.int64), starts),
                     np.add.reduceat(base, starts),
                     np.add.reduceat(np.log10(p), starts),
@@ -208,28 +245,32 @@ def fit(df: DataFrame, text_col: str = "text", order: int = 3, folder: str | Non
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, math.ceil(math.log2(max(1, size / SHARD_BYTES))))
 
+    files, width = _number_words(texts, folder, bits)
+
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = Shards(f"{folder}/numbers", bits, NUMBER, frozenset(files))
         held: list[np.ndarray] = []
         for batch in slices(batches):
-            held += [word_hashes(t) for t in batch.column("text").to_pylist()]
-            if sum(map(len, held)) >= GRAMS_AT_ONCE:
+            hashes = [word_hashes(t) for t in batch.column("text").to_pylist()]
+            lengths = np.array([len(h) for h in hashes])
+            held.append(text_grams(numbers.find(np.concatenate(hashes))["number"], lengths, order))
+            if sum(part.shape[1] for part in held) >= GRAMS_AT_ONCE:
                 yield sent(held)
                 held = []
         if held:
             yield sent(held)
 
     def sent(held: list[np.ndarray]) -> pa.RecordBatch:
-        columns = text_grams(held, order)
+        columns = np.concatenate(held, axis=1)
         keys, first, counts = summed(hash_runs(columns), np.ones((1, columns.shape[1]), np.uint32))
-        return _sent("gram", bits, keys, columns[:, first], counts)
+        return _sent("gram", bits, keys, columns[:, first], counts, width)
 
     grams = texts.mapInArrow(counted, PACKED)
     found: dict[int, np.ndarray] = {}
     levels: dict[int, np.ndarray] = {}
-    files: set[str] = set()
     above = ""
     for n in range(order, 0, -1):
-        merged = grams.groupBy("shard").applyInArrow(_merge(folder, n, n == order, bits), PACKED)
+        merged = grams.groupBy("shard").applyInArrow(_merge(folder, n, n == order, bits, width), PACKED)
         merged, table = stored(merged, "n-grams")
         # One row of eight numbers for each shard.
         rows = merged.where("kind = 'stats'").select("shard", "counts").collect()
@@ -238,7 +279,7 @@ def fit(df: DataFrame, text_col: str = "text", order: int = 3, folder: str | Non
         found[n] = discounts(*levels[n][:4])
         if n > 1:
             contexts = merged.where("kind = 'context'").groupBy("shard")
-            rows = contexts.applyInArrow(_store_contexts(folder, n, found[n]), "shard int").collect()
+            rows = contexts.applyInArrow(_store_contexts(folder, n, found[n], width), "shard int").collect()
             files |= {f"contexts{n}-{r[0]}" for r in rows}
         grams = merged.where("kind = 'gram'")
         if above:
@@ -252,10 +293,45 @@ def fit(df: DataFrame, text_col: str = "text", order: int = 3, folder: str | Non
     )
 
 
-def _merge(folder: str, n: int, highest: bool, bits: int) -> Callable[[pa.Table], pa.Table]:
+def _number_words(texts: DataFrame, folder: str, bits: int) -> tuple[set[str], int]:
+    """Store a number for each word; returns the names of the files and the bits that a number takes.
+
+    A word's number is its rank by frequency within its shard, then the shard:
+    unique without a global order, and low for words that are frequent.
+    """
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in slices(batches):
+            held += [word_hashes(t) for t in batch.column("text").to_pylist()]
+            if sum(map(len, held)) >= GRAMS_AT_ONCE:
+                yield sent(held)
+                held = []
+        if held:
+            yield sent(held)
+
+    def sent(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        return _sent("word", bits, keys, keys[None], counts[None], 64)
+
+    def number(table: pa.Table) -> pa.Table:
+        shard = table.column("shard")[0].as_py()
+        columns, counts = _received(table, 1, 1, 64)
+        keys, _, (counts,) = summed(columns[0], counts)
+        records = np.empty(len(keys), NUMBER)
+        records["key"] = keys
+        records["number"][np.argsort(-counts, kind="stable")] = FIRST + (np.arange(len(keys)) << bits) + shard
+        write_file(f"{folder}/numbers-{shard}", [records.tobytes()])
+        return pa.table({"shard": pa.array([shard], pa.int32()), "largest": pa.array([int(records["number"].max())])})
+
+    rows = texts.mapInArrow(counted, PACKED).groupBy("shard").applyInArrow(number, "shard int, largest bigint").collect()
+    return {f"numbers-{r[0]}" for r in rows}, max([r[1] for r in rows], default=FIRST).bit_length()
+
+
+def _merge(folder: str, n: int, highest: bool, bits: int, width: int) -> Callable[[pa.Table], pa.Table]:
     def merge(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        columns, values = _received(table, n, 1 if highest else 2)
+        columns, values = _received(table, n, 1 if highest else 2, width)
         keys, first, sums = summed(hash_runs(columns), values)
         counts, raw = sums[0], sums[-1]
         columns = columns[:, first]
@@ -272,20 +348,20 @@ def _merge(folder: str, n: int, highest: bool, bits: int) -> Callable[[pa.Table]
         if n > 1:
             one, two = counts == 1, counts == 2
             sums = np.stack([counts, one, two, ~(one | two)]).astype(np.int64)
-            contexts, _, sums = summed(hash_runs(columns[:-1]), sums)
-            out.append(_sent("context", bits, contexts, contexts[None], sums))
+            contexts, first, sums = summed(hash_runs(columns[:-1]), sums)
+            out.append(_sent("context", bits, contexts, columns[:-1, first], sums, width))
             shorter, first, sums = summed(hash_runs(columns[1:]), np.stack([np.ones_like(raw), raw]))
-            out.append(_sent("gram", bits, shorter, columns[1:, first], sums))
+            out.append(_sent("gram", bits, shorter, columns[1:, first], sums, width))
         return pa.Table.from_batches(out)
 
     return merge
 
 
-def _store_contexts(folder: str, n: int, taken: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+def _store_contexts(folder: str, n: int, taken: np.ndarray, width: int) -> Callable[[pa.Table], pa.Table]:
     def store(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        columns, values = _received(table, 1, 4)
-        keys, _, (total, *classes) = summed(columns[0], values)
+        columns, values = _received(table, n - 1, 4, width)
+        keys, _, (total, *classes) = summed(hash_runs(columns), values)
         records = np.empty(len(keys), CONTEXT)
         records["key"], records["total"] = keys, total
         records["rest"] = taken[1:] @ np.stack(classes) / total

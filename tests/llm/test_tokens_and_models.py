@@ -8,6 +8,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -111,6 +112,13 @@ def test_language_model_reads_two_words_of_context_by_default(documents):
     )
 
 
+@pytest.mark.parametrize("width", [1, 13, 21, 22, 32, 33, 64])
+def test_packed_numbers_round_trip(width):
+    columns = np.random.default_rng(width).integers(0, 2**width, (5, 40), np.uint64, endpoint=False) if width < 64 else None
+    columns = np.full((5, 3), 2**64 - 1, np.uint64) if columns is None else columns
+    assert (language_model.unpack(language_model.pack(columns, width), 5, width) == columns).all()
+
+
 def test_language_model_of_nothing(documents):
     assert language_model.fit(documents("a").limit(0)).score(documents("a b")).first()["score"] == 0
 
