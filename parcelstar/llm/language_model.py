@@ -28,14 +28,14 @@ from parcelstar.session import release, scratch_root, stored
 
 END = np.uint64(2)  # the hash of the end mark
 BEGIN, FIRST = 1, 2  # the numbers of the begin mark and of the first word; 0 is any unknown word
-GRAMS_AT_ONCE = 4_000_000
+GRAMS_AT_ONCE = 1_500_000
 SHARD_BYTES = 16_000_000
 PACKED = "kind string, shard int, grams binary, counts binary"
 
-NUMBER = np.dtype([("key", "<u8"), ("number", "<u8")])
-WORD = np.dtype([("key", "<u8"), ("raw", "<i8"), ("count", "<f8")])
-GRAM = np.dtype([("key", "<u8"), ("count", "<f4")])
-CONTEXT = np.dtype([("key", "<u8"), ("total", "<f4"), ("rest", "<f4")])
+NUMBER = np.dtype([("number", "<u8")])
+WORD = np.dtype([("raw", "<i8"), ("count", "<f8")])
+GRAM = np.dtype([("count", "<u8")])
+CONTEXT = np.dtype([("total", "<f4"), ("rest", "<f4")])
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -57,8 +57,8 @@ def text_grams(numbers: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarr
 
 
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, where each was first, and the sums of its columns of ``values``."""
-    order = np.argsort(keys, kind="stable")
+    """Sorted distinct keys, a place of each, and the sums of its columns of ``values``."""
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
     sums = np.add.reduceat(values[:, order], first, axis=1, dtype=np.int64) if len(keys) else values
@@ -106,7 +106,7 @@ def _sent(kind: str, bits: int, keys: np.ndarray, columns: np.ndarray, counts: n
     shards, grams, values = [], [], []
     for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a < b:
-            order = a + np.lexsort(packed[::-1, a:b])
+            order = a + np.argsort(packed[0, a:b])
             part = packed[:, order]
             part[0, 1:] = np.diff(part[0])
             shards.append(shard)
@@ -139,35 +139,79 @@ def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
     return np.clip(found, 0, [0, 1, 2, 3])
 
 
+class Shard:
+    """Values by sorted hash, as arrays in one mapped file.
+
+    The leading bits of a hash name its shard, the next ones a bucket of a few
+    hashes, so neither is stored.  Of the rest, words keep all bits.  N-grams
+    keep 32, which lets one look-up in some 500 million find a value that is
+    not its own; and as few of their values differ, each is kept once.
+    """
+
+    def __init__(self, uri: str, kind: np.dtype):
+        data = map_file(uri)
+        self.bucket_bits, *sizes = data[:40].view("<i8").tolist()
+        parts = np.split(data[40:], np.cumsum(sizes))
+        self.values, self.starts = parts[0].view(kind), parts[1].view("<u4")
+        count = int(self.starts[-1])
+        self.hashes = parts[2].view(f"<u{sizes[2] // count}")
+        self.codes = parts[3].view(f"<u{sizes[3] // count}") if sizes[3] else None
+
+    @staticmethod
+    def write(uri: str, bits: int, keys: np.ndarray, values: np.ndarray) -> None:
+        bucket_bits = max(1, len(keys).bit_length() - 3)
+        bucket, left = Shard._split(keys, bits, bucket_bits)
+        parts = [values, np.searchsorted(bucket, np.arange((1 << bucket_bits) + 1)).astype("<u4"), left, np.empty(0, np.uint8)]
+        if values.dtype in (GRAM, CONTEXT):
+            table, codes = np.unique(values.view(f"<u{values.itemsize}"), return_inverse=True)
+            parts = [table, parts[1], (left >> np.uint64(32)).astype("<u4"), codes.astype(np.min_scalar_type(len(table)))]
+        head = np.array([bucket_bits, *(part.nbytes for part in parts)], "<i8")
+        write_file(uri, [part.tobytes() for part in (head, *parts)])
+
+    @staticmethod
+    def _split(keys: np.ndarray, bits: int, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket of each hash, and the bits behind it moved to the front."""
+        left = keys << np.uint64(bits)
+        return (left >> np.uint64(64 - bucket_bits)).astype(np.int64), left << np.uint64(bucket_bits)
+
+    def find(self, keys: np.ndarray, bits: int, found: np.ndarray) -> None:
+        """Put the value of each key that is stored into ``found``."""
+        bucket, left = self._split(keys, bits, self.bucket_bits)
+        if self.hashes.itemsize == 4:
+            left = (left >> np.uint64(32)).astype("<u4")
+        at, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1]
+        open_ = np.flatnonzero(at < end)
+        while len(open_):
+            place = at[open_]
+            stored, wanted = self.hashes[place], left[open_]
+            same = stored == wanted
+            found[open_[same]] = self.values[place[same] if self.codes is None else self.codes[place[same]]]
+            at[open_] += 1
+            open_ = open_[(stored < wanted) & (place + 1 < end[open_])]
+
+
 @dataclass
 class Shards:
-    """Sorted records spread over files by the leading bits of their keys, mapped when first needed."""
+    """Values spread over files by the leading bits of their hashes, mapped when first needed."""
 
     prefix: str
     bits: int
     kind: np.dtype
     files: frozenset[str]  # shards without any key have none
-    _open: dict[int, np.ndarray] = field(default_factory=dict)
-
-    def records(self, shard: int) -> np.ndarray:
-        if shard not in self._open:
-            uri = f"{self.prefix}-{shard}"
-            held = uri.rpartition("/")[2] in self.files
-            self._open[shard] = map_file(uri).view(self.kind) if held else np.empty(0, self.kind)
-        return self._open[shard]
+    _open: dict[int, Shard] = field(default_factory=dict)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The record of each key; one of zeros where a key is not stored."""
+        """The value of each key; zeros where a key is not stored."""
         wanted, back = np.unique(keys, return_inverse=True)
         found = np.zeros(len(wanted), self.kind)
         owner = (wanted >> np.uint64(64 - self.bits)) if self.bits else wanted * np.uint64(0)
         cuts = np.searchsorted(owner, np.arange((1 << self.bits) + 1))
-        for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if a == b or not len(stored := self.records(shard)):
-                continue
-            at = np.minimum(np.searchsorted(stored["key"], wanted[a:b]), len(stored) - 1)
-            rows = stored[at]
-            found[a:b][rows["key"] == wanted[a:b]] = rows[rows["key"] == wanted[a:b]]
+        for shard in np.flatnonzero(np.diff(cuts)).tolist():
+            uri, (a, b) = f"{self.prefix}-{shard}", cuts[shard : shard + 2]
+            if uri.rpartition("/")[2] in self.files:
+                if shard not in self._open:
+                    self._open[shard] = Shard(uri, self.kind)
+                self._open[shard].find(wanted[a:b], self.bits, found[a:b])
         return found[back]
 
 
@@ -253,7 +297,7 @@ def fit(df: DataFrame, text_col: str = "text", order: int = 3, folder: str | Non
         for batch in slices(batches):
             hashes = [word_hashes(t) for t in batch.column("text").to_pylist()]
             lengths = np.array([len(h) for h in hashes])
-            held.append(text_grams(numbers.find(np.concatenate(hashes))["number"], lengths, order))
+            held.append(pack(text_grams(numbers.find(np.concatenate(hashes))["number"], lengths, order), width))
             if sum(part.shape[1] for part in held) >= GRAMS_AT_ONCE:
                 yield sent(held)
                 held = []
@@ -261,7 +305,7 @@ def fit(df: DataFrame, text_col: str = "text", order: int = 3, folder: str | Non
             yield sent(held)
 
     def sent(held: list[np.ndarray]) -> pa.RecordBatch:
-        columns = np.concatenate(held, axis=1)
+        columns = unpack(np.concatenate(held, axis=1), order, width)
         keys, first, counts = summed(hash_runs(columns), np.ones((1, columns.shape[1]), np.uint32))
         return _sent("gram", bits, keys, columns[:, first], counts, width)
 
@@ -279,7 +323,7 @@ def fit(df: DataFrame, text_col: str = "text", order: int = 3, folder: str | Non
         found[n] = discounts(*levels[n][:4])
         if n > 1:
             contexts = merged.where("kind = 'context'").groupBy("shard")
-            rows = contexts.applyInArrow(_store_contexts(folder, n, found[n], width), "shard int").collect()
+            rows = contexts.applyInArrow(_store_contexts(folder, n, found[n], bits, width), "shard int").collect()
             files |= {f"contexts{n}-{r[0]}" for r in rows}
         grams = merged.where("kind = 'gram'")
         if above:
@@ -319,9 +363,8 @@ def _number_words(texts: DataFrame, folder: str, bits: int) -> tuple[set[str], i
         columns, counts = _received(table, 1, 1, 64)
         keys, _, (counts,) = summed(columns[0], counts)
         records = np.empty(len(keys), NUMBER)
-        records["key"] = keys
         records["number"][np.argsort(-counts, kind="stable")] = FIRST + (np.arange(len(keys)) << bits) + shard
-        write_file(f"{folder}/numbers-{shard}", [records.tobytes()])
+        Shard.write(f"{folder}/numbers-{shard}", bits, keys, records)
         return pa.table({"shard": pa.array([shard], pa.int32()), "largest": pa.array([int(records["number"].max())])})
 
     rows = texts.mapInArrow(counted, PACKED).groupBy("shard").applyInArrow(number, "shard int, largest bigint").collect()
@@ -338,10 +381,10 @@ def _merge(folder: str, n: int, highest: bool, bits: int, width: int) -> Callabl
         if not highest:  # nothing comes before a begin mark, so such n-grams keep their plain count
             counts = np.where(columns[0] == BEGIN, raw, counts)
         records = np.empty(len(keys), GRAM if n > 1 else WORD)
-        records["key"], records["count"] = keys, counts
+        records["count"] = counts
         if n == 1:
             records["raw"] = raw
-        write_file(f"{folder}/{f'grams{n}' if n > 1 else 'words'}-{shard}", [records.tobytes()])
+        Shard.write(f"{folder}/{f'grams{n}' if n > 1 else 'words'}-{shard}", bits, keys, records)
         classes = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
         stats = np.array([*classes, int((counts > 2).sum()), counts.sum(), len(keys), raw.sum()], np.int64)
         out = [pa.RecordBatch.from_pydict({"kind": ["stats"], "shard": pa.array([shard], pa.int32()), "grams": [b""], "counts": [stats.tobytes()]})]
@@ -357,15 +400,15 @@ def _merge(folder: str, n: int, highest: bool, bits: int, width: int) -> Callabl
     return merge
 
 
-def _store_contexts(folder: str, n: int, taken: np.ndarray, width: int) -> Callable[[pa.Table], pa.Table]:
+def _store_contexts(folder: str, n: int, taken: np.ndarray, bits: int, width: int) -> Callable[[pa.Table], pa.Table]:
     def store(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
         columns, values = _received(table, n - 1, 4, width)
         keys, _, (total, *classes) = summed(hash_runs(columns), values)
         records = np.empty(len(keys), CONTEXT)
-        records["key"], records["total"] = keys, total
+        records["total"] = total
         records["rest"] = taken[1:] @ np.stack(classes) / total
-        write_file(f"{folder}/contexts{n}-{shard}", [records.tobytes()])
+        Shard.write(f"{folder}/contexts{n}-{shard}", bits, keys, records)
         return pa.table({"shard": pa.array([shard], pa.int32())})
 
     return store
