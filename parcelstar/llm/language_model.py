@@ -28,7 +28,8 @@ from parcelstar.session import release, scratch_root, stored
 
 END = np.uint64(2)  # the hash of the end mark
 BEGIN, FIRST = 1, 2  # the numbers of the begin mark and of the first word; 0 is any unknown word
-GRAMS_AT_ONCE = 1_500_000
+GRAMS_AT_ONCE = 600_000
+TEXT_BYTES = 1_000_000
 SHARD_BYTES = 16_000_000
 PACKED = "kind string, shard int, grams binary, counts binary"
 
@@ -243,7 +244,7 @@ class LanguageModel:
             numbers, vocabulary = self._shards("numbers", NUMBER), self._shards("words", WORD)
             grams = {n: self._shards(f"grams{n}", GRAM) for n in range(2, self.order + 1)}
             contexts = {n: self._shards(f"contexts{n}", CONTEXT) for n in range(2, self.order + 1)}
-            for batch in slices(batches):
+            for batch in slices(batches, limit=TEXT_BYTES):
                 hashes = [word_hashes(t) for t in batch.column("text").to_pylist()]
                 lengths = np.array([len(h) for h in hashes])
                 starts = np.cumsum(lengths) - lengths
@@ -294,7 +295,7 @@ def fit(df: DataFrame, text_col: str = "text", order: int = 3, folder: str | Non
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = Shards(f"{folder}/numbers", bits, NUMBER, frozenset(files))
         held: list[np.ndarray] = []
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES):
             hashes = [word_hashes(t) for t in batch.column("text").to_pylist()]
             lengths = np.array([len(h) for h in hashes])
             held.append(pack(text_grams(numbers.find(np.concatenate(hashes))["number"], lengths, order), width))
@@ -346,7 +347,7 @@ def _number_words(texts: DataFrame, folder: str, bits: int) -> tuple[set[str], i
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES):
             held += [word_hashes(t) for t in batch.column("text").to_pylist()]
             if sum(map(len, held)) >= GRAMS_AT_ONCE:
                 yield sent(held)
