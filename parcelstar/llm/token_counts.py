@@ -11,7 +11,6 @@ encoded again.
 from __future__ import annotations
 
 import json
-import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -47,9 +46,9 @@ class WordCounts:
 
     def words(self, text: str) -> list[str]:
         """The words of a text without special tokens, composed and in lower case."""
-        if "Σ" in text:  # whose lower case depends on its place in Python, but not in the tokenizer
-            return self.split.findall(self.library.normalizer.normalize_str(text))
-        return self.split.findall(unicodedata.normalize("NFC", text).lower())
+        # Python and the tokenizer know different editions of Unicode, and lower-case some letters differently.
+        plain = text.lower() if text.isascii() else self.library.normalizer.normalize_str(text)
+        return self.split.findall(plain)
 
     def _forget(self) -> None:
         # Word ``i`` has ``sizes[i]`` letters, and its counts are ``within[starts[i]:starts[i + 1]]``.

@@ -158,6 +158,12 @@ def _toxic_share(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return out.drop("rawPrediction", "probability", "prediction")
 
 
+def usable_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """One label, ``toxic``, for each ``id``: 1 if any of its rows says so."""
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+    return rows.where("id IS NOT NULL AND toxic IN (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
+
+
 def fit(
     df: DataFrame,
     labels: DataFrame,
@@ -169,12 +175,11 @@ def fit(
     """Learn from at most ``max_rows`` labelled texts, chosen by a hash of their id.
 
     ``labels`` holds ``id_col`` and ``label_col`` (1 for toxic, 0 for clean);
-    rows without either are left out.  Half of the sample teaches the lexicon,
-    three tenths the trees, and the rest the calibration.
+    rows without either are left out, and an id with both labels is toxic.
+    Half of the sample teaches the lexicon, three tenths the trees, and the
+    rest the calibration.
     """
-    usable = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
-    usable = usable.where("id IS NOT NULL AND toxic IN (0, 1)").dropDuplicates(["id"])
-    sample = usable.orderBy(F.xxhash64(F.lit(SEED), "id"), "id").limit(max_rows)
+    sample = usable_labels(labels, id_col, label_col).orderBy(F.xxhash64(F.lit(SEED), "id"), "id").limit(max_rows)
     # The sample has a fixed largest size, so it can go to every task.
     rows = keyed_texts(df, id_col, text_col).join(F.broadcast(sample), "id")
     rows, _ = stored(rows.withColumn("part", F.pmod(F.xxhash64(F.lit(SEED + 1), "id"), F.lit(10))), "labelled-texts")

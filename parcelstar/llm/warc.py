@@ -14,6 +14,7 @@ import hashlib
 import json
 import re
 import struct
+import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote, unquote
 
@@ -138,11 +139,13 @@ def write_archives(
     Of rows with equal payloads of at least ``least_bytes``, the one with the
     largest id becomes a response and the others revisits of it; rows that
     repeat that id, or have none, are responses too.  A NULL payload is empty,
-    a NULL address is written as ``about:blank``.  A bundle is named after the
-    task attempt that wrote it, and only bundles of finished attempts are
-    returned, so lost executors leave no trace in the result.
+    a NULL address is written as ``about:blank``.  A bundle is named after this
+    call and the task attempt that wrote it, so it never replaces an earlier
+    one in ``folder``; only bundles of finished attempts are returned, so lost
+    executors leave no trace in the result.
     """
     folder = folder or scratch_root(pages.sparkSession, "archives")
+    call = uuid.uuid4().hex[:12]
     text = F.coalesce(F.col(payload_col), F.lit("")).alias("payload")
     rows = pages.select(F.col(id_col).alias("id"), F.coalesce(F.col(uri_col), F.lit("about:blank")).alias("uri"), text)
     rows = rows.withColumn("digest", F.sha1("payload"))
@@ -170,7 +173,7 @@ def write_archives(
                     yield row["id"], record
                     row = next(waiting, None) if size < BUNDLE_BYTES else None
 
-            file = f"{folder}/{attempt:09d}-{number:05d}.warc.zst"
+            file = f"{folder}/{call}-{attempt:09d}-{number:05d}.warc.zst"
             write_file(file, bundle(records()))
             yield pa.RecordBatch.from_pydict({"file": [file], "records": [count]})
 

@@ -118,6 +118,12 @@ def test_passages_are_found_with_edits_and_only_then(spark, documents):
     assert contamination.find_passages(documents("x"), frame.limit(0)).count() == 0
 
 
+def test_one_label_for_each_text(spark):
+    rows = [(1, 0), (1, 1), (1, 0), (2, 0), (2, 0), (3, None), (None, 1), (4, 7)]
+    found = toxicity.usable_labels(spark.createDataFrame(rows, "doc_id bigint, toxic int"), "doc_id", "toxic").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 0)]
+
+
 def test_toxicity_is_learned_and_generalises(spark, documents):
     rng = random.Random(2)
     plain = [f"word{i}" for i in range(300)]

@@ -17,7 +17,7 @@ from parcelstar.llm.files import open_file
 
 ODD = [
     None, "", " ", "aaaaaaa aaaa", "  \n\n x  ", "ΟΔΟΣ σς İ", "<|endoftext|> hi<|startoftext|>", "é" * 50, "日本語 👍🏽",
-    "!!!'s don't", "x" * 3000, "12345 67890", "edededed anananan", "The the THE",
+    "!!!'s don't", "x" * 3000, "12345 67890", "edededed anananan", "The the THE", "\ua7cb\ua7dc x\ua7dc",
 ]
 
 
@@ -139,6 +139,12 @@ def test_archives_round_trip(spark):
         assert warc.bundle_index(stream)
 
 
+def test_archives_of_two_calls_share_a_folder(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "a")], "page_id bigint, url string, html string")
+    calls = [warc.write_archives(pages, f"file:{tmp_path}").first()["file"] for _ in range(2)]
+    assert len({name.rpartition("/")[2].split("-")[0] for name in calls}) == 2
+
+
 def test_sketches_estimate_and_merge(documents):
     words = [f"w{i}" for i in range(6000)]
     large, part = " ".join(words), " ".join(words[1000:1600])
