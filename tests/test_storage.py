@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ from conftest import data_dir
 from parcelstar.plans import warehouse
 from parcelstar.plans.star import Star
 from parcelstar.schemas import RAW_TABLES, RAW_TYPES
+from parcelstar.session import release, stored
 from parcelstar.sources import MISSING_TOKENS, ingest_tables, read_raw_csv, read_table, write_raw_parquet
 
 
@@ -132,3 +134,18 @@ def test_csv_without_declared_types_keeps_text(spark, tmp_path):
     df = read_raw_csv(spark, path)
     assert df.columns == ["b", "a"] and df.dtypes == [("b", "string"), ("a", "string")]
     assert sorted(tuple(r) for r in df.collect()) == [("01", None), ("x y", None)]
+
+
+def test_storing_a_table_leaves_no_shuffle_files(spark):
+    def files() -> int:
+        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(found.apply(i).getName().endswith(".data") for i in range(found.size()))
+
+    before = files()
+    table, folder = stored(spark.range(1000).repartition(3, "id"), "numbers")
+    wait = time.monotonic() + 20  # they are removed in the background
+    while files() > before and time.monotonic() < wait:
+        time.sleep(0.1)
+    assert files() <= before
+    assert table.count() == 1000
+    release(folder)
