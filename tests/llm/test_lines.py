@@ -51,6 +51,39 @@ def test_a_phrase_that_many_lines_share_does_not_take_long(documents):
     assert time.monotonic() - start < 100
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(documents):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefghijkl ", k=n))
+    start = letters(200)
+    texts = []
+    for line in (start + letters(200), start + letters(200)):  # the groups share many segments, but are not near
+        for _ in range(250):
+            copy = list(line)
+            for at in rng.sample(range(400), 4):
+                copy[at] = "z"
+            texts.append("".join(copy))
+    docs = documents(*texts)
+    rows = {r["doc_id"]: r["repeated"] for r in lines.repeated_lines(docs).collect()}
+    assert sorted(i for i in rows if not rows[i]) == [1, 251]
+    assert lines.Candidates(docs, "doc_id", "text", 2).pairs().where("a != b").count() <= lines.PARTNERS * len(texts)
+
+
+def test_looking_lines_up_in_many_shards_takes_little_longer(tmp_path):
+    rng = random.Random(5)
+    batch = lines.Lines(["".join(rng.choices("abcdefghijkl ", k=400)) for _ in range(2000)], 30)
+    held, took = lines.indexed(batch, 2), {}
+    for bits in (1, 8):
+        folder = str(tmp_path / str(bits))
+        for shard in range(1 << bits):
+            lines.Index.write(folder, shard, held[held["key"] >> lines.np.uint64(64 - bits) == shard])
+        index = lines.Index(folder, bits, 2)
+        index.meetings(batch)
+        start = time.process_time()
+        index.meetings(batch)
+        took[bits] = time.process_time() - start
+    assert took[8] < 4 * took[1]
+
+
 def test_rows_without_an_id_and_clashing_names(spark):
     line = "a line that is certainly long enough to be compared"
     rows = [(None, line, 1, 2), (1, line + "s", 1, 2), (2, line + "ss\nshort", 1, 2), (3, "short\nnew", 1, 2)]
