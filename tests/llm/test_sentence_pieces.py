@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -56,3 +57,17 @@ def test_no_texts(documents, tokenizers):
     path = os.path.join(tokenizers, MODEL)
     empty = sentence_pieces.encode(documents("a").limit(0), path)
     assert sentence_pieces.decode(sentence_pieces.pack(empty), path).count() == 0
+
+
+def test_many_different_words_take_bounded_memory(tokenizers):
+    pieces = sentence_pieces.load_pieces(os.path.join(tokenizers, MODEL))
+    rng = random.Random(3)
+    words = [sentence_pieces.SPACE + "".join(rng.choices("abcdehilnorst", k=9)) for _ in range(200_000)]
+    tracemalloc.start()
+    ids, counts = pieces.encode(words)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 150_000_000
+    some = pieces.encode(words[-1000:])
+    assert counts[-1000:].tolist() == some[1].tolist()
+    assert ids[-len(some[0]) :].tolist() == some[0].tolist()
