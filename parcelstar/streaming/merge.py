@@ -65,8 +65,10 @@ def merge_orders(
         months = ids.select(MONTH)
         if folders:
             # Months that hold an incoming order under an earlier purchase date.
-            held = _read(spark, path, schema, folders).select("order_id", month.alias(MONTH))
-            months = months.union(held.join(ids, "order_id", "left_semi").select(MONTH))
+            # Orders meet by short hashes; two that share one only add a month that stays as it is.
+            held = _read(spark, path, schema, folders).select(F.xxhash64("order_id").alias("order"), month.alias(MONTH))
+            wanted = ids.where("order_id IS NOT NULL").select(F.xxhash64("order_id").alias("order"))
+            months = months.union(held.join(wanted, "order", "left_semi").select(MONTH))
         changed = {r[0] for r in months.distinct().collect()}
         rows = combine(_read(spark, path, schema, {m: f for m, f in folders.items() if m in changed}))
         folder = f"{number + 1:06d}-{uuid.uuid4().hex[:8]}"
