@@ -105,3 +105,18 @@ def test_regression_metrics_of_known_errors(spark):
     scored = spark.createDataFrame([(1, 2.0), (5, 2.0), (-3, -3.0)], "actual_delivery_days bigint, prediction double")
     r = mdl.regression_metrics(scored).first()
     assert (r["rmse"], r["mae"], r["rows"]) == (pytest.approx((10 / 3) ** 0.5), pytest.approx(4 / 3), 3)
+
+
+def test_fits_run_few_tasks_however_the_rows_are_spread(spark, run):
+    context = spark.sparkContext
+    rows = run.train.repartition(60).persist()
+    rows.count()
+    context.setJobGroup("spread-fit", "boosting over rows in many parts")
+    mdl.fit_gradient_boosting(rows, run.labels, stages=3)
+    context.setJobGroup("", "")
+    status = context.statusTracker()
+    jobs = [status.getJobInfo(j) for j in status.getJobIdsForGroup("spread-fit")]
+    stages = [status.getStageInfo(s) for job in jobs for s in job.stageIds]
+    wide = [s for s in stages if s and s.numTasks == 60 and s.numCompletedTasks]
+    assert len(jobs) > 5 and len(wide) <= 3  # the rows are counted and packed, and not read again for each tree
+    rows.unpersist()
