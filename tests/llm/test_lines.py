@@ -68,6 +68,24 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(documents):
     assert lines.Candidates(docs, "doc_id", "text", 2).pairs().where("a != b").count() <= lines.PARTNERS * len(texts)
 
 
+def test_lines_just_beyond_the_edits_allowed_do_not_leave_their_tasks(documents):
+    rng = random.Random(9)
+    line = rng.choices("abcdefghijkl ", k=400)
+    texts = []
+    for _ in range(150):  # any two differ in more than the 12 letters allowed, and share most of their segments
+        copy = list(line)
+        at = rng.randrange(380)
+        copy[at : at + 20] = rng.choices("abcdefghijkl ", k=20)
+        texts.append("".join(copy))
+    texts += ["x" + texts[0], texts[1] + "x"]
+    near = lambda a, b: lines.within(*sorted((a.encode(), b.encode()), key=len), 12)
+    links = sum(near(a, b) for i, a in enumerate(texts) for b in texts[:i])
+    docs = documents(*texts)
+    assert lines.Candidates(docs, "doc_id", "text", 2).pairs().where("a != b").count() <= 2 * links  # each by either line
+    repeated = {r["doc_id"] for r in lines.repeated_lines(docs).collect() if r["repeated"]}
+    assert {151, 152} <= repeated and len(repeated) <= links
+
+
 def test_looking_lines_up_in_many_shards_takes_little_longer(tmp_path):
     rng = random.Random(5)
     batch = lines.Lines(["".join(rng.choices("abcdefghijkl ", k=400)) for _ in range(2000)], 30)

@@ -7,6 +7,8 @@ import json
 import random
 import re
 
+import numpy as np
+
 from parcelstar.llm import alignment, contamination, secrets, toxicity
 
 
@@ -141,3 +143,23 @@ def test_toxicity_is_learned_and_generalises(spark, documents):
     assert sum(held_out) / len(held_out) > 0.95
     assert scores[1201] < 0.5
     assert toxicity.fit(documents("a"), table.limit(0)).score(documents("a")).first()["score"] == 0
+
+
+def test_edit_distance_of_many_pairs_at_once():
+    rng = random.Random(4)
+    pairs, budget = [], []
+    for size in [*range(60), *range(60, 900, 7)]:
+        text = rng.choices(b"abc", k=size)
+        budget.append(rng.randint(0, 20))
+        other = list(text)
+        for _ in range(rng.randint(0, 2 * budget[-1])):
+            at = rng.randint(0, len(other))
+            other[at : at + rng.randint(0, 1)] = rng.choices(b"abc", k=rng.randint(0, 1))
+        pairs.append(sorted((bytes(text), bytes(other)), key=len))
+    sides = []
+    for texts in zip(*pairs):
+        size = np.array([len(t) for t in texts])
+        sides += [alignment.byte_words(np.frombuffer(b"".join(texts), np.uint8)), np.cumsum(size) - size, size]
+    expected = [alignment.within(a, b, k) for (a, b), k in zip(pairs, budget)]
+    assert 20 < sum(expected) < len(pairs) - 20
+    assert alignment.all_within(*sides, np.array(budget)).tolist() == expected
